@@ -1,0 +1,69 @@
+"""Compare a Spark result with a DuckDB statement over the same Parquet tables."""
+
+from __future__ import annotations
+
+import datetime as dt
+import glob
+import math
+import os
+from collections import Counter
+
+import duckdb
+
+# Relative tolerance for doubles: sums may add the same values in another order.
+REL_TOL = 1e-9
+
+
+def duck_views(tables_dir: str) -> duckdb.DuckDBPyConnection:
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for path in sorted(glob.glob(os.path.join(tables_dir, "*.parquet"))):
+        name = os.path.basename(path)[: -len(".parquet")]
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+    return con
+
+
+def _norm(v):
+    if isinstance(v, float):
+        if math.isnan(v):
+            return ("nan",)
+        if v == 0:
+            return 0.0
+        return float(f"{v:.11g}")
+    if isinstance(v, dt.datetime):
+        if v.tzinfo is not None:
+            v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
+        return v
+    if isinstance(v, list):
+        return tuple(_norm(x) for x in v)
+    return v
+
+
+def _bag(rows):
+    return Counter(tuple(_norm(v) for v in r) for r in rows)
+
+
+def spark_rows(df):
+    return [tuple(r) for r in df.collect()]
+
+
+def assert_same_rows(actual, expected, label=""):
+    a, e = _bag(actual), _bag(expected)
+    if a != e:
+        missing = list((e - a).items())[:5]
+        extra = list((a - e).items())[:5]
+        raise AssertionError(
+            f"{label}: {sum(a.values())} rows vs {sum(e.values())} expected;"
+            f" missing {missing}; extra {extra}"
+        )
+
+
+def assert_matches_sql(df, sql: str, tables_dir: str, label: str = "") -> int:
+    con = duck_views(tables_dir)
+    rel = con.execute(sql)
+    names = [d[0] for d in rel.description]
+    expected = rel.fetchall()
+    assert df.columns == names, f"{label}: columns {df.columns} != {names}"
+    actual = spark_rows(df)
+    assert_same_rows(actual, expected, label)
+    return len(actual)
