@@ -10,6 +10,12 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
+
+# Money is summed exactly in this decimal type: each value is rounded to 1e-9
+# once, and the sum no longer depends on the order Spark adds the rows in, so
+# totals (and ties between totals) are the same on any partitioning or retry.
+MONEY_SUM_TYPE = DecimalType(38, 9)
 
 # White space removed at either end of a name before loose matching.
 _EDGE_SPACE = r"^[ \t\n\r\f\v]+|[ \t\n\r\f\v]+$"
@@ -27,6 +33,17 @@ def market_value(quantity: Column | str = "quantity", price: Column | str = "pri
     return col_or_name(quantity) * col_or_name(price)
 
 
+def money_sum(c: Column | str) -> Column:
+    """Order-independent sum of a money column, returned as a double; NULL
+    when every value is NULL."""
+    return F.sum(col_or_name(c).cast(MONEY_SUM_TYPE)).cast("double")
+
+
+def money_decimal(c: Column | str) -> Column:
+    """A money value in the exact summing type (for sums of sums)."""
+    return col_or_name(c).cast(MONEY_SUM_TYPE)
+
+
 def relative_change(current: Column | str, previous: Column | str) -> Column:
     """(current - previous) / previous as a fraction; 0 when undefined.
 
@@ -59,7 +76,7 @@ def is_iso_date(c: Column | str) -> Column:
     """
     text = col_or_name(c)
     return F.coalesce(
-        text.rlike(ISO_DATE_PATTERN) & F.try_to_date(text, F.lit("yyyy-MM-dd")).isNotNull(),
+        text.rlike(ISO_DATE_PATTERN) & F.try_to_date(text, "yyyy-MM-dd").isNotNull(),
         F.lit(False),
     )
 
@@ -67,7 +84,7 @@ def is_iso_date(c: Column | str) -> Column:
 def iso_date(c: Column | str) -> Column:
     """The date a yyyy-MM-dd text denotes, NULL for any other text."""
     text = col_or_name(c)
-    return F.when(is_iso_date(text), F.try_to_date(text, F.lit("yyyy-MM-dd")))
+    return F.when(is_iso_date(text), F.try_to_date(text, "yyyy-MM-dd"))
 
 
 def percent_text_value(c: Column | str) -> Column:

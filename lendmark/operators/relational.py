@@ -58,11 +58,11 @@ def sanitize_columns(df: DataFrame) -> DataFrame:
 def distinct_rows(df: DataFrame) -> DataFrame:
     """One row per distinct row (NULLs equal, text exact).
 
-    A grouping aggregate over all columns: partial aggregation collapses
-    repeated rows map-side, so a row repeated very many times costs one row per
-    task before the shuffle.
+    Planned as a grouping aggregate over all columns: partial aggregation
+    collapses repeated rows map-side, so a row repeated very many times costs
+    one row per task before the shuffle.
     """
-    return df.groupBy(*df.columns).agg().select(*df.columns)
+    return df.distinct()
 
 
 def row_copies(df: DataFrame, copies_column: str = "copies") -> DataFrame:

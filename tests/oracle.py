@@ -27,9 +27,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return ("nan",)
-        if v == 0:
-            return 0.0
-        return float(f"{v:.11g}")
+        return 0.0 if v == 0 else v
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
@@ -39,6 +37,22 @@ def _norm(v):
     return v
 
 
+def _coarse(row):
+    """Row key without its doubles, to pair rows that differ only in the last
+    bits of a sum."""
+    return tuple("<float>" if isinstance(v, float) else v for v in row)
+
+
+def _close(a, b):
+    for x, y in zip(a, b):
+        if isinstance(x, float) and isinstance(y, float):
+            if not math.isclose(x, y, rel_tol=REL_TOL, abs_tol=1e-9):
+                return False
+        elif x != y:
+            return False
+    return True
+
+
 def _bag(rows):
     return Counter(tuple(_norm(v) for v in r) for r in rows)
 
@@ -49,13 +63,27 @@ def spark_rows(df):
 
 def assert_same_rows(actual, expected, label=""):
     a, e = _bag(actual), _bag(expected)
-    if a != e:
-        missing = list((e - a).items())[:5]
-        extra = list((a - e).items())[:5]
-        raise AssertionError(
-            f"{label}: {sum(a.values())} rows vs {sum(e.values())} expected;"
-            f" missing {missing}; extra {extra}"
-        )
+    missing, extra = e - a, a - e
+    if missing or extra:
+        # Pair the leftovers that agree up to floating-point summation order.
+        pool: dict = {}
+        for row, n in extra.items():
+            pool.setdefault(_coarse(row), []).extend([row] * n)
+        unmatched = []
+        for row, n in missing.items():
+            for _ in range(n):
+                cands = pool.get(_coarse(row), [])
+                hit = next((i for i, c in enumerate(cands) if _close(row, c)), None)
+                if hit is None:
+                    unmatched.append(row)
+                else:
+                    cands.pop(hit)
+        leftover = [r for rows in pool.values() for r in rows]
+        if unmatched or leftover:
+            raise AssertionError(
+                f"{label}: {sum(a.values())} rows vs {sum(e.values())} expected;"
+                f" missing {unmatched[:5]}; extra {leftover[:5]}"
+            )
 
 
 def assert_matches_sql(df, sql: str, tables_dir: str, label: str = "") -> int:
