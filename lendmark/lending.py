@@ -165,3 +165,47 @@ def latest_quotes(quotes: DataFrame) -> DataFrame:
             *[F.col(f"_best.{c}").alias(c) for c in ("open", "high", "low", "volume", "received_at")],
         )
     )
+
+
+ASOF_VALUE_COLUMNS = COLLATERAL_VALUE_COLUMNS + ["quote_date"]
+
+
+def collateral_value_asof(
+    borrowers: DataFrame,
+    pledges: DataFrame,
+    quotes: DataFrame,
+    *,
+    broadcast_rows=DEFAULT_BROADCAST_ROWS,
+) -> DataFrame:
+    """Positions valued at the latest quote on or before their day.
+
+    For a pledge with a symbol and a date written yyyy-MM-dd, every quote of
+    the same symbol on the latest quote date not after the pledge's date is
+    taken (k quotes give k rows); dates compare as text and there is no
+    look-back limit.  Otherwise the quote columns and ``quote_date`` stay NULL.
+
+    Plan: the as-of match is resolved on the distinct (symbol, date) keys of
+    the pledges -- bounded by tickers x days however many pledges there are --
+    then joined back to the positions with one equi-join, like the exact-day
+    valuation.  No range join and no per-pledge window.
+    """
+    from lendmark.functions.expressions import ISO_DATE_PATTERN
+    from lendmark.operators.joins import asof_keys
+
+    pos = positions(borrowers, pledges, broadcast_rows=broadcast_rows)
+    q = quotes.select(*QUOTE_FEED_COLUMNS)
+    wanted = pledges.select("symbol", "date").where(
+        F.col("symbol").isNotNull() & F.col("date").rlike(ISO_DATE_PATTERN)
+    )
+    quote_keys = q.select("symbol", "date").where(F.col("date").isNotNull())
+    matched = asof_keys(wanted, quote_keys, "symbol", "date", "quote_date").where(
+        F.col("quote_date").isNotNull()
+    )
+    asof_quotes = matched.join(
+        q.withColumnRenamed("date", "quote_date"), ["symbol", "quote_date"], "inner"
+    )
+    return (
+        lookup_left(pos, asof_quotes, QUOTE_KEY, broadcast_rows=broadcast_rows)
+        .withColumn("collateral_value", market_value())
+        .select(*ASOF_VALUE_COLUMNS)
+    )

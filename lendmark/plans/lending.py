@@ -92,3 +92,80 @@ def collateral_status_clean_quotes(spark: SparkSession, tables_dir: str) -> Data
 COLLATERAL_STATUS_CLEAN_QUOTES_SQL = COLLATERAL_FLUCTUATION_SQL.replace(
     "WITH cv AS", f"WITH quotes AS ({LATEST_QUOTES_SQL}), cv AS", 1
 )
+
+
+# As-of valuation: the latest quote date not after each pledge's day, per symbol.
+COLLATERAL_VALUE_ASOF_SQL = """
+WITH p AS (
+  SELECT b.client_id, b.name, b.email, pl.collateral_type, pl.symbol, pl.quantity,
+         pl.collateral_price, pl.date
+  FROM borrowers b LEFT JOIN pledges pl ON pl.client_id = b.client_id
+), m AS (
+  SELECT DISTINCT k.symbol, k.date,
+         (SELECT max(q.date) FROM quotes q WHERE q.symbol = k.symbol AND q.date <= k.date) AS quote_date
+  FROM p k
+  WHERE k.symbol IS NOT NULL AND regexp_matches(k.date, '^[0-9]{4}-[0-9]{2}-[0-9]{2}$')
+)
+SELECT p.symbol, p.date, p.client_id, p.name, p.email, p.collateral_type, p.quantity,
+       p.collateral_price, q.price, q.open, q.high, q.low, q.volume,
+       p.quantity * q.price AS collateral_value, q.date AS quote_date
+FROM p
+LEFT JOIN m ON m.symbol = p.symbol AND m.date = p.date
+LEFT JOIN quotes q ON q.symbol = m.symbol AND q.date = m.quote_date
+"""
+
+LENDING_COLLATERAL_STATUS_SQL = COLLATERAL_FLUCTUATION_SQL
+COLLATERAL_STATUS_BY_DAY_SQL = COLLATERAL_FLUCTUATION_SQL
+LATEST_QUOTES_UPSERT_SQL = LATEST_QUOTES_SQL
+
+
+def collateral_value_asof(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Positions valued at the latest quote on or before their day."""
+    b, p, q = load_tables(spark, tables_dir, "borrowers", "pledges", "quotes")
+    return lending.collateral_value_asof(b, p, q)
+
+
+def lending_collateral_status(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The lending job end to end on the stored tables: read the three feeds
+    with their declared types, audit them, compute collateral status and
+    overwrite the ``collateral_status`` table; returns the table as written."""
+    from lendmark import lending_job
+    from lendmark.sources.tables import table_path
+    from lendmark.sources.workspace import output_dir_for
+
+    return lending_job.run(
+        spark,
+        table_path(tables_dir, "borrowers"),
+        table_path(tables_dir, "pledges"),
+        table_path(tables_dir, "quotes"),
+        output_dir or output_dir_for(spark, "lending", tables_dir),
+    )
+
+
+def collateral_status_by_day(
+    spark: SparkSession, tables_dir: str, output_dir: str | None = None, days: list[str] | None = None
+) -> DataFrame:
+    """Write collateral status partitioned by valuation day, replacing only the
+    days processed (all days by default); returns the table as written."""
+    import os
+
+    from lendmark import lending_job
+    from lendmark.sources.workspace import output_dir_for
+
+    b, p, q = load_tables(spark, tables_dir, "borrowers", "pledges", "quotes")
+    target = os.path.join(output_dir or output_dir_for(spark, "lending", tables_dir), "collateral_status_by_day")
+    lending_job.write_status_by_day(lending_job.status_for_days(b, p, q, days), target)
+    return lending_job.read_status_by_day(spark, target)
+
+
+def latest_quotes_upsert(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Upsert every stored quote into the current-quote table (one per symbol
+    and day, latest landed wins); returns the table."""
+    import os
+
+    from lendmark.quote_store import upsert_quotes
+    from lendmark.sources.workspace import output_dir_for
+
+    (q,) = load_tables(spark, tables_dir, "quotes")
+    target = os.path.join(output_dir or output_dir_for(spark, "lending", tables_dir), "latest_quotes")
+    return upsert_quotes(spark, q, target)

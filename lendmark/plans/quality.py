@@ -16,7 +16,7 @@ from lendmark import quality
 from lendmark.operators.relational import row_counts
 from lendmark.sources.files import overwrite_parquet, read_parquet
 from lendmark.sources.tables import COUNCIL_LISTS, load_table, load_tables
-from lendmark.sources.workspace import shared_path
+from lendmark.sources.workspace import output_dir_for
 
 PLEDGE_COLS_SQL = "client_id, collateral_type, symbol, quantity, collateral_price, date, received_at"
 EDGE_SPACE_SQL = "'^[ \\t\\n\\r\\f\\v]+|[ \\t\\n\\r\\f\\v]+$'"
@@ -154,7 +154,7 @@ def orphan_pledges(spark: SparkSession, tables_dir: str, output_dir: str | None
     """Quarantine pledges whose client is missing or unknown; returns the
     quarantine table as written."""
     b, p = load_tables(spark, tables_dir, "borrowers", "pledges")
-    target = os.path.join(output_dir or shared_path(spark, "quality"), "orphan_pledges")
+    target = os.path.join(output_dir or output_dir_for(spark, "quality", tables_dir), "orphan_pledges")
     overwrite_parquet(quality.orphan_pledges(b, p), target)
     return read_parquet(spark, target)
 
@@ -206,7 +206,7 @@ def pledges_validated(spark: SparkSession, tables_dir: str, output_dir: str | No
     their first failed check, to a quarantine table; returns the validated
     table as written."""
     b, p = load_tables(spark, tables_dir, "borrowers", "pledges")
-    base = output_dir or shared_path(spark, "quality")
+    base = output_dir or output_dir_for(spark, "quality", tables_dir)
     flagged = quality.flag_pledges(b, p)
     valid_path = os.path.join(base, "pledges_validated")
     overwrite_parquet(quality.accepted(flagged), valid_path)

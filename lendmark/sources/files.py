@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-SUPPORTED_FORMATS = ("csv", "json")
+SUPPORTED_FORMATS = ("csv", "json", "parquet")
 
 # Timestamps are written with microseconds and an explicit offset so they
 # come back as the same instant.
@@ -73,7 +73,9 @@ def read_feed(
     CSV: the header line is skipped, not checked, and columns bind by position;
     a cell that does not fit its type becomes NULL and its row stays.  JSON: each
     file is one array of row objects (multi-line mode); fields bind by name and
-    files in sub-folders are included.  Raises ``ValueError`` for a missing
+    files in sub-folders are included.  Parquet: columns bind by name and are
+    cast to the declared types, a value that does not fit becoming NULL;
+    other columns are ignored.  Raises ``ValueError`` for a missing
     session, an empty path or an unsupported format, and ``FileNotFoundError``
     when nothing exists at the path.
     """
@@ -94,6 +96,15 @@ def read_feed(
                 .option("multiLine", True)
                 .csv(path)
             )
+        elif fmt == "parquet":
+            raw = spark.read.parquet(path)
+            df = raw.select(
+                *[
+                    (F.col(f.name).try_cast(f.dataType) if f.name in raw.columns
+                     else F.lit(None).cast(f.dataType)).alias(f.name)
+                    for f in schema.fields
+                ]
+            )
         else:
             df = (
                 reader.option("multiLine", True)

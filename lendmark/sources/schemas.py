@@ -89,3 +89,26 @@ PLEDGE_FEED_COLUMNS = PLEDGE_FEED_SCHEMA.fieldNames()
 PLEDGE_COLUMNS = PLEDGES_SCHEMA.fieldNames()
 QUOTE_FEED_COLUMNS = QUOTE_FEED_SCHEMA.fieldNames()
 QUOTE_COLUMNS = QUOTES_SCHEMA.fieldNames()
+
+# The collateral status table written by the lending job.
+COLLATERAL_STATUS_SCHEMA = StructType(
+    [
+        StructField("symbol", StringType(), True),
+        StructField("date", StringType(), True),
+        StructField("high", DoubleType(), True),
+        StructField("low", DoubleType(), True),
+        StructField("open", DoubleType(), True),
+        StructField("price", DoubleType(), True),
+        StructField("volume", DoubleType(), True),
+        StructField("client_id", LongType(), True),
+        StructField("name", StringType(), True),
+        StructField("email", StringType(), True),
+        StructField("collateral_type", StringType(), True),
+        StructField("quantity", IntegerType(), True),
+        StructField("collateral_price", DoubleType(), True),
+        StructField("collateral_value", DoubleType(), True),
+        StructField("prev_close", DoubleType(), True),
+        StructField("price_change", DoubleType(), True),
+        StructField("collateral_fluctuation", DoubleType(), True),
+    ]
+)

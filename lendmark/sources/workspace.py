@@ -28,3 +28,16 @@ def shared_root(spark: SparkSession) -> str:
 def shared_path(spark: SparkSession, *parts: str) -> str:
     """A location under the shared folder, e.g. ``shared_path(spark, "collateral_status")``."""
     return os.path.join(shared_root(spark), "lendmark", *parts)
+
+
+def output_dir_for(spark: SparkSession, job: str, source: str) -> str:
+    """Default output folder of ``job`` run on the tables at ``source``.
+
+    Keyed by a digest of the source location, so reruns on the same inputs
+    reuse (and prove idempotent on) the same tables, while other inputs never
+    mix into them.
+    """
+    import hashlib
+
+    digest = hashlib.sha1(os.path.abspath(source).encode("utf-8")).hexdigest()[:12]
+    return shared_path(spark, job, digest)
