@@ -13,9 +13,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import Window
 
 # Broadcast a lookup only when it has at most this many rows (checked, not assumed).
 DEFAULT_BROADCAST_ROWS = 2_000_000
@@ -24,15 +24,21 @@ DEFAULT_BROADCAST_ROWS = 2_000_000
 def bounded_broadcast(df: DataFrame, max_rows: int | None = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Mark ``df`` for broadcast if it has at most ``max_rows`` rows.
 
-    The size is measured with a count (one cheap job on a lookup table) rather
-    than assumed.  Beyond the bound the DataFrame is returned unchanged, so the
-    join falls back to a shuffled join that adaptive execution can split on
-    skewed keys.  ``max_rows=None`` never broadcasts.
+    The size is measured, not assumed: the lookup is persisted and its rows
+    counted (stopping after ``max_rows + 1``), so the broadcast then reads
+    the rows the check already computed.  Beyond the bound the persisted copy
+    is released and ``df`` is returned unchanged, so the join falls back to a
+    shuffled join that adaptive execution can split on skewed keys.
+    ``max_rows=None`` never broadcasts.
     """
     if max_rows is None or max_rows <= 0:
         return df
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    probe = df.persist(StorageLevel.MEMORY_AND_DISK)
+    n = probe.limit(max_rows + 1).count()
+    if n <= max_rows:
+        return F.broadcast(probe)
+    probe.unpersist()
+    return df
 
 
 def keep_all_left(
