@@ -19,20 +19,30 @@ from lendmark.sources.workspace import output_dir_for
 PLEDGES_CSV_ROUNDTRIP_SQL = "SELECT * FROM pledges"
 QUOTES_JSON_ROUNDTRIP_SQL = "SELECT * FROM quotes"
 
-# Rows per exported file; small enough that even a modest table spans several files.
-PLEDGE_ROWS_PER_CSV_FILE = 25_000
-QUOTE_ROWS_PER_JSON_FILE = 2_000
+# Exported files hold about an eighth of the table, within these bounds, so a
+# table always spans several files and large tables get files of bounded size.
+MIN_ROWS_PER_FILE = 500
+MAX_ROWS_PER_FILE = 1_000_000
+TARGET_FILES = 8
+
+
+def rows_per_file(df: DataFrame) -> int:
+    """File size (in rows) for exporting ``df``: one count, cheap on Parquet."""
+    n = df.count()
+    return max(MIN_ROWS_PER_FILE, min(MAX_ROWS_PER_FILE, -(-n // TARGET_FILES)))
 
 
 def pledges_csv_roundtrip(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export pledges as headed CSV over several files and read them back."""
     target = os.path.join(output_dir or output_dir_for(spark, "exports", tables_dir), "pledges_csv")
-    write_csv(load_table(spark, tables_dir, "pledges"), target, max_rows_per_file=PLEDGE_ROWS_PER_CSV_FILE)
+    pledges = load_table(spark, tables_dir, "pledges")
+    write_csv(pledges, target, max_rows_per_file=rows_per_file(pledges))
     return read_feed(spark, target, PLEDGES_SCHEMA, "csv")
 
 
 def quotes_json_roundtrip(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export quotes as JSON array files and read them back by field name."""
     target = os.path.join(output_dir or output_dir_for(spark, "exports", tables_dir), "quotes_json")
-    write_json_arrays(load_table(spark, tables_dir, "quotes"), target, rows_per_file=QUOTE_ROWS_PER_JSON_FILE)
+    quotes = load_table(spark, tables_dir, "quotes")
+    write_json_arrays(quotes, target, rows_per_file=rows_per_file(quotes))
     return read_json_arrays(spark, target, QUOTES_SCHEMA)

@@ -140,15 +140,20 @@ def write_json_arrays(df: DataFrame, path: str, rows_per_file: int = 100_000) ->
 
     Rows are grouped into shards of at most ``rows_per_file`` consecutive rows
     of an input partition (the shard id comes from the row's position, so
-    repeated rows spread like any others); each shard is serialised by one
-    task into one file under ``path/shard=<id>/``.  NULL fields are omitted,
+    repeated rows spread like any others and no shard outgrows the bound);
+    each shard is serialised by one task into one file under
+    ``path/shard=<id>/``.  NULL fields are omitted,
     which reads back as NULL.
     """
     cols = df.columns
+    # Rows are numbered by their position in their partition.  Sorting each
+    # partition by all columns first (no shuffle) fixes that position, so a
+    # retried task assigns every row to the same shard as the first attempt.
     row_pos = F.monotonically_increasing_id()
     shard = F.floor(row_pos / F.lit(rows_per_file)).cast("bigint")
     arrays = (
-        df.withColumn("_shard", shard)
+        df.sortWithinPartitions(*cols)
+        .withColumn("_shard", shard)
         .groupBy("_shard")
         .agg(
             F.to_json(
