@@ -5,7 +5,7 @@ unitary authorities) are stacked with a label naming the list, then enriched
 from two per-area lookups, average price and sales volume, keyed by the area
 name.  Names match as exact text unless a job says otherwise.
 
-All inputs are reference data sized by the number of councils, so lookups are
+All inputs are lookup data sized by the number of councils, so lookups are
 broadcast when a count proves them small.
 """
 

@@ -94,3 +94,16 @@ def percent_text_value(c: Column | str) -> Column:
     return F.when(
         body.rlike(r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"), body.try_cast("double")
     )
+
+
+def date_spine(first_day: str, last_day: str) -> Column:
+    """Array of every calendar day from ``first_day`` to ``last_day``
+    (yyyy-MM-dd, both included) as yyyy-MM-dd text, weekends included; empty
+    when the first day is after the last (a plain sequence would count
+    backwards)."""
+    import datetime as dt
+
+    if dt.date.fromisoformat(first_day) > dt.date.fromisoformat(last_day):
+        return F.array().cast("array<string>")
+    days = F.sequence(F.to_date(F.lit(first_day)), F.to_date(F.lit(last_day)))
+    return F.transform(days, lambda d: F.date_format(d, "yyyy-MM-dd"))

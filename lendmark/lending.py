@@ -8,7 +8,7 @@ collateral_price, date)`` and quotes ``(symbol, price, date, open, high, low,
 volume)``.  Keys are compared as exact text: case, spaces and date layout
 matter.
 
-Scale notes.  Pledges are the large, skewed table.  Quotes are reference data
+Scale notes.  Pledges are the large, skewed table.  Quotes are lookup data
 bounded by tickers x trading days, so everything computed on quotes alone (the
 day-over-day move, the pairing of quotes with their moves) is done before the
 single join against pledges, and the result is broadcast when a count proves
@@ -61,7 +61,7 @@ def quote_price_change(quotes: DataFrame, prev_column: str = "low") -> DataFrame
     fraction, 0 when undefined.
 
     One window partitioned by symbol over the quotes alone: parallelism is the
-    ticker count, and quotes are bounded reference data.
+    ticker count, and quotes are bounded lookup data.
     """
     q = quotes.select(*QUOTE_FEED_COLUMNS)
     w = Window.partitionBy("symbol").orderBy(*quote_order())

@@ -2,7 +2,7 @@
 
 The fact tables (pledged positions) grow with the data and are skewed: one
 ticker or one client may carry a large share of all rows.  The lookups they
-join against are either bounded reference data (quotes) or another growing
+join against are either bounded lookup data (quotes) or another growing
 table (the client master).  These operators keep the large side streaming,
 broadcast only what a row count proves small, and leave hot keys to Spark's
 adaptive skew-join splitting, which is only possible when the large side is
@@ -13,7 +13,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,21 +23,17 @@ DEFAULT_BROADCAST_ROWS = 2_000_000
 def bounded_broadcast(df: DataFrame, max_rows: int | None = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Mark ``df`` for broadcast if it has at most ``max_rows`` rows.
 
-    The size is measured, not assumed: the lookup is persisted and its rows
-    counted (stopping after ``max_rows + 1``), so the broadcast then reads
-    the rows the check already computed.  Beyond the bound the persisted copy
-    is released and ``df`` is returned unchanged, so the join falls back to a
-    shuffled join that adaptive execution can split on skewed keys.
-    ``max_rows=None`` never broadcasts.
+    The size is measured, not assumed: the rows are counted, stopping after
+    ``max_rows + 1`` per partition (on a stored table the count reads no
+    column data).  Nothing is cached, so a large lookup costs one pruned scan
+    and is never materialised.  Beyond the bound ``df`` is returned unchanged
+    and the join falls back to a shuffled join that adaptive execution can
+    split on skewed keys.  ``max_rows=None`` never broadcasts.
     """
     if max_rows is None or max_rows <= 0:
         return df
-    probe = df.persist(StorageLevel.MEMORY_AND_DISK)
-    n = probe.limit(max_rows + 1).count()
-    if n <= max_rows:
-        return F.broadcast(probe)
-    probe.unpersist()
-    return df
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
 
 
 def keep_all_left(

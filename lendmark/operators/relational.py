@@ -100,3 +100,12 @@ def top_k_per_group(
     """
     w = Window.partitionBy(*group).orderBy(*order)
     return df.withColumn(rank_column, F.row_number().over(w)).where(F.col(rank_column) <= k)
+
+
+def preview(df: DataFrame, n: int, order_by: Sequence) -> DataFrame:
+    """The first ``n`` rows in ``order_by`` order, for a look at a table.
+
+    Ordering by a unique key makes the preview reproducible; Spark plans the
+    sort and limit together as a per-task top-n, so no full sort happens.
+    """
+    return df.orderBy(*order_by).limit(n)

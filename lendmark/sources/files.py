@@ -180,7 +180,7 @@ def write_csv_with_bom(df: DataFrame, file_path: str) -> None:
     Lines are built with Spark expressions; one task streams them, in order,
     into the file through the storage's file-system client (local, HDFS or
     object stores alike), replacing an earlier file of that name.  A single
-    file is what the layout asks for, so this suits reference tables.
+    file is what the layout asks for, so this suits lookup tables.
     """
     cols = df.columns
 

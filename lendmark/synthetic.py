@@ -10,18 +10,16 @@ arrays on the executors -- no cross join and no driver-side lists of rows.
 
 from __future__ import annotations
 
-import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendmark.functions.draws import capitals, choice, integer_between, uniform, uniform_between
-from lendmark.functions.expressions import strip_edges
+from lendmark.functions.expressions import date_spine, strip_edges
 from lendmark.operators.joins import bounded_broadcast
 
-# Default first names and mail-domain words of generated clients (the
-# original generator's lists).
+# Default first names and mail-domain words of generated clients.
 FIRST_NAMES = ["John", "Javier", "Thomas", "Wright", "Electra", "Pip", "Shadowman"]
 MAIL_DOMAINS = ["gmail", "yahoo", "hotmail", "aol"]
 
@@ -33,17 +31,6 @@ LAST_DAY = "2024-02-06"
 DEFAULT_SEED = 42
 
 
-def _day_array(first_day: str, last_day: str):
-    """Every calendar day from first to last inclusive as yyyy-MM-dd text;
-    empty when the first day is after the last."""
-    first = dt.date.fromisoformat(first_day)
-    last = dt.date.fromisoformat(last_day)
-    if first > last:
-        return F.array().cast("array<string>")
-    days = F.sequence(F.to_date(F.lit(first_day)), F.to_date(F.lit(last_day)))
-    return F.transform(days, lambda d: F.date_format(d, "yyyy-MM-dd"))
-
-
 def client_ids(borrowers: DataFrame) -> DataFrame:
     """Every distinct non-NULL client id."""
     return borrowers.select("client_id").where(F.col("client_id").isNotNull()).distinct()
@@ -57,7 +44,7 @@ def quoted_symbols(quotes: DataFrame) -> DataFrame:
         .where(F.col("symbol").isNotNull() & (F.col("symbol") != ""))
         .distinct()
     )
-    # The ticker list is reference data (thousands of rows), so one ordered
+    # The ticker list is lookup data (thousands of rows), so one ordered
     # window over it is cheap.
     return syms.withColumn("_idx", F.row_number().over(Window.orderBy("symbol")) - 1)
 
@@ -100,7 +87,7 @@ def synth_collaterals(
     grid = (
         client_ids(borrowers)
         .select("client_id", F.explode(lots).alias("quantity"))
-        .select("client_id", "quantity", F.explode(_day_array(first_day, last_day)).alias("date"))
+        .select("client_id", "quantity", F.explode(date_spine(first_day, last_day)).alias("date"))
     )
     key = (F.col("client_id"), F.col("quantity"), F.col("date"))
     base = F.col("quantity").cast("double") * F.lit(10000.0)
@@ -128,7 +115,7 @@ def synth_quotes(
     open in [95, 150]; price = open; high in [open, open + 8]; low in
     [open - 30, open]; volume a whole number in [10000, 20000], typed double.
     """
-    grid = quoted_symbols(quotes).select("symbol", F.explode(_day_array(first_day, last_day)).alias("date"))
+    grid = quoted_symbols(quotes).select("symbol", F.explode(date_spine(first_day, last_day)).alias("date"))
     key = (F.col("symbol"), F.col("date"))
     opened = grid.withColumn("open", uniform_between(95.0, 150.0, seed, "quote:open", *key))
     return opened.select(

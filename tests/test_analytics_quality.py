@@ -11,7 +11,7 @@ from lendmark import quality
 from lendmark.plans import analytics as ap
 from lendmark.plans import quality as qp
 from lendmark.sources.schemas import BORROWERS_SCHEMA, PLEDGES_SCHEMA, QUOTES_SCHEMA
-from tests.oracle import assert_matches_sql
+from tests.sql_check import assert_matches_sql
 
 JOBS = [
     (ap.client_daily_collateral, ap.CLIENT_DAILY_COLLATERAL_SQL),

@@ -6,7 +6,7 @@ import pytest
 
 from lendmark import councils
 from lendmark.plans import councils as plans
-from tests.oracle import assert_matches_sql
+from tests.sql_check import assert_matches_sql
 
 JOBS = [
     (plans.councils_extract, plans.COUNCILS_EXTRACT_SQL),

@@ -14,7 +14,7 @@ from lendmark.quote_store import upsert_quotes
 from lendmark.sources import files
 from lendmark.sources.schemas import BORROWERS_SCHEMA, QUOTE_FEED_SCHEMA
 from lendmark.sources.tables import load_table, load_tables
-from tests.oracle import assert_matches_sql, assert_same_rows, spark_rows
+from tests.sql_check import assert_matches_sql, assert_same_rows, spark_rows
 
 
 def test_lending_job_writes_and_reruns(spark, odd_dir, scratch_dir):

@@ -7,7 +7,7 @@ import pytest
 from lendmark import lending
 from lendmark.plans import lending as plans
 from lendmark.sources.schemas import BORROWERS_SCHEMA, PLEDGE_FEED_SCHEMA, QUOTE_FEED_SCHEMA
-from tests.oracle import assert_matches_sql, assert_same_rows
+from tests.sql_check import assert_matches_sql, assert_same_rows
 
 
 @pytest.mark.parametrize(

@@ -55,7 +55,7 @@ def test_heavy_symbols_exact_threshold(spark, odd_dir):
     total = sum(counts.values())
     got = dict(sp.approx_heavy_symbols(spark, odd_dir).collect())
     assert got == {s: c for s, c in counts.items() if c * 100 >= total}
-    from tests.oracle import assert_matches_sql
+    from tests.sql_check import assert_matches_sql
 
     assert_matches_sql(sp.approx_heavy_symbols(spark, odd_dir), sp.APPROX_HEAVY_SYMBOLS_SQL, odd_dir, "heavy")
 

@@ -12,7 +12,7 @@ from lendmark.plans import streaming as sp
 from lendmark.sources.tables import load_table, load_tables
 from lendmark.streaming import jobs
 from lendmark.streaming.landing import checkpoint_dir, pledge_stream, quote_stream, run
-from tests.oracle import assert_matches_sql, assert_same_rows, spark_rows
+from tests.sql_check import assert_matches_sql, assert_same_rows, spark_rows
 
 FILES = 6
 
