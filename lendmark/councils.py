@@ -227,3 +227,39 @@ def name_reconciliation(councils: DataFrame, area_prices: DataFrame, area_volume
         .where(F.col("_s") == F.col("_best"))
         .select("source", "local_authority", "council", "council_type", "county", kind.alias("match"))
     )
+
+
+_MATCH_STRENGTH = {"exact": 3, "case_or_space": 2, "variant": 1}
+
+
+def councils_report_reconciled(councils: DataFrame, area_prices: DataFrame, area_volumes: DataFrame) -> DataFrame:
+    """The council report with lookup rows matched through the name
+    reconciliation, so differently written area names still bring their
+    figures.
+
+    For each council and lookup only the area names of the strongest kind of
+    match are used (an exact name beats a case or spacing variant, which beats
+    a prefix/suffix variant); a name matched k times still gives k rows.
+    """
+    rec = name_reconciliation(councils, area_prices, area_volumes).where(F.col("council").isNotNull())
+    strength = F.element_at(
+        F.create_map(*[x for k, v in _MATCH_STRENGTH.items() for x in (F.lit(k), F.lit(v))]), F.col("match")
+    )
+    rec = rec.withColumn("_s", strength)
+    best = Window.partitionBy("source", "council", "council_type")
+    chosen = rec.withColumn("_best", F.max("_s").over(best)).where(F.col("_s") == F.col("_best"))
+
+    def measures(source: str, table: DataFrame, column: str) -> DataFrame:
+        names = chosen.where(F.col("source") == source).select("local_authority", "council", "council_type")
+        return names.join(table.select("local_authority", column), "local_authority", "inner").select(
+            "council", "council_type", column
+        )
+
+    prices = measures("area_prices", area_prices, "avg_price_nov_2019")
+    volumes = measures("area_volumes", area_volumes, "sales_volume_sep_2019")
+    keyed = ["council", "council_type"]
+    return (
+        councils.join(bounded_broadcast(prices), keyed, "left")
+        .join(bounded_broadcast(volumes), keyed, "left")
+        .select(*REPORT_COLUMNS)
+    )

@@ -175,3 +175,8 @@ def council_volume_change(spark: SparkSession, tables_dir: str) -> DataFrame:
 def council_name_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each area name mapped to the council it denotes, with the kind of match."""
     return councils.name_reconciliation(*_inputs(spark, tables_dir))
+
+
+def councils_report_reconciled(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The council report with differently written area names recovered."""
+    return councils.councils_report_reconciled(*_inputs(spark, tables_dir))

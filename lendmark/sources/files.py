@@ -195,15 +195,22 @@ def write_csv_with_bom(df: DataFrame, file_path: str) -> None:
 
     def write_partition(rows):
         from pyarrow import fs
+        from pyspark import TaskContext
 
         filesystem, inner = fs.FileSystem.from_uri(
             file_path if "://" in file_path else "file://" + os.path.abspath(file_path)
         )
         filesystem.create_dir(os.path.dirname(inner), recursive=True)
-        with filesystem.open_output_stream(inner) as out:
+        # Each task attempt writes its own file and moves it into place when
+        # complete, so a retried or speculative attempt never exposes a
+        # half-written file.
+        ctx = TaskContext.get()
+        attempt = f"{inner}.attempt-{ctx.stageId()}-{ctx.partitionId()}-{ctx.attemptNumber()}"
+        with filesystem.open_output_stream(attempt) as out:
             out.write(header.encode("utf-8"))
             for row in rows:
                 out.write(("\n" + row.line).encode("utf-8"))
+        filesystem.move(attempt, inner)
 
     lines.foreachPartition(write_partition)
 

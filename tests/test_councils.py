@@ -136,3 +136,56 @@ def test_name_reconciliation_against_brute_force(spark):
             expected |= {(source, name, c, t, label) for k, c, t in cands if k == best}
     assert got == expected
     assert ("area_prices", "City of Leeds", "Leeds", "metropolitan district", "variant") in got
+
+
+def test_reconciled_report_against_brute_force(spark):
+    import re
+
+    stacked = councils.extract_councils(_lists(spark))
+    prices, volumes = _areas(spark)
+    got = sorted(
+        (tuple(r) for r in councils.councils_report_reconciled(stacked, prices, volumes).collect()), key=str
+    )
+
+    def canon(s):
+        s = re.sub(r"\s+", " ", s.strip().lower())
+        s = re.sub(r"^city of ", "", s)
+        return re.sub(r"( district| council)$", "", s)
+
+    def kind(council, name):
+        if canon(council) != canon(name):
+            return 0
+        return 3 if council == name else 2 if council.strip().lower() == name.strip().lower() else 1
+
+    lists = [tuple(r) for r in stacked.collect()]
+    price_rows = [tuple(r) for r in prices.collect()]
+    volume_rows = [tuple(r) for r in volumes.collect()]
+    names_p = {r[0] for r in price_rows}
+    names_v = {r[0] for r in volume_rows}
+
+    def best_kind_per_name(names):
+        # An area name only maps to the councils of its strongest kind.
+        return {n: max((kind(c, n) for c, _, _ in lists), default=0) for n in names}
+
+    bp, bv = best_kind_per_name(names_p), best_kind_per_name(names_v)
+
+    def picks(council, rows, bestk):
+        ks = {r[0]: kind(council, r[0]) for r in rows}
+        usable = {n: k for n, k in ks.items() if k > 0 and k == bestk[n]}
+        if not usable:
+            return [None]
+        top = max(usable.values())
+        return [r[1] for r in rows if usable.get(r[0]) == top]
+
+    expected = sorted(
+        (
+            (c, county, t, p, v)
+            for c, county, t in lists
+            for p in picks(c, price_rows, bp)
+            for v in picks(c, volume_rows, bv)
+        ),
+        key=str,
+    )
+    assert got == expected
+    leeds = [r for r in got if r[0] == "Leeds"]
+    assert [r[3] for r in leeds] == [4.0] and [r[4] for r in leeds] == [7]  # ' Leeds' beats 'City of Leeds'
