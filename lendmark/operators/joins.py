@@ -20,8 +20,16 @@ from pyspark.sql import functions as F
 DEFAULT_BROADCAST_ROWS = 2_000_000
 
 
+def broadcast_bound(df: DataFrame) -> int:
+    """The session's broadcast row bound (``spark.lendmark.maxBroadcastRows``),
+    or ``DEFAULT_BROADCAST_ROWS``."""
+    value = df.sparkSession.conf.get("spark.lendmark.maxBroadcastRows", None)
+    return int(value) if value else DEFAULT_BROADCAST_ROWS
+
+
 def bounded_broadcast(df: DataFrame, max_rows: int | None = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast if it has at most ``max_rows`` rows.
+    """Mark ``df`` for broadcast if it has at most ``max_rows`` rows (the
+    default takes the session's bound, see ``broadcast_bound``).
 
     The size is measured, not assumed: the rows are counted, stopping after
     ``max_rows + 1`` per partition (on a stored table the count reads no
@@ -32,6 +40,8 @@ def bounded_broadcast(df: DataFrame, max_rows: int | None = DEFAULT_BROADCAST_RO
     """
     if max_rows is None or max_rows <= 0:
         return df
+    if max_rows == DEFAULT_BROADCAST_ROWS:
+        max_rows = broadcast_bound(df)
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
 

@@ -28,11 +28,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from lendmark import analytics, lending
+from lendmark import lending
 from lendmark.functions.expressions import is_iso_date, iso_date, money_decimal
 from lendmark.operators.joins import bounded_broadcast, lookup_left
 from lendmark.quote_store import read_quote_table, upsert_quotes
-from lendmark.sources.schemas import BORROWER_COLUMNS, PLEDGE_COLUMNS, PLEDGE_FEED_COLUMNS
+from lendmark.sources.schemas import BORROWER_COLUMNS, PLEDGE_COLUMNS, PLEDGE_FEED_COLUMNS, QUOTE_FEED_COLUMNS
 
 DAY = "day"  # partition column: 'd' + the day text
 BATCH = "batch"  # partition column: the micro-batch id
@@ -230,14 +230,20 @@ class ClientDailyTotals:
     fixed tables joined to each micro-batch."""
 
     def __init__(self, output_dir: str, borrowers: DataFrame, quotes: DataFrame):
-        self.borrowers = borrowers
-        self.quotes = quotes
+        # The lookups are size-checked once, not in every micro-batch.
+        self.client_ids = bounded_broadcast(borrowers.select("client_id"))
+        self.quotes = bounded_broadcast(quotes.select(*QUOTE_FEED_COLUMNS))
         self.partials = os.path.join(output_dir, "partials")
         self.result = os.path.join(output_dir, "client_daily_totals")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        valued = analytics.valued_pledges(self.borrowers, batch, self.quotes).where(F.col("date").isNotNull())
+        known = batch.select(*PLEDGE_FEED_COLUMNS).join(self.client_ids, "client_id", "left_semi")
+        valued = (
+            known.join(self.quotes, lending.QUOTE_KEY, "left")
+            .withColumn("collateral_value", F.col("quantity") * F.col("price"))
+            .where(F.col("date").isNotNull())
+        )
         partials = valued.groupBy("client_id", "date").agg(
             F.count(F.lit(1)).alias("positions"),
             F.count("collateral_value").alias("priced_positions"),
