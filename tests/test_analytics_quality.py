@@ -51,6 +51,7 @@ T0 = dt.datetime(2024, 3, 1, 12, 0, 0, 123456)
 
 
 def _pledges(spark):
+    # Made-up pledges, several deliberately broken, for the test.
     rows = [
         (1, "stock", "AAA", 1000, 10.0, "2024-03-01", T0),
         (1, "stock", "AAA", 1000, 10.0, "2024-03-01", T0),  # exact repeat
@@ -67,6 +68,7 @@ def _pledges(spark):
 
 
 def test_quality_report_counts(spark):
+    # Made-up client and quote for the test.
     borrowers = spark.createDataFrame([(1, "A", "a@x")], BORROWERS_SCHEMA)
     quotes = spark.createDataFrame([("AAA", 1.0, "2024-03-01", 1.0, 1.0, 1.0, 1.0, T0)], QUOTES_SCHEMA)
     got = {r.check: (r.failing, r.total_rows) for r in quality.pledge_quality_report(borrowers, _pledges(spark), quotes).collect()}
@@ -79,6 +81,7 @@ def test_quality_report_counts(spark):
 
 
 def test_validation_split_is_exact(spark):
+    # Made-up client for the test.
     borrowers = spark.createDataFrame([(1, "A", "a@x")], BORROWERS_SCHEMA)
     pledges = _pledges(spark)
     flagged = quality.flag_pledges(borrowers, pledges)

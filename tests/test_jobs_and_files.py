@@ -118,6 +118,7 @@ def test_csv_and_json_round_trips(spark, odd_dir, scratch_dir):
 def test_csv_reader_binds_by_position_and_nulls_bad_cells(spark, scratch_dir):
     path = os.path.join(scratch_dir, "rows.csv")
     with open(path, "w", encoding="utf-8") as fh:
+        # Made-up, deliberately malformed rows: a non-number, a short row, a long row.
         fh.write("id, label, extra_header_name\n1,a\nzz,b\n3\n4,d,e\n")
     df = files.read_feed(spark, path, spark.createDataFrame([], "id int, label string").schema)
     assert sorted(spark_rows(df), key=str) == sorted([(1, "a"), (None, "b"), (3, None), (4, "d")], key=str)
@@ -137,13 +138,14 @@ def test_csv_round_trip_keeps_text_exact(spark, scratch_dir):
 def test_extension_is_case_insensitive(spark, scratch_dir):
     path = os.path.join(scratch_dir, "X.CSV")
     with open(path, "w", encoding="utf-8") as fh:
-        fh.write("client_id,name,email\n5,Ann,a@x\n")
+        fh.write("client_id,name,email\n5,Ann,a@x\n")  # a made-up client
     assert spark_rows(files.read_feed(spark, path, BORROWERS_SCHEMA)) == [(5, "Ann", "a@x")]
 
 
 def test_json_reader_binds_by_name(spark, scratch_dir):
     path = os.path.join(scratch_dir, "q.json")
     with open(path, "w", encoding="utf-8") as fh:
+        # Made-up quotes: reordered, missing, extra and mistyped fields.
         fh.write('[\n {"date": "2024-01-02", "symbol": "A", "price": 1.5, "extra": 1},\n'
                  ' {"symbol": "B", "price": "oops", "volume": 10}\n]')
     got = sorted(spark_rows(files.read_feed(spark, path, QUOTE_FEED_SCHEMA)), key=str)

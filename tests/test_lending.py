@@ -25,6 +25,7 @@ def test_lending_jobs_match_sql(spark, sf_small, odd_dir, job, sql):
 
 
 def _golden_inputs(spark):
+    # Made-up clients, quotes and pledges with hand-worked results.
     clients = spark.createDataFrame(
         [(1, "Ann A", "a@x"), (2, "Bob B", "b@x"), (3, "Cy C", "c@x")], BORROWERS_SCHEMA
     )
