@@ -13,10 +13,27 @@ import os
 from pyspark.sql import SparkSession
 
 
+_when_unset = None
+
+
+def when_unset(callback) -> None:
+    """Register ``callback(spark)``, called once when a job needs the shared
+    folder and the session has none; it may set one (e.g. a local test run)."""
+    global _when_unset
+    _when_unset = callback
+
+
+def _configured_root(spark: SparkSession) -> str | None:
+    sc = spark.sparkContext
+    return sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+
+
 def shared_root(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, from the session's settings."""
-    sc = spark.sparkContext
-    root = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    root = _configured_root(spark)
+    if not root and _when_unset is not None:
+        _when_unset(spark)
+        root = _configured_root(spark)
     if not root:
         raise RuntimeError(
             "No output location: pass one explicitly or set spark.checkpoint.dir "
