@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-SUPPORTED_FORMATS = ("csv", "json", "parquet")
+SUPPORTED_FORMATS = ("csv", "json", "jsonl", "parquet")
 
 # Timestamps are written with microseconds and an explicit offset so they
 # come back as the same instant.
@@ -73,7 +73,8 @@ def read_feed(
     CSV: the header line is skipped, not checked, and columns bind by position;
     a cell that does not fit its type becomes NULL and its row stays.  JSON: each
     file is one array of row objects (multi-line mode); fields bind by name and
-    files in sub-folders are included.  Parquet: columns bind by name and are
+    files in sub-folders are included.  JSON lines (``jsonl``): one row object
+    per line, bound by name; files split across tasks.  Parquet: columns bind by name and are
     cast to the declared types, a value that does not fit becoming NULL;
     other columns are ignored.  Raises ``ValueError`` for a missing
     session, an empty path or an unsupported format, and ``FileNotFoundError``
@@ -96,6 +97,12 @@ def read_feed(
                 .option("multiLine", True)
                 .csv(path)
             )
+        elif fmt == "jsonl":
+            df = (
+                reader.option("timestampFormat", TIMESTAMP_FORMAT)
+                .option("recursiveFileLookup", True)
+                .json(path)
+            )
         elif fmt == "parquet":
             raw = spark.read.parquet(path)
             df = raw.select(
@@ -166,6 +173,11 @@ def write_json_arrays(df: DataFrame, path: str, rows_per_file: int = 100_000) ->
     arrays.write.mode("overwrite").partitionBy("shard").text(path)
 
 
+def write_json_lines(df: DataFrame, path: str) -> None:
+    """Write one JSON row object per line (splittable on read), replacing ``path``."""
+    df.write.mode("overwrite").option("timestampFormat", TIMESTAMP_FORMAT).json(path)
+
+
 def read_json_arrays(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read files written by ``write_json_arrays`` (or any folder of JSON
     array files) by field name with the declared schema."""

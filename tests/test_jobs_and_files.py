@@ -157,3 +157,29 @@ def test_sanitizer_renames_and_rejects_clashes(spark):
     assert sanitize_columns(df).columns == ["a_b", "c__d", "_e"]
     with pytest.raises(ValueError, match="a_b"):
         sanitized_names(["a b", "a_b"])
+
+
+def test_json_lines_round_trip(spark, odd_dir, scratch_dir):
+    from lendmark.sources.schemas import QUOTES_SCHEMA
+
+    quotes = load_table(spark, odd_dir, "quotes")
+    path = os.path.join(scratch_dir, "quotes_jsonl")
+    files.write_json_lines(quotes, path)
+    back = files.read_feed(spark, path, QUOTES_SCHEMA, "jsonl")
+    assert_same_rows(spark_rows(back), spark_rows(quotes), "jsonl")
+
+
+def test_councils_job_on_arriving_files(spark, sf_small, scratch_dir):
+    from lendmark import councils_job
+    from lendmark.plans import councils as council_plans
+    from lendmark.sources.tables import COUNCIL_LISTS
+
+    paths = {}
+    for name in (*COUNCIL_LISTS, "area_prices", "area_volumes"):
+        paths[name] = os.path.join(scratch_dir, name, f"{name}.csv")
+        files.write_csv_with_bom(load_table(spark, sf_small, name), paths[name])
+    report = councils_job.run(
+        spark, {n: paths[n] for n in COUNCIL_LISTS}, paths["area_prices"], paths["area_volumes"]
+    )
+    assert report.columns == ["council", "county", "council_type", "avg_price_nov_2019", "sales_volume_sep_2019"]
+    assert_same_rows(spark_rows(report), spark_rows(council_plans.councils_report(spark, sf_small)), "councils files")
