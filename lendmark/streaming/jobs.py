@@ -10,10 +10,10 @@
 * ``QuoteMoves``               current quotes and their day-over-day moves,
   recomputed for the symbols a batch of quotes or restatements touches.
 
-The last three run per micro-batch (``foreachBatch``).  Each batch writes its
-partial aggregates into a table partitioned by day and batch id -- a retried
-batch overwrites exactly its own partitions -- and then recomputes only the
-days or symbols it touched from those partials.  The results are therefore
+The last three run per micro-batch (``foreachBatch``).  Each batch folds its
+partial aggregates into a table partitioned by day (``fold_partials``) -- a
+retried batch replaces exactly its own contribution -- and then recomputes
+only the days or symbols it touched.  The results are therefore
 the same however the rows are batched, and a restart from the checkpoint
 neither loses nor repeats rows.  No state grows inside a single task: partials
 are ordinary tables, aggregated by Spark like any other.
@@ -35,7 +35,7 @@ from lendmark.quote_store import read_quote_table, upsert_quotes
 from lendmark.sources.schemas import BORROWER_COLUMNS, PLEDGE_COLUMNS, PLEDGE_FEED_COLUMNS, QUOTE_FEED_COLUMNS
 
 DAY = "day"  # partition column: 'd' + the day text
-BATCH = "batch"  # partition column: the micro-batch id
+BATCH = "batch"  # the micro-batch id (-1 for rows folded from earlier batches)
 SECONDS_PER_DAY = 86_400
 
 
@@ -61,6 +61,32 @@ def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
         raise
 
 
+def fold_partials(new: DataFrame, table: str, keys: list[str], sums: list[str], batch_id: int) -> list[str]:
+    """Merge one micro-batch's partial aggregates into a per-day partials table.
+
+    ``new`` holds ``DAY``, ``keys`` and ``sums`` for this batch.  For each day
+    it touches, the day's stored rows from earlier batches are folded into one
+    row per key, the batch's own rows are kept beside them (tagged with the
+    batch id), and the day's partition is rewritten.  A retried batch first
+    drops its earlier attempt's rows, so it is counted once; a day never holds
+    more than two rows per key.  Returns the days touched.
+    """
+    spark = new.sparkSession
+    tagged = new.withColumn(BATCH, F.lit(batch_id).cast("long"))
+    days = [r[0] for r in new.select(DAY).distinct().collect()]
+    if not days:
+        return []
+    stored = _read_or_none(spark, table)
+    if stored is not None:
+        earlier = stored.where(F.col(DAY).isin(days) & (F.col(BATCH) != batch_id))
+        folded = earlier.groupBy(DAY, *keys).agg(*[F.sum(c).alias(c) for c in sums])
+        tagged = folded.withColumn(BATCH, F.lit(-1).cast("long")).unionByName(tagged)
+    # The merge reads the partitions it replaces: cut its lineage first.
+    merged = tagged.checkpoint(eager=True)
+    _overwrite_partitions(merged, table, DAY)
+    return days
+
+
 # ---------------------------------------------------------------- status ---
 
 
@@ -153,17 +179,17 @@ class DayExposure:
                 F.sum("quantity").cast("bigint").alias("q"),
                 F.count("quantity").alias("qn"),
             )
-            .select("*", _day_key().alias(DAY), tag)
+            .withColumn(DAY, _day_key())
         )
-        _overwrite_partitions(partials, self.partials, DAY, BATCH)
+        touched = fold_partials(partials, self.partials, ["symbol", "date", "client_id"], ["n", "q", "qn"], batch_id)
         late = rows.where(~F.col("_counted")).groupBy("date").agg(F.count(F.lit(1)).alias("late_rows"))
         _overwrite_partitions(late.select("*", tag), self.late, BATCH)
         clock = batch.agg(F.max("received_at").alias("clock")).select("clock", tag)
         _overwrite_partitions(clock, self.clock, BATCH)
         rows.unpersist()
-        self._emit_closed_days(spark, batch_id)
+        self._emit_closed_days(spark, touched)
 
-    def _emit_closed_days(self, spark: SparkSession, batch_id: int) -> None:
+    def _emit_closed_days(self, spark: SparkSession, touched: list[str]) -> None:
         now = spark.read.parquet(self.clock).agg(F.max("clock")).first()[0]
         known = _read_or_none(spark, self.partials)
         if now is None or known is None:
@@ -172,16 +198,12 @@ class DayExposure:
             (F.unix_date(F.to_date(F.substring(F.col(DAY), 2, 10))).cast("bigint") + F.lit(self.close_after_days))
             * F.lit(SECONDS_PER_DAY)
         )
-        closed = known.select(DAY, BATCH).distinct().where(closing <= F.lit(now))
+        closed = known.select(DAY).distinct().where(closing <= F.lit(now))
         emitted = _read_or_none(spark, self.result)
-        done = emitted.select(DAY).distinct() if emitted is not None else None
         # Emit a closed day if it has never been written or got rows in this batch.
-        pending = closed.where(F.col(BATCH) == batch_id).select(DAY)
-        if done is not None:
-            pending = pending.unionByName(closed.select(DAY).join(done, DAY, "left_anti"))
-        else:
-            pending = pending.unionByName(closed.select(DAY))
-        days = [r[0] for r in pending.distinct().collect()]
+        pending = closed if emitted is None else closed.join(emitted.select(DAY).distinct(), DAY, "left_anti")
+        closed_days = {r[0] for r in closed.collect()}
+        days = sorted({r[0] for r in pending.collect()} | (set(touched) & closed_days))
         if not days:
             return
         per_client = (
@@ -251,13 +273,13 @@ class ClientDailyTotals:
             F.count("quantity").alias("qn"),
             F.sum(money_decimal("collateral_value")).alias("v"),
         )
-        _overwrite_partitions(
-            partials.select("*", _day_key().alias(DAY), F.lit(batch_id).cast("long").alias(BATCH)),
+        touched = fold_partials(
+            partials.withColumn(DAY, _day_key()),
             self.partials,
-            DAY,
-            BATCH,
+            ["client_id", "date"],
+            ["positions", "priced_positions", "q", "qn", "v"],
+            batch_id,
         )
-        touched = [r[0] for r in batch.where(F.col("date").isNotNull()).select(_day_key()).distinct().collect()]
         if not touched:
             return
         current = (

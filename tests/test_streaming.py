@@ -106,3 +106,23 @@ def test_table_runners_and_rerun(spark, sf_small, scratch_dir, runner, sql):
     assert_matches_sql(first, sql, sf_small, runner.__name__)
     rows = spark_rows(first)
     assert_same_rows(spark_rows(runner(spark, sf_small, scratch_dir)), rows, "rerun")
+
+
+def test_fold_partials_retry_counts_once(spark, scratch_dir):
+    table = os.path.join(scratch_dir, "partials")
+    schema = "day string, k string, n bigint"
+    batches = [
+        [("d1", "a", 1), ("d1", "b", 2)],
+        [("d1", "a", 3), ("d2", "a", 5)],
+        [("d1", "a", 7)],
+    ]
+    for bid, rows in enumerate(batches):
+        df = spark.createDataFrame(rows, schema)
+        jobs.fold_partials(df, table, ["k"], ["n"], bid)
+        if bid == 1:  # the same batch delivered again after a failure
+            jobs.fold_partials(df, table, ["k"], ["n"], bid)
+    stored = spark.read.parquet(table)
+    totals = {(r.day, r.k): r.n for r in stored.groupBy("day", "k").agg(F.sum("n").alias("n")).collect()}
+    assert totals == {("d1", "a"): 11, ("d1", "b"): 2, ("d2", "a"): 5}
+    per_key = stored.groupBy("day", "k").count().agg(F.max("count")).first()[0]
+    assert per_key <= 2
