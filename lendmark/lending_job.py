@@ -85,9 +85,15 @@ def run(
 
 def write_status_by_day(status: DataFrame, table_path: str) -> None:
     """Write status rows partitioned by valuation day, replacing only the
-    partitions of the days present in ``status``."""
+    partitions of the days present in ``status``.
+
+    Rows are rebalanced by day first: adaptive execution splits a day that is
+    too large for one task (a hot day) and merges small ones, so each day gets
+    a few files near the advisory size instead of one file per task.
+    """
     (
         status.withColumn(DAY_PARTITION, F.concat(F.lit("d"), F.col("date")))
+        .hint("rebalance", DAY_PARTITION)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(DAY_PARTITION)

@@ -54,7 +54,8 @@ def upsert_quotes(spark: SparkSession, updates: DataFrame, table_path: str) -> D
     # The merge reads partitions it will overwrite: materialise it first.
     merged = merged.checkpoint(eager=True)
     (
-        merged.write.mode("overwrite")
+        merged.hint("rebalance", DAY_PARTITION)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(DAY_PARTITION)
         .parquet(table_path)
