@@ -170,7 +170,6 @@ class DayExposure:
             "_counted", F.col("received_at") < self._closing_time()
         )
         rows.persist()
-        tag = F.lit(batch_id).cast("long").alias(BATCH)
         partials = (
             rows.where("_counted")
             .groupBy("symbol", "date", "client_id")
@@ -182,15 +181,28 @@ class DayExposure:
             .withColumn(DAY, _day_key())
         )
         touched = fold_partials(partials, self.partials, ["symbol", "date", "client_id"], ["n", "q", "qn"], batch_id)
-        late = rows.where(~F.col("_counted")).groupBy("date").agg(F.count(F.lit(1)).alias("late_rows"))
-        _overwrite_partitions(late.select("*", tag), self.late, BATCH)
-        clock = batch.agg(F.max("received_at").alias("clock")).select("clock", tag)
-        _overwrite_partitions(clock, self.clock, BATCH)
+        late = (
+            rows.where(~F.col("_counted"))
+            .groupBy("date")
+            .agg(F.count(F.lit(1)).alias("late_rows"))
+            .withColumn(DAY, _day_key())
+        )
+        fold_partials(late, self.late, ["date"], ["late_rows"], batch_id)
         rows.unpersist()
-        self._emit_closed_days(spark, touched)
-
-    def _emit_closed_days(self, spark: SparkSession, touched: list[str]) -> None:
-        now = spark.read.parquet(self.clock).agg(F.max("clock")).first()[0]
+        now = self._advance_clock(spark, batch.agg(F.max("received_at")).first()[0])
+        self._emit_closed_days(spark, touched, now)
+
+    def _advance_clock(self, spark: SparkSession, seen):
+        """The latest landing time seen so far, kept as a single row; taking
+        the maximum again on a retried batch changes nothing."""
+        stored = _read_or_none(spark, self.clock)
+        before = stored.agg(F.max("clock")).first()[0] if stored is not None else None
+        now = max([t for t in (before, seen) if t is not None], default=None)
+        if now is not None and now != before:
+            spark.createDataFrame([(now,)], "clock timestamp").write.mode("overwrite").parquet(self.clock)
+        return now
+
+    def _emit_closed_days(self, spark: SparkSession, touched: list[str], now) -> None:
         known = _read_or_none(spark, self.partials)
         if now is None or known is None:
             return
