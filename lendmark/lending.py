@@ -21,8 +21,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lendmark.functions.expressions import difference, market_value, relative_change
-from lendmark.operators.joins import DEFAULT_BROADCAST_ROWS, keep_all_left, lookup_left
+from lendmark.functions.expressions import ISO_DATE_PATTERN, difference, market_value, relative_change
+from lendmark.operators.joins import DEFAULT_BROADCAST_ROWS, asof_keys, keep_all_left, lookup_left
 from lendmark.sources.schemas import BORROWER_COLUMNS, PLEDGE_FEED_COLUMNS, QUOTE_FEED_COLUMNS
 
 QUOTE_KEY = ["symbol", "date"]
@@ -189,9 +189,6 @@ def collateral_value_asof(
     then joined back to the positions with one equi-join, like the exact-day
     valuation.  No range join and no per-pledge window.
     """
-    from lendmark.functions.expressions import ISO_DATE_PATTERN
-    from lendmark.operators.joins import asof_keys
-
     pos = positions(borrowers, pledges, broadcast_rows=broadcast_rows)
     q = quotes.select(*QUOTE_FEED_COLUMNS)
     wanted = pledges.select("symbol", "date").where(

@@ -8,10 +8,14 @@ them in DuckDB as an independent check.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
-from lendmark import lending
-from lendmark.sources.tables import load_tables
+from lendmark import lending, lending_job
+from lendmark.quote_store import upsert_quotes
+from lendmark.sources.tables import load_tables, table_path
+from lendmark.sources.workspace import output_dir_for
 
 # Previous low per symbol by date text (ties ordered by the values), 0 when absent.
 QUOTE_PRICE_CHANGE_SQL = """
@@ -129,10 +133,6 @@ def lending_collateral_status(spark: SparkSession, tables_dir: str, output_dir:
     """The lending job end to end on the stored tables: read the three feeds
     with their declared types, audit them, compute collateral status and
     overwrite the ``collateral_status`` table; returns the table as written."""
-    from lendmark import lending_job
-    from lendmark.sources.tables import table_path
-    from lendmark.sources.workspace import output_dir_for
-
     return lending_job.run(
         spark,
         table_path(tables_dir, "borrowers"),
@@ -147,11 +147,6 @@ def collateral_status_by_day(
 ) -> DataFrame:
     """Write collateral status partitioned by valuation day, replacing only the
     days processed (all days by default); returns the table as written."""
-    import os
-
-    from lendmark import lending_job
-    from lendmark.sources.workspace import output_dir_for
-
     b, p, q = load_tables(spark, tables_dir, "borrowers", "pledges", "quotes")
     target = os.path.join(output_dir or output_dir_for(spark, "lending", tables_dir), "collateral_status_by_day")
     lending_job.write_status_by_day(lending_job.status_for_days(b, p, q, days), target)
@@ -161,11 +156,6 @@ def collateral_status_by_day(
 def latest_quotes_upsert(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Upsert every stored quote into the current-quote table (one per symbol
     and day, latest landed wins); returns the table."""
-    import os
-
-    from lendmark.quote_store import upsert_quotes
-    from lendmark.sources.workspace import output_dir_for
-
     (q,) = load_tables(spark, tables_dir, "quotes")
     target = os.path.join(output_dir or output_dir_for(spark, "lending", tables_dir), "latest_quotes")
     return upsert_quotes(spark, q, target)

@@ -2,12 +2,15 @@
 
 Written tables and checkpoints must live in storage every executor can reach,
 so the default is the folder the cluster configures as ``spark.checkpoint.dir``
-(read from the running session).  There is no fallback to a machine-local
-temporary folder: if the setting is absent the caller must pass a location.
+(read from the running session).  The library never falls back to a
+machine-local temporary folder: if the setting is absent the caller must pass
+a location, or register a callback (``when_unset``) that sets one, as a local
+test harness may.
 """
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import SparkSession
@@ -54,7 +57,5 @@ def output_dir_for(spark: SparkSession, job: str, source: str) -> str:
     reuse (and prove idempotent on) the same tables, while other inputs never
     mix into them.
     """
-    import hashlib
-
     digest = hashlib.sha1(os.path.abspath(source).encode("utf-8")).hexdigest()[:12]
     return shared_path(spark, job, digest)
