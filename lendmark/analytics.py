@@ -11,9 +11,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
 from lendmark import lending
-from lendmark.functions.expressions import market_value, money_decimal, money_sum
+from lendmark.functions.expressions import exact_mean, market_value, money_decimal, money_sum
 from lendmark.operators.joins import DEFAULT_BROADCAST_ROWS, bounded_broadcast, lookup_left
 from lendmark.operators.relational import top_k_per_group
 from lendmark.sources.schemas import PLEDGE_FEED_COLUMNS, QUOTE_FEED_COLUMNS
@@ -142,14 +143,32 @@ def client_top_symbol_share(valued: DataFrame) -> DataFrame:
 
 
 def symbol_price_change_stats(quotes: DataFrame) -> DataFrame:
-    """Distribution of daily relative moves per stock, over merged quotes."""
+    """Distribution of daily relative moves per stock, over merged quotes.
+
+    The mean and the sample standard deviation are computed in two passes
+    from exact decimal sums (the mean first, then the squared deviations from
+    it), so they do not depend on the order Spark adds rows in.  One symbol's
+    moves are bounded by its trading days.
+    """
     moves = lending.quote_price_change(lending.latest_quotes(quotes))
-    return moves.groupBy("symbol").agg(
-        F.count(F.lit(1)).alias("quotes"),
-        F.avg("price_change").alias("mean_change"),
-        F.stddev_samp("price_change").alias("stddev_change"),
-        F.min("price_change").alias("min_change"),
-        F.max("price_change").alias("max_change"),
+    per_symbol = Window.partitionBy("symbol")
+    exact = DecimalType(38, 18)
+    mean = F.sum(F.col("price_change").cast(exact)).over(per_symbol).cast("double") / F.count(
+        "price_change"
+    ).over(per_symbol)
+    dev = F.col("price_change") - F.col("_mean")
+    n = F.count("price_change")
+    stddev = F.when(n > 1, F.sqrt(F.sum((dev * dev).cast(exact)).cast("double") / (n - 1)))
+    return (
+        moves.withColumn("_mean", mean)
+        .groupBy("symbol")
+        .agg(
+            F.count(F.lit(1)).alias("quotes"),
+            F.min("_mean").alias("mean_change"),
+            stddev.alias("stddev_change"),
+            F.min("price_change").alias("min_change"),
+            F.max("price_change").alias("max_change"),
+        )
     )
 
 
@@ -164,7 +183,7 @@ def pledge_price_deviation(pledges: DataFrame, quotes: DataFrame, *, broadcast_r
     )
     return pairs.groupBy("symbol").agg(
         F.count(F.lit(1)).alias("pairs"),
-        F.avg("ratio").alias("mean_ratio"),
+        exact_mean("ratio").alias("mean_ratio"),
         F.min("ratio").alias("min_ratio"),
         F.max("ratio").alias("max_ratio"),
     )

@@ -41,6 +41,14 @@ def money_sum(c: Column | str) -> Column:
     return F.sum(col_or_name(c).cast(MONEY_SUM_TYPE)).cast("double")
 
 
+def exact_mean(c: Column | str, scale: int = 18) -> Column:
+    """Mean of a double column from an exact decimal sum (each value rounded
+    once to ``10**-scale``), so it does not depend on the order rows are added
+    in; NULL when every value is NULL."""
+    col = col_or_name(c)
+    return F.sum(col.cast(DecimalType(38, scale))).cast("double") / F.count(col)
+
+
 def money_decimal(c: Column | str) -> Column:
     """A money value in the exact summing type (for sums of sums)."""
     return col_or_name(c).cast(MONEY_SUM_TYPE)

@@ -14,7 +14,7 @@ from lendmark.sources.tables import load_tables
 
 CLIENT_DAILY_COLLATERAL_SQL = f"""
 SELECT client_id, date, count(*) AS positions, count(collateral_value) AS priced_positions,
-       CAST(sum(quantity) AS BIGINT) AS total_quantity, CAST(sum(CAST(collateral_value AS DECIMAL(38, 9))) AS DOUBLE) AS total_value
+       CAST(sum(quantity) AS BIGINT) AS total_quantity, CAST(sum(CAST(CAST(collateral_value AS VARCHAR) AS DECIMAL(38, 9))) AS DOUBLE) AS total_value
 FROM ({COLLATERAL_VALUE_SQL}) cv
 WHERE date IS NOT NULL
 GROUP BY client_id, date
@@ -22,7 +22,7 @@ GROUP BY client_id, date
 
 SYMBOL_DAILY_EXPOSURE_SQL = f"""
 SELECT symbol, date, count(DISTINCT client_id) AS clients, count(*) AS positions,
-       CAST(sum(quantity) AS BIGINT) AS total_quantity, CAST(sum(CAST(collateral_value AS DECIMAL(38, 9))) AS DOUBLE) AS total_value
+       CAST(sum(quantity) AS BIGINT) AS total_quantity, CAST(sum(CAST(CAST(collateral_value AS VARCHAR) AS DECIMAL(38, 9))) AS DOUBLE) AS total_value
 FROM ({COLLATERAL_VALUE_SQL}) cv
 WHERE symbol IS NOT NULL AND date IS NOT NULL
 GROUP BY symbol, date
@@ -37,7 +37,7 @@ GROUP BY b.client_id
 
 CLIENT_SYMBOL_VALUE_CHANGE_SQL = f"""
 WITH d AS (
-  SELECT client_id, symbol, date, CAST(sum(CAST(collateral_value AS DECIMAL(38, 9))) AS DOUBLE) AS day_value
+  SELECT client_id, symbol, date, CAST(sum(CAST(CAST(collateral_value AS VARCHAR) AS DECIMAL(38, 9))) AS DOUBLE) AS day_value
   FROM ({COLLATERAL_VALUE_SQL}) cv
   WHERE client_id IS NOT NULL AND symbol IS NOT NULL AND date IS NOT NULL
   GROUP BY client_id, symbol, date
@@ -60,7 +60,7 @@ SELECT date, CAST(value_rank AS INTEGER) AS value_rank, client_id, total_value F
 
 CLIENT_TOP_SYMBOL_SHARE_SQL = f"""
 WITH s AS (
-  SELECT client_id, date, symbol, sum(CAST(collateral_value AS DECIMAL(38, 9))) AS v
+  SELECT client_id, date, symbol, sum(CAST(CAST(collateral_value AS VARCHAR) AS DECIMAL(38, 9))) AS v
   FROM ({COLLATERAL_VALUE_SQL}) cv
   WHERE client_id IS NOT NULL AND symbol IS NOT NULL AND date IS NOT NULL
     AND collateral_value IS NOT NULL
@@ -76,16 +76,25 @@ FROM r WHERE rn = 1 AND total_value > 0
 """
 
 SYMBOL_PRICE_CHANGE_STATS_SQL = f"""
-WITH quotes AS ({LATEST_QUOTES_SQL})
-SELECT symbol, count(*) AS quotes, avg(price_change) AS mean_change,
-       stddev_samp(price_change) AS stddev_change, min(price_change) AS min_change,
-       max(price_change) AS max_change
-FROM ({QUOTE_PRICE_CHANGE_SQL}) m
+WITH quotes AS ({LATEST_QUOTES_SQL}),
+m AS ({QUOTE_PRICE_CHANGE_SQL}),
+mm AS (
+  SELECT *, CAST(sum(CAST(CAST(price_change AS VARCHAR) AS DECIMAL(38, 18))) OVER (PARTITION BY symbol) AS DOUBLE)
+            / count(price_change) OVER (PARTITION BY symbol) AS mu
+  FROM m
+)
+SELECT symbol, count(*) AS quotes, min(mu) AS mean_change,
+       CASE WHEN count(price_change) > 1 THEN sqrt(
+         CAST(sum(CAST(CAST((price_change - mu) * (price_change - mu) AS VARCHAR) AS DECIMAL(38, 18))) AS DOUBLE)
+         / (count(price_change) - 1)) END AS stddev_change,
+       min(price_change) AS min_change, max(price_change) AS max_change
+FROM mm
 GROUP BY symbol
 """
 
 PLEDGE_PRICE_DEVIATION_SQL = """
-SELECT p.symbol, count(*) AS pairs, avg(p.collateral_price / q.price) AS mean_ratio,
+SELECT p.symbol, count(*) AS pairs,
+       CAST(sum(CAST(CAST(p.collateral_price / q.price AS VARCHAR) AS DECIMAL(38, 18))) AS DOUBLE) / count(*) AS mean_ratio,
        min(p.collateral_price / q.price) AS min_ratio, max(p.collateral_price / q.price) AS max_ratio
 FROM pledges p JOIN quotes q ON q.symbol = p.symbol AND q.date = p.date
 WHERE p.collateral_price IS NOT NULL AND q.price IS NOT NULL AND q.price <> 0
@@ -102,7 +111,7 @@ WINDOW w AS (PARTITION BY symbol ORDER BY date)
 
 COLLATERAL_BY_TYPE_SQL = """
 SELECT p.collateral_type, count(*) AS positions, CAST(sum(p.quantity) AS BIGINT) AS total_quantity,
-       CAST(sum(CAST(p.quantity * q.price AS DECIMAL(38, 9))) AS DOUBLE) AS total_value
+       CAST(sum(CAST(CAST(p.quantity * q.price AS VARCHAR) AS DECIMAL(38, 9))) AS DOUBLE) AS total_value
 FROM pledges p LEFT JOIN quotes q ON q.symbol = p.symbol AND q.date = p.date
 WHERE p.client_id IN (SELECT client_id FROM borrowers)
 GROUP BY p.collateral_type

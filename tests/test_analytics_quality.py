@@ -118,3 +118,23 @@ def test_quote_rules_ignore_nulls(spark):
         "B": ["negative_volume"],
         "C": ["low_above_price", "non_positive_price"],
     }
+
+
+def test_exact_stats_agree_with_float_moments(spark, sf_medium):
+    import math
+
+    from pyspark.sql import functions as F
+
+    from lendmark import analytics, lending
+    from lendmark.sources.tables import load_table
+
+    quotes = load_table(spark, sf_medium, "quotes")
+    got = {r.symbol: r for r in analytics.symbol_price_change_stats(quotes).collect()}
+    moves = lending.quote_price_change(lending.latest_quotes(quotes))
+    ref = moves.groupBy("symbol").agg(F.avg("price_change").alias("m"), F.stddev_samp("price_change").alias("s"))
+    for r in ref.collect():
+        assert math.isclose(got[r.symbol].mean_change, r.m, rel_tol=1e-9, abs_tol=1e-12)
+        if r.s is None:
+            assert got[r.symbol].stddev_change is None
+        else:
+            assert math.isclose(got[r.symbol].stddev_change, r.s, rel_tol=1e-9, abs_tol=1e-12)
