@@ -9,6 +9,8 @@ value, which spreads a hot group across tasks.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
@@ -220,3 +222,25 @@ def quote_coverage_by_symbol(pledges: DataFrame, quotes: DataFrame, *, broadcast
         .agg(F.count(F.lit(1)).alias("pledge_rows"), F.count("_q").alias("quoted_rows"))
         .withColumn("coverage", F.col("quoted_rows") / F.col("pledge_rows"))
     )
+
+
+def margin_calls(valued: DataFrame, max_drop: float = 0.10) -> DataFrame:
+    """Holdings (client and stock) whose value fell by at least ``max_drop``
+    (a fraction) since the previous day the holding was valued.
+
+    Built on ``client_symbol_value_change``: rows with a positive previous
+    value and ``value_change / prev_value <= -max_drop``, with that ratio as
+    ``change_pct`` in percent.  Compared exactly as decimals, so the threshold
+    does not wobble with floating-point rounding.
+    """
+    changes = client_symbol_value_change(valued)
+    ratio = F.try_divide(F.col("value_change"), F.col("prev_value"))
+    return (
+        changes.where((F.col("prev_value") > 0) & F.col("value_change").isNotNull())
+        .where(
+            F.col("value_change").cast(DecimalType(38, 9))
+            <= F.lit(Decimal(str(-max_drop))) * F.col("prev_value").cast(DecimalType(38, 9))
+        )
+        .withColumn("change_pct", F.lit(100.0) * ratio)
+        .select("client_id", "symbol", "date", "prev_date", "prev_value", "day_value", "value_change", "change_pct")
+    )

@@ -190,3 +190,20 @@ def quote_coverage_by_symbol(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Share of each stock's pledge rows that find a quote on their day."""
     p, q = load_tables(spark, tables_dir, "pledges", "quotes")
     return analytics.quote_coverage_by_symbol(p, q)
+
+
+# Holdings whose value fell by 10% or more since their previous valued day.
+PLEDGE_MARGIN_CALLS_SQL = f"""
+SELECT client_id, symbol, date, prev_date, prev_value, day_value, value_change,
+       CAST(100 AS DOUBLE) * (value_change / prev_value) AS change_pct
+FROM ({CLIENT_SYMBOL_VALUE_CHANGE_SQL}) c
+WHERE prev_value > 0 AND value_change IS NOT NULL
+  AND CAST(CAST(value_change AS VARCHAR) AS DECIMAL(38, 9))
+      <= -0.1 * CAST(CAST(prev_value AS VARCHAR) AS DECIMAL(38, 9))
+"""
+
+
+def pledge_margin_calls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Client holdings of a stock whose value fell 10% or more since the
+    previous day they were valued: the margin-call list."""
+    return analytics.margin_calls(_valued(spark, tables_dir))

@@ -138,3 +138,15 @@ def test_exact_stats_agree_with_float_moments(spark, sf_medium):
             assert got[r.symbol].stddev_change is None
         else:
             assert math.isclose(got[r.symbol].stddev_change, r.s, rel_tol=1e-9, abs_tol=1e-12)
+
+
+def test_margin_calls_match_sql_and_brute_force(spark, sf_small, odd_dir):
+    from lendmark import analytics
+
+    for folder in (sf_small, odd_dir):
+        assert_matches_sql(ap.pledge_margin_calls(spark, folder), ap.PLEDGE_MARGIN_CALLS_SQL, folder, "margin calls")
+    # Made-up holding values: 100 -> 89 (call), 89 -> 80.1 (exactly 10%: call), 80.1 -> 80 (no call).
+    rows = [(1, "A", d, v) for d, v in [("2024-01-01", 100.0), ("2024-01-02", 89.0), ("2024-01-03", 80.1), ("2024-01-04", 80.0)]]
+    valued = spark.createDataFrame(rows, "client_id long, symbol string, date string, collateral_value double")
+    got = sorted((r.date, r.prev_date) for r in analytics.margin_calls(valued).collect())
+    assert got == [("2024-01-02", "2024-01-01"), ("2024-01-03", "2024-01-02")]
