@@ -4,8 +4,8 @@
     python -m lendmark run collateral_fluctuation /data/tables --output /data/out/status
     spark-submit --py-files lendmark.zip lendmark/__main__.py run councils_report /data/tables
 
-``run`` starts a session with ``lendmark.session.CLUSTER_CONF`` (values already
-set by spark-submit win), runs the job, and either writes its rows as Parquet
+``run`` starts a session (on a cluster with ``lendmark.session.CLUSTER_CONF``
+where spark-submit set nothing), runs the job, and either writes its rows as Parquet
 to ``--output`` (replacing it) or prints the row count and a 20-row preview.
 """
 
@@ -36,14 +36,23 @@ def jobs() -> dict:
 
 
 def _session(checkpoint_dir: str | None) -> SparkSession:
+    """The session to run in.  On a cluster, ``CLUSTER_CONF`` is applied where
+    spark-submit set nothing; in local mode shuffles use twice the cores and
+    the default state store, since thousands of partitions only cost time on
+    one machine."""
     builder = SparkSession.builder.appName("lendmark")
-    active = SparkSession.getActiveSession()
-    for key, value in CLUSTER_CONF.items():
-        if active is None or active.conf.get(key, None) is None:
-            builder = builder.config(key, value)
     if checkpoint_dir:
         builder = builder.config("spark.checkpoint.dir", checkpoint_dir)
-    return builder.getOrCreate()
+    spark = builder.getOrCreate()
+    if spark.sparkContext.master.startswith("local"):
+        spark.conf.set("spark.sql.shuffle.partitions", str(2 * spark.sparkContext.defaultParallelism))
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+        return spark
+    submitted = spark.sparkContext.getConf()
+    for key, value in CLUSTER_CONF.items():
+        if not submitted.contains(key):
+            spark.conf.set(key, value)
+    return spark
 
 
 def main(argv: list[str] | None = None) -> int:
