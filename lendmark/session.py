@@ -1,9 +1,12 @@
 """Session settings the jobs are designed for.
 
 The jobs set nothing on the caller's session; these are the settings to start
-a session with.  They let adaptive execution size shuffle partitions from the
-actual data, split skewed join partitions (a hot ticker or client), and keep
-scan splits at a size that fits executor memory.
+a session with on a cluster.  They let adaptive execution size shuffle
+partitions from the actual data, split skewed join partitions (a hot ticker or
+client), and keep scan splits at a size that fits executor memory.  On a
+single machine use a few shuffle partitions (about twice the cores) and the
+default state store instead: stateful streams keep one state store per
+shuffle partition.
 """
 
 from __future__ import annotations
