@@ -45,11 +45,12 @@ def drop_repeated_passages(docs: DataFrame, *, lines: int = 3) -> DataFrame:
 
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.xxhash64("text").alias("key"))
     same = F.col("row.doc_id").eqNullSafe(gone.doc_id) & (F.col("key") == gone.text_key)
-    split = F.split("row.text", "\n")
-    kept = F.array_except(F.sequence(F.lit(0), F.size(split) - 1), F.col("gone"))
-    text = F.array_join(F.transform(kept, lambda i: F.get(split, i)), "\n")
-    return rows.join(gone, same, "left").select(
+    # A column of its own, so that the lines are split once and not for every line.
+    joined = rows.join(gone, same, "left").select("row", "gone", F.split("row.text", "\n").alias("lines"))
+    kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), F.col("gone"))
+    text = F.array_join(F.transform(kept, lambda i: F.get("lines", i)), "\n")
+    return joined.select(
         F.when(F.col("gone").isNull(), F.col("row")).otherwise(F.col("row").withField("text", text)).alias("row"),
-        F.coalesce(F.size(split), F.lit(0)).alias("n_lines"),
+        F.coalesce(F.size("lines"), F.lit(0)).alias("n_lines"),
         F.coalesce(F.size("gone"), F.lit(0)).alias("n_removed"),
     )

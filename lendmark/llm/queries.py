@@ -7,10 +7,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lendmark.llm.license_scan import find_licenses
 from lendmark.llm.line_dedup import drop_repeated_passages
 from lendmark.llm.mixing import mix_sources
 from lendmark.llm.near_duplicates import near_duplicates
 from lendmark.llm.packing import pack_documents
+from lendmark.llm.personal_data import KINDS, find_personal_data
+from lendmark.llm.quality_model import score_quality
 from lendmark.llm.quality_rules import judge_documents
 
 
@@ -45,3 +48,23 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document as sequences of power-of-two lengths, each with a checksum of its tokens."""
     packed = pack_documents(_table(spark, tables_dir, "documents"))
     return packed.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Personal data in every document: counts by kind, a digest of the patterns' spans, and all spans."""
+    found = find_personal_data(_table(spark, tables_dir, "documents"))
+    written = lambda spans: F.array_join(F.transform(spans, lambda x: F.concat_ws(":", x["kind"], x["start"].cast("string"), x["end"].cast("string"))), ",")
+    rank = lambda x: F.array_position(F.array(*map(F.lit, KINDS)), x["kind"])
+    ordered = F.transform(F.array_sort(F.transform(F.concat("pattern_spans", "model_spans"), lambda x: F.struct(x["start"].alias("start"), rank(x).alias("rank"), x.alias("span")))), lambda x: x["span"])
+    counts = [F.size(F.filter("pattern_spans", lambda x, k=k: x["kind"] == k)).cast("bigint").alias(f"n_{k}") for k in KINDS]
+    return found.select("doc_id", *counts, F.sha2(written(F.col("pattern_spans")), 256).alias("base_sha256"), written(ordered).alias("spans"))
+
+
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A quality score for every document, learned from the labelled ones."""
+    return score_quality(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels"))
+
+
+def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """License notices found in the documents."""
+    return find_licenses(_table(spark, tables_dir, "documents"))
