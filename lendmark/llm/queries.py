@@ -56,8 +56,8 @@ def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
     written = lambda spans: F.array_join(F.transform(spans, lambda x: F.concat_ws(":", x["kind"], x["start"].cast("string"), x["end"].cast("string"))), ",")
     rank = lambda x: F.array_position(F.array(*map(F.lit, KINDS)), x["kind"])
     ordered = F.transform(F.array_sort(F.transform(F.concat("pattern_spans", "model_spans"), lambda x: F.struct(x["start"].alias("start"), rank(x).alias("rank"), x.alias("span")))), lambda x: x["span"])
-    counts = [F.size(F.filter("pattern_spans", lambda x, k=k: x["kind"] == k)).cast("bigint").alias(f"n_{k}") for k in KINDS]
-    return found.select("doc_id", *counts, F.sha2(written(F.col("pattern_spans")), 256).alias("base_sha256"), written(ordered).alias("spans"))
+    count = lambda kind: F.size(F.filter("pattern_spans", lambda x: x["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
+    return found.select("doc_id", *map(count, KINDS), F.sha2(written(F.col("pattern_spans")), 256).alias("base_sha256"), written(ordered).alias("spans"))
 
 
 def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
