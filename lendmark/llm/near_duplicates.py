@@ -7,7 +7,8 @@ block, keeping only what can still matter:
 2. Only shingles that two classes share, and that lie early enough in a common
    order (rarest first), can start a link.  Everything later is implied by the
    set sizes: two sets with similarity ``t`` miss at most ``(1 - t) * size`` of
-   each other's members.
+   each other's members.  A first pass over a quarter of all shingles leaves the
+   classes that may have a partner, a second one takes all shingles of those.
 3. Products run over one shingle's column at a time, and a pair is dropped as
    soon as its sizes and the places of the shared shingle bound its overlap
    below the threshold.
@@ -25,7 +26,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendmark.llm.components import connected_components
@@ -57,8 +58,10 @@ def near_duplicates(docs: DataFrame, *, percent: int = 80, words: int = 5) -> Da
     members = sets.select("doc_id", *key).where("doc_id is not null").distinct().join(classes, key).select(
         "doc_id", "class", F.col("n_shingles").alias("n"), "indexed"
     )
-    starts = _link_starts(docs, members, percent, words).checkpoint()
-    full = _full_sets(docs, starts, words).checkpoint()
+    starts = _indexed_starts(docs, members, percent, words).checkpoint()
+    full = _full_sets(docs, _with_company(starts).select("class").distinct().checkpoint(), words).checkpoint()
+    entries = full.select("class", F.size("grams").alias("n"), F.size("grams").alias("indexed"), F.explode("grams").alias("gram"))
+    starts = _with_company(_link_starts(entries, F.lit(False), percent).checkpoint())
 
     links = _verified(_to_centres(starts, percent), full, percent).checkpoint()
     groups = connected_components(links)
@@ -79,7 +82,7 @@ def drop_near_duplicates(docs: DataFrame, **limits: int) -> DataFrame:
     return docs.join(copies, "doc_id", "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])
 
 
-def _prefix(n: np.ndarray | int, percent: int):
+def _prefix(n: int, percent: int) -> int:
     """How many shingles of a set, in any common order, a similar set must meet."""
     return n - (n * percent + 99) // 100 + 1
 
@@ -119,12 +122,12 @@ def _incidence(words: int, percent: int):
     return scan
 
 
-def _link_starts(docs: DataFrame, members: DataFrame, percent: int, words: int) -> DataFrame:
-    """(gram, class, n, place): shared shingles among the first of each class, rarest first.
+def _indexed_starts(docs: DataFrame, members: DataFrame, percent: int, words: int) -> DataFrame:
+    """Link starts as far as the indexed quarter of all shingles tells.
 
     A document has one entry per shingle, so even a shingle in every document is
-    a small share of the entries; counting needs no more than its neighbours in
-    sorted order.
+    a small share of the entries; finding the shared ones needs no more than each
+    entry's neighbours in sorted order.
     """
     entries = docs.where("doc_id is not null").mapInArrow(_incidence(words, percent), "gram bigint, doc_id bigint")
     beside = Window.partitionBy("gram").orderBy("doc_id")
@@ -132,18 +135,31 @@ def _link_starts(docs: DataFrame, members: DataFrame, percent: int, words: int)
         "gram", "doc_id", F.coalesce(F.lag("doc_id").over(beside), F.lead("doc_id").over(beside)).isNotNull().alias("shared")
     ).where("shared").drop("shared")
     by_class = shared.join(members, "doc_id").select("gram", "class", "n", "indexed").distinct()
-    counts = by_class.groupBy("gram").agg(F.count("*").alias("held_by")).where("held_by > 1")
-    by_class = by_class.join(counts, "gram")
-    outside = ~F.col("gram").between(0, INDEXED_BELOW - 1)
+    return _link_starts(by_class, ~F.col("gram").between(0, INDEXED_BELOW - 1), percent)
+
+
+def _link_starts(entries: DataFrame, outside: Column, percent: int) -> DataFrame:
+    """(gram, class, n, place): shared shingles among the first of each class, rarest first.
+
+    ``entries`` holds each class's ``indexed`` shingles, or those of them that others
+    share; shingles ``outside`` the index come after them.
+    """
+    counts = entries.groupBy("gram").agg(F.count("*").alias("held_by")).where("held_by > 1")
+    shared = entries.join(counts, "gram").withColumn("outside", outside)
     order = Window.partitionBy("class").orderBy("outside", F.when(~F.col("outside"), F.col("held_by")), "gram")
-    shared_indexed = F.sum(F.when(F.col("outside"), 0).otherwise(1)).over(Window.partitionBy("class"))
-    # Unshared indexed shingles are the rarest and come first.
-    place = F.row_number().over(order) - 1 + F.col("indexed") - shared_indexed
-    by_class = by_class.withColumn("outside", outside).withColumn("place", place)
-    return by_class.where(F.col("place") <= F.floor((100 - percent) * F.col("n") / 100)).select("gram", "class", "n", "place")
+    n_shared = F.sum(F.when(F.col("outside"), 0).otherwise(1)).over(Window.partitionBy("class"))
+    # Indexed shingles that nobody shares are the rarest and come first.
+    placed = shared.withColumn("place", F.row_number().over(order) - 1 + F.col("indexed") - n_shared)
+    return placed.where(F.col("place") <= F.floor((100 - percent) * F.col("n") / 100)).select("gram", "class", "n", "place")
+
+
+def _with_company(starts: DataFrame) -> DataFrame:
+    """The starts that another class has as well."""
+    counts = starts.groupBy("gram").agg(F.count("*").alias("held_by")).where("held_by > 1")
+    return starts.join(counts, "gram").drop("held_by")
 
 
-def _may_link(a: str, b: str, percent: int):
+def _may_link(a: str, b: str, percent: int) -> Column:
     """Whether two classes can be similar if this is the first shingle they share."""
     n_a, n_b = F.col(f"{a}.n"), F.col(f"{b}.n")
     overlap = F.least(n_a - F.col(f"{a}.place"), n_b - F.col(f"{b}.place"))
@@ -170,13 +186,12 @@ def _pairs_apart(starts: DataFrame, groups: DataFrame, percent: int) -> DataFram
     return x.join(y, apart).select(F.col("x.class").alias("a"), F.col("y.class").alias("b")).distinct()
 
 
-def _full_sets(docs: DataFrame, starts: DataFrame, words: int) -> DataFrame:
-    """(class, grams): whole shingle sets of the classes that may link.
+def _full_sets(docs: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
+    """(class, grams): whole shingle sets of the ``wanted`` classes.
 
     A table of id hashes, of fixed size, first drops most other documents where
     they are read, so that few texts are shuffled.
     """
-    wanted = starts.select("class").distinct()
     bucket = F.pmod(F.xxhash64("doc_id"), F.lit(1 << FILTER_BITS)).cast("int")
     buckets = wanted.select(F.col("class").alias("doc_id")).select(bucket.alias("bucket")).distinct()
     near = docs.withColumn("bucket", bucket).join(F.broadcast(buckets), "bucket", "left_semi").select("doc_id", "text")
