@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -19,18 +20,23 @@ from tokenizers import Tokenizer
 
 from lendmark.llm.textscan import blocks
 
-CACHED_WORDS = 300_000
+CACHED_WORDS = 1_000_000
+TOGETHER = 200
+_POINTS = ".,;:!?"
 
 
 class WordTokenizer:
     """Token ids of many texts, for tokenizers that never join text across a space.
 
     Texts are split at spaces and line ends, and each distinct piece is encoded
-    once; the last ``CACHED_WORDS`` or so are remembered.
+    once; up to about ``CACHED_WORDS`` are remembered.
     """
 
     def __init__(self, path: str) -> None:
         self.tokenizer = Tokenizer.from_file(path)
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
+        self.ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
         self._forget()
 
     def _forget(self) -> None:
@@ -38,13 +44,32 @@ class WordTokenizer:
         self.ids = np.zeros(0, np.uint32)
         self.starts = np.zeros(1, np.int64)
 
-    def _learn(self, pieces: set[str]) -> None:
-        new = sorted(pieces)
-        found = [x.ids for x in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
-        self.places.update(zip(new, range(len(self.places), len(self.places) + len(new))))
+    def _encode_all(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """All ids in a row, and how many each text has."""
+        found = [x.ids for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
         lengths = np.fromiter(map(len, found), np.int64, len(found))
-        self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(lengths)])
-        self.ids = np.concatenate([self.ids, np.fromiter((i for x in found for i in x), np.uint32, int(lengths.sum()))])
+        return np.fromiter(chain.from_iterable(found), np.uint32, int(lengths.sum())), lengths
+
+    def _learn(self, pieces: set[str]) -> None:
+        """Remember the ids of new pieces.
+
+        Letters with points behind them are encoded many at a time, since tokens that
+        end a word tell where each piece ends: once after the letters, once after the points.
+        """
+        plain = [x for x in pieces if x.rstrip(_POINTS).isalpha()]
+        ids, _ = self._encode_all([" ".join(plain[i : i + TOGETHER]) for i in range(0, len(plain), TOGETHER)])
+        ends = np.flatnonzero(self.ends_word[ids]) + 1
+        parts = np.cumsum([1 + (x[-1] in _POINTS) for x in plain], dtype=np.int64)
+        if len(plain) and len(ends) != parts[-1]:  # lower case made more of a letter
+            plain, parts = [], parts[:0]
+        if not plain:
+            ids = ids[:0]
+        lengths = np.diff(ends[parts - 1], prepend=0) if plain else parts
+        other = list(pieces.difference(plain))
+        more, more_lengths = self._encode_all(other)
+        self.places.update(zip(plain + other, range(len(self.places), len(self.places) + len(pieces))))
+        self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(np.concatenate([lengths, more_lengths]))])
+        self.ids = np.concatenate([self.ids, ids, more])
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The ids of each text."""
@@ -53,14 +78,12 @@ class WordTokenizer:
         split = [text.replace("\n", " ").split(" ") for text in texts]
         if unknown := set().union(*split) - self.places.keys():
             self._learn(unknown)
-        place = self.places.__getitem__
-        found = []
-        for pieces in split:
-            at = np.fromiter(map(place, pieces), np.int64, len(pieces))
-            start, length = self.starts[at], self.starts[at + 1] - self.starts[at]
-            ends = np.cumsum(length)
-            found.append(self.ids[np.repeat(start - ends + length, length) + np.arange(ends[-1])])
-        return found
+        counts = np.fromiter(map(len, split), np.int64, len(split))
+        at = np.fromiter(map(self.places.__getitem__, chain.from_iterable(split)), np.int64, int(counts.sum()))
+        start, length = self.starts[at], self.starts[at + 1] - self.starts[at]
+        ends = np.cumsum(length)
+        ids = self.ids[np.repeat(start - ends + length, length) + np.arange(ends[-1] if len(ends) else 0)]
+        return np.split(ids, ends[np.cumsum(counts)[:-1] - 1])
 
 
 @lru_cache(maxsize=1)
