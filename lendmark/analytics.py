@@ -233,7 +233,8 @@ def margin_calls(valued: DataFrame, max_drop: float = 0.10) -> DataFrame:
     ``change_pct`` in percent.  Compared exactly as decimals, so the threshold
     does not wobble with floating-point rounding.
     """
-    changes = client_symbol_value_change(valued)
+    # Days without any price are no valuation, so the comparison reaches past them.
+    changes = client_symbol_value_change(valued.where(F.col("collateral_value").isNotNull()))
     ratio = F.try_divide(F.col("value_change"), F.col("prev_value"))
     return (
         changes.where((F.col("prev_value") > 0) & F.col("value_change").isNotNull())

@@ -17,7 +17,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import BooleanType, StringType, StructField, StructType
 
 from lendmark import lending
 from lendmark.operators.relational import row_counts
@@ -36,6 +36,7 @@ STATUS_TABLE = "collateral_status"
 # prefix, so an empty day text keeps a partition of its own; NULL days go to
 # Spark's default partition.
 DAY_PARTITION = "valuation_day"
+DAY_MARK = "marks_day"  # true in rows that only mark a day as written
 
 
 def load_feeds(
@@ -84,19 +85,25 @@ def run(
     return spark.read.schema(COLLATERAL_STATUS_SCHEMA).parquet(target)
 
 
-def write_status_by_day(status: DataFrame, table_path: str) -> None:
-    """Write status rows partitioned by valuation day, replacing only the
-    partitions of the days present in ``status``.
+def write_status_by_day(status: DataFrame, table_path: str, days: list[str] | None = None) -> None:
+    """Write status rows partitioned by valuation day.
+
+    Without ``days`` the whole table is replaced.  With ``days`` exactly their
+    partitions are; a row that only marks the day takes the place of what a day
+    without pledges had, and is never read back.
 
     Rows are rebalanced by day first: adaptive execution splits a day that is
     too large for one task (a hot day) and merges small ones, so each day gets
     a few files near the advisory size instead of one file per task.
     """
+    rows = status.withColumn(DAY_PARTITION, F.concat(F.lit("d"), F.col("date"))).withColumn(DAY_MARK, F.lit(False))
+    if days:
+        marks = status.sparkSession.createDataFrame([(f"d{day}", True) for day in days], f"{DAY_PARTITION} string, {DAY_MARK} boolean")
+        rows = rows.unionByName(marks, allowMissingColumns=True)
     (
-        status.withColumn(DAY_PARTITION, F.concat(F.lit("d"), F.col("date")))
-        .hint("rebalance", DAY_PARTITION)
+        rows.hint("rebalance", DAY_PARTITION)
         .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
+        .option("partitionOverwriteMode", "static" if days is None else "dynamic")
         .partitionBy(DAY_PARTITION)
         .parquet(table_path)
     )
@@ -105,11 +112,11 @@ def write_status_by_day(status: DataFrame, table_path: str) -> None:
 def read_status_by_day(spark: SparkSession, table_path: str, days: list[str] | None = None) -> DataFrame:
     """The per-day status table (optionally some days only, pruned to their
     partitions), with the 17 status columns."""
-    schema = StructType(COLLATERAL_STATUS_SCHEMA.fields + [StructField(DAY_PARTITION, StringType(), True)])
-    df = spark.read.schema(schema).parquet(table_path)
+    extra = [StructField(DAY_MARK, BooleanType(), True), StructField(DAY_PARTITION, StringType(), True)]
+    df = spark.read.schema(StructType(COLLATERAL_STATUS_SCHEMA.fields + extra)).parquet(table_path)
     if days is not None:
         df = df.where(F.col(DAY_PARTITION).isin([f"d{d}" for d in days]))
-    return df.select(*COLLATERAL_STATUS_SCHEMA.fieldNames())
+    return df.where(~F.coalesce(DAY_MARK, F.lit(False))).select(*COLLATERAL_STATUS_SCHEMA.fieldNames())
 
 
 def status_for_days(

@@ -31,9 +31,8 @@ def bounded_broadcast(df: DataFrame, max_rows: int | None = DEFAULT_BROADCAST_RO
     """Mark ``df`` for broadcast if it has at most ``max_rows`` rows (the
     default takes the session's bound, see ``broadcast_bound``).
 
-    The size is measured, not assumed: the rows are counted, stopping after
-    ``max_rows + 1`` per partition (on a stored table the count reads no
-    column data).  Nothing is cached, so a large lookup costs one pruned scan
+    The size is measured, not assumed: the rows are counted (on a stored table
+    the count reads no column data).  Nothing is cached, so a large lookup costs one pruned scan
     and is never materialised.  Beyond the bound ``df`` is returned unchanged
     and the join falls back to a shuffled join that adaptive execution can
     split on skewed keys.  ``max_rows=None`` never broadcasts.
@@ -42,8 +41,7 @@ def bounded_broadcast(df: DataFrame, max_rows: int | None = DEFAULT_BROADCAST_RO
         return df
     if max_rows == DEFAULT_BROADCAST_ROWS:
         max_rows = broadcast_bound(df)
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    return F.broadcast(df) if df.count() <= max_rows else df
 
 
 def keep_all_left(

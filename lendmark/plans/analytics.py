@@ -193,10 +193,15 @@ def quote_coverage_by_symbol(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # Holdings whose value fell by 10% or more since their previous valued day.
+# The same changes over days with a price only.
+PRICED_VALUE_CHANGE_SQL = CLIENT_SYMBOL_VALUE_CHANGE_SQL.replace(
+    "AND date IS NOT NULL\n  GROUP BY", "AND date IS NOT NULL AND collateral_value IS NOT NULL\n  GROUP BY"
+)
+
 PLEDGE_MARGIN_CALLS_SQL = f"""
 SELECT client_id, symbol, date, prev_date, prev_value, day_value, value_change,
        CAST(100 AS DOUBLE) * (value_change / prev_value) AS change_pct
-FROM ({CLIENT_SYMBOL_VALUE_CHANGE_SQL}) c
+FROM ({PRICED_VALUE_CHANGE_SQL}) c
 WHERE prev_value > 0 AND value_change IS NOT NULL
   AND CAST(CAST(value_change AS VARCHAR) AS DECIMAL(38, 9))
       <= -0.1 * CAST(CAST(prev_value AS VARCHAR) AS DECIMAL(38, 9))

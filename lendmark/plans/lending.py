@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lendmark import lending, lending_job
 from lendmark.quote_store import upsert_quotes
-from lendmark.sources.tables import load_tables, table_path
+from lendmark.sources.tables import load_tables, table_path, table_path
 from lendmark.sources.workspace import output_dir_for
+from lendmark.streaming.landing import progress_dir
 
 # Previous low per symbol by date text (ties ordered by the values), 0 when absent.
 QUOTE_PRICE_CHANGE_SQL = """
@@ -149,7 +150,7 @@ def collateral_status_by_day(
     days processed (all days by default); returns the table as written."""
     b, p, q = load_tables(spark, tables_dir, "borrowers", "pledges", "quotes")
     target = os.path.join(output_dir or output_dir_for(spark, "lending", tables_dir), "collateral_status_by_day")
-    lending_job.write_status_by_day(lending_job.status_for_days(b, p, q, days), target)
+    lending_job.write_status_by_day(lending_job.status_for_days(b, p, q, days), target, days)
     return lending_job.read_status_by_day(spark, target)
 
 
@@ -157,5 +158,6 @@ def latest_quotes_upsert(spark: SparkSession, tables_dir: str, output_dir: str |
     """Upsert every stored quote into the current-quote table (one per symbol
     and day, latest landed wins); returns the table."""
     (q,) = load_tables(spark, tables_dir, "quotes")
-    target = os.path.join(output_dir or output_dir_for(spark, "lending", tables_dir), "latest_quotes")
+    base = os.path.join(output_dir or output_dir_for(spark, "lending", tables_dir), "latest_quotes")
+    target = os.path.join(progress_dir(spark, base, table_path(tables_dir, "quotes")), "quotes")
     return upsert_quotes(spark, q, target)

@@ -5,7 +5,7 @@ Each job runs until the available input is consumed (available-now trigger),
 keeps its checkpoint under ``output_dir`` (default: the cluster's shared
 folder), and returns its output table.  Rerunning a job on the same inputs
 resumes from its checkpoint and finds nothing new, so the table stays as it
-was.  The ``*_SQL`` constants state each final table in plain SQL.
+was; when the input table was replaced, the job starts afresh.  The ``*_SQL`` constants state each final table in plain SQL.
 """
 
 from __future__ import annotations
@@ -18,10 +18,10 @@ from lendmark.plans.analytics import CLIENT_DAILY_COLLATERAL_SQL
 from lendmark.plans.lending import COLLATERAL_FLUCTUATION_SQL, LATEST_QUOTES_SQL, QUOTE_PRICE_CHANGE_SQL
 from lendmark.plans.quality import ISO_DATE_SQL, PLEDGES_DEDUPLICATED_SQL
 from lendmark.sources.schemas import COLLATERAL_STATUS_SCHEMA, PLEDGES_SCHEMA
-from lendmark.sources.tables import load_tables
+from lendmark.sources.tables import load_tables, table_path
 from lendmark.sources.workspace import output_dir_for
 from lendmark.streaming import jobs
-from lendmark.streaming.landing import checkpoint_dir, pledge_stream, quote_stream, run, table_glob
+from lendmark.streaming.landing import checkpoint_dir, pledge_stream, progress_dir, quote_stream, run, table_glob
 
 STREAMING_COLLATERAL_STATUS_SQL = COLLATERAL_FLUCTUATION_SQL.replace(
     "LEFT JOIN pledges p ON p.client_id = b.client_id", "JOIN pledges p ON p.client_id = b.client_id", 1
@@ -44,13 +44,14 @@ STREAMING_QUOTE_MOVES_SQL = f"WITH quotes AS ({LATEST_QUOTES_SQL}) {QUOTE_PRICE_
 STREAMING_CLIENT_DAILY_TOTALS_SQL = CLIENT_DAILY_COLLATERAL_SQL
 
 
-def _base(spark: SparkSession, tables_dir: str, output_dir: str | None) -> str:
-    return output_dir or output_dir_for(spark, "streaming", tables_dir)
+def _base(spark: SparkSession, tables_dir: str, output_dir: str | None, job: str, table: str = "pledges") -> str:
+    base = os.path.join(output_dir or output_dir_for(spark, "streaming", tables_dir), job)
+    return progress_dir(spark, base, table_path(tables_dir, table))
 
 
 def streaming_collateral_status(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Value pledges as they land, appending collateral status rows."""
-    base = _base(spark, tables_dir, output_dir)
+    base = _base(spark, tables_dir, output_dir, "collateral_status")
     b, q = load_tables(spark, tables_dir, "borrowers", "quotes")
     out = os.path.join(base, "collateral_status")
     stream = pledge_stream(spark, table_glob(tables_dir, "pledges"))
@@ -60,7 +61,7 @@ def streaming_collateral_status(spark: SparkSession, tables_dir: str, output_dir
 
 def streaming_pledge_dedup(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Pass each distinct landing pledge row on once."""
-    base = _base(spark, tables_dir, output_dir)
+    base = _base(spark, tables_dir, output_dir, "pledge_dedup")
     out = os.path.join(base, "pledges_distinct")
     stream = pledge_stream(spark, table_glob(tables_dir, "pledges"))
     run(jobs.start_pledge_dedup(stream, out, checkpoint_dir(base, "pledge_dedup")))
@@ -68,8 +69,8 @@ def streaming_pledge_dedup(spark: SparkSession, tables_dir: str, output_dir: str
 
 
 def streaming_symbol_day_exposure(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Per-stock, per-day pledge totals, each day emitted once it closes."""
-    base = _base(spark, tables_dir, output_dir)
+    """Per-stock, per-day pledge totals, open days included."""
+    base = _base(spark, tables_dir, output_dir, "symbol_day_exposure")
     job = jobs.DayExposure(os.path.join(base, "symbol_day_exposure"))
     run(job.start(pledge_stream(spark, table_glob(tables_dir, "pledges")), checkpoint_dir(base, "symbol_day_exposure")))
     return job.read(spark)
@@ -77,7 +78,7 @@ def streaming_symbol_day_exposure(spark: SparkSession, tables_dir: str, output_d
 
 def streaming_quote_moves(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Current quotes and their moves, maintained as quotes land."""
-    base = _base(spark, tables_dir, output_dir)
+    base = _base(spark, tables_dir, output_dir, "quote_moves", "quotes")
     job = jobs.QuoteMoves(os.path.join(base, "quote_moves"))
     run(job.start(quote_stream(spark, table_glob(tables_dir, "quotes")), checkpoint_dir(base, "quote_moves")))
     return job.read(spark)
@@ -85,7 +86,7 @@ def streaming_quote_moves(spark: SparkSession, tables_dir: str, output_dir: str
 
 def streaming_client_daily_totals(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each client's daily totals, kept current as pledges land."""
-    base = _base(spark, tables_dir, output_dir)
+    base = _base(spark, tables_dir, output_dir, "client_daily_totals")
     b, q = load_tables(spark, tables_dir, "borrowers", "quotes")
     job = jobs.ClientDailyTotals(os.path.join(base, "client_daily_totals"), b, q)
     run(job.start(pledge_stream(spark, table_glob(tables_dir, "pledges")), checkpoint_dir(base, "client_daily_totals")))

@@ -1,12 +1,11 @@
 """A quote table holding one current quote per symbol and day, kept current by
 upserts of newly landed quotes and restatements.
 
-The table is Parquet, partitioned by day.  An upsert touches only the days
-present in the new rows: it merges those days' current rows with the new ones
-(the latest landed wins, see ``lending.latest_quotes``), checkpoints the merge
-to cut its lineage from the files it is about to replace, and overwrites just
-those day partitions.  Merging is idempotent and order-free: upserting the
-same rows again, or in another order, leaves the same table.
+The table is Parquet, partitioned by day.  An upsert only adds files: the new
+rows that win over what is stored (the latest landed wins, see
+``lending.latest_quotes``).  Reading picks the current row of each symbol and
+day.  Nothing stored is ever replaced, so a stop at any moment loses nothing,
+and upserting the same rows again, or in another order, gives the same table.
 """
 
 from __future__ import annotations
@@ -39,25 +38,15 @@ def read_quote_table(spark: SparkSession, table_path: str) -> DataFrame | None:
         if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
             return None
         raise
-    return df.select(*QUOTE_COLUMNS)
+    return latest_quotes(df.select(*QUOTE_COLUMNS))
 
 
 def upsert_quotes(spark: SparkSession, updates: DataFrame, table_path: str) -> DataFrame:
     """Merge ``updates`` into the quote table at ``table_path`` and return the table."""
-    new = updates.select(*QUOTE_COLUMNS)
+    new = latest_quotes(updates.select(*QUOTE_COLUMNS))
     current = read_quote_table(spark, table_path)
     if current is not None:
-        touched = new.select(day_partition().alias("_day")).distinct()
-        kept = current.join(touched, day_partition() == F.col("_day"), "left_semi")
-        new = new.unionByName(kept)
-    merged = latest_quotes(new).withColumn(DAY_PARTITION, day_partition())
-    # The merge reads partitions it will overwrite: materialise it first.
-    merged = merged.checkpoint(eager=True)
-    (
-        merged.hint("rebalance", DAY_PARTITION)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(DAY_PARTITION)
-        .parquet(table_path)
-    )
+        new = latest_quotes(new.unionByName(current)).select(*QUOTE_COLUMNS).subtract(current.select(*QUOTE_COLUMNS))
+    new = new.withColumn(DAY_PARTITION, day_partition())
+    new.hint("rebalance", DAY_PARTITION).write.mode("append").partitionBy(DAY_PARTITION).parquet(table_path)
     return read_quote_table(spark, table_path)

@@ -12,7 +12,6 @@ Writers
   ``write_csv_with_bom`` one CSV file starting with a byte-order mark and with
                       no final newline, as council files arrive.
   ``overwrite_parquet`` replace a Parquet table.
-  ``overwrite_days``  replace only the date partitions present in the data.
 
 Every writer is a Spark job: rows never pass through the driver.
 """
@@ -20,6 +19,7 @@ Every writer is a Spark job: rows never pass through the driver.
 from __future__ import annotations
 
 import os
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -149,8 +149,7 @@ def write_json_arrays(df: DataFrame, path: str, rows_per_file: int = 100_000) ->
     of an input partition (the shard id comes from the row's position, so
     repeated rows spread like any others and no shard outgrows the bound);
     each shard is serialised by one task into one file under
-    ``path/shard=<id>/``.  NULL fields are omitted,
-    which reads back as NULL.
+    ``path/shard=<id>/``.  Every row has all columns as keys, NULLs as null.
     """
     cols = df.columns
     # Rows are numbered by their position in their partition.  Sorting each
@@ -165,7 +164,7 @@ def write_json_arrays(df: DataFrame, path: str, rows_per_file: int = 100_000) ->
         .agg(
             F.to_json(
                 F.collect_list(F.struct(*[F.col(c) for c in cols])),
-                {"timestampFormat": TIMESTAMP_FORMAT},
+                {"timestampFormat": TIMESTAMP_FORMAT, "ignoreNullFields": "false"},
             ).alias("value")
         )
         .withColumnRenamed("_shard", "shard")
@@ -175,7 +174,7 @@ def write_json_arrays(df: DataFrame, path: str, rows_per_file: int = 100_000) ->
 
 def write_json_lines(df: DataFrame, path: str) -> None:
     """Write one JSON row object per line (splittable on read), replacing ``path``."""
-    df.write.mode("overwrite").option("timestampFormat", TIMESTAMP_FORMAT).json(path)
+    df.write.mode("overwrite").options(timestampFormat=TIMESTAMP_FORMAT, ignoreNullFields=False).json(path)
 
 
 def read_json_arrays(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -205,13 +204,17 @@ def write_csv_with_bom(df: DataFrame, file_path: str) -> None:
     header = "\ufeff" + ",".join(cols)
     lines = df.select(F.concat_ws(",", *[cell(c) for c in cols]).alias("line")).coalesce(1)
 
+    # Spark's own reading of the path: one without a scheme belongs to its default file system.
+    spark = df.sparkSession
+    place = spark._jvm.org.apache.hadoop.fs.Path(file_path)
+    target = place.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(place).toString()
+    target = re.sub(r"^file:/+", "file:///", target)
+
     def write_partition(rows):
         from pyarrow import fs
         from pyspark import TaskContext
 
-        filesystem, inner = fs.FileSystem.from_uri(
-            file_path if "://" in file_path else "file://" + os.path.abspath(file_path)
-        )
+        filesystem, inner = fs.FileSystem.from_uri(target)
         filesystem.create_dir(os.path.dirname(inner), recursive=True)
         # Each task attempt writes its own file and moves it into place when
         # complete, so a retried or speculative attempt never exposes a
@@ -247,18 +250,6 @@ def overwrite_parquet(df: DataFrame, path: str, partition_by: str | None = None)
     writer.parquet(path)
 
 
-def overwrite_days(df: DataFrame, path: str, day_column: str = "date") -> None:
-    """Write ``df`` partitioned by ``day_column``, replacing only the
-    partitions of the days present in ``df``; NULL days form their own
-    partition.  Other days' partitions are left as they were."""
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(day_column)
-        .parquet(path)
-    )
-
-
 def read_parquet(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     reader = spark.read
     if schema is not None:

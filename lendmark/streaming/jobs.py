@@ -7,16 +7,15 @@
   it closes (three days after it ends); late rows are counted and ignored.
 * ``ClientDailyTotals``        each client's daily totals, kept current as
   pledges (late ones included) land.
-* ``QuoteMoves``               current quotes and their day-over-day moves,
-  recomputed for the symbols a batch of quotes or restatements touches.
-
-The last three run per micro-batch (``foreachBatch``).  Each batch folds its
-partial aggregates into a table partitioned by day (``fold_partials``) -- a
-retried batch replaces exactly its own contribution -- and then recomputes
-only the days or symbols it touched.  The results are therefore
-the same however the rows are batched, and a restart from the checkpoint
-neither loses nor repeats rows.  No state grows inside a single task: partials
-are ordinary tables, aggregated by Spark like any other.
+* ``QuoteMoves``               current quotes and their day-over-day moves, as
+  quotes and restatements land.
+
+The last three run per micro-batch (``foreachBatch``).  Each batch adds its
+partial aggregates to a table as a partition of its own (``add_partials``): a
+retried batch replaces exactly its own contribution, and nothing written
+earlier is ever touched.  The current totals are the sums of all partials, so
+they are the same however the rows are batched, and a stop at any moment
+neither loses nor repeats rows.
 """
 
 from __future__ import annotations
@@ -31,11 +30,17 @@ from pyspark.sql.streaming import StreamingQuery
 from lendmark import lending
 from lendmark.functions.expressions import is_iso_date, iso_date, money_decimal
 from lendmark.operators.joins import bounded_broadcast, lookup_left
-from lendmark.quote_store import read_quote_table, upsert_quotes
-from lendmark.sources.schemas import BORROWER_COLUMNS, PLEDGE_COLUMNS, PLEDGE_FEED_COLUMNS, QUOTE_FEED_COLUMNS
+from lendmark.sources.schemas import (
+    BORROWER_COLUMNS,
+    PLEDGE_COLUMNS,
+    PLEDGE_FEED_COLUMNS,
+    QUOTE_COLUMNS,
+    QUOTE_FEED_COLUMNS,
+    QUOTES_SCHEMA,
+)
 
 DAY = "day"  # partition column: 'd' + the day text
-BATCH = "batch"  # the micro-batch id (-1 for rows folded from earlier batches)
+BATCH = "batch"  # partition column: the micro-batch id
 SECONDS_PER_DAY = 86_400
 
 
@@ -61,30 +66,9 @@ def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
         raise
 
 
-def fold_partials(new: DataFrame, table: str, keys: list[str], sums: list[str], batch_id: int) -> list[str]:
-    """Merge one micro-batch's partial aggregates into a per-day partials table.
-
-    ``new`` holds ``DAY``, ``keys`` and ``sums`` for this batch.  For each day
-    it touches, the day's stored rows from earlier batches are folded into one
-    row per key, the batch's own rows are kept beside them (tagged with the
-    batch id), and the day's partition is rewritten.  A retried batch first
-    drops its earlier attempt's rows, so it is counted once; a day never holds
-    more than two rows per key.  Returns the days touched.
-    """
-    spark = new.sparkSession
-    tagged = new.withColumn(BATCH, F.lit(batch_id).cast("long"))
-    days = [r[0] for r in new.select(DAY).distinct().collect()]
-    if not days:
-        return []
-    stored = _read_or_none(spark, table)
-    if stored is not None:
-        earlier = stored.where(F.col(DAY).isin(days) & (F.col(BATCH) != batch_id))
-        folded = earlier.groupBy(DAY, *keys).agg(*[F.sum(c).alias(c) for c in sums])
-        tagged = folded.withColumn(BATCH, F.lit(-1).cast("long")).unionByName(tagged)
-    # The merge reads the partitions it replaces: cut its lineage first.
-    merged = tagged.checkpoint(eager=True)
-    _overwrite_partitions(merged, table, DAY)
-    return days
+def add_partials(new: DataFrame, table: str, batch_id: int) -> None:
+    """Store one micro-batch's rows as the partition of ``table`` that is its own."""
+    _overwrite_partitions(new.withColumn(BATCH, F.lit(batch_id).cast("long")), table, BATCH)
 
 
 # ---------------------------------------------------------------- status ---
@@ -148,8 +132,9 @@ class DayExposure:
     A row counts when its symbol is set, its day is a valid yyyy-MM-dd date
     and it landed before 00:00 UTC three days after that day; other valid
     rows are late and only counted in the late-row table.  A day is closed once
-    some landed row is at or past its closing time; closed days are written
-    (once in landing order) to the output table, partitioned by day.
+    some landed row is at or past its closing time; closed days are written to the
+    ``exposure`` table, partitioned by day, and again only if a counted row lands
+    later.  ``read`` returns all days, those still open included.
     """
 
     def __init__(self, output_dir: str, close_after_days: int = 3):
@@ -180,17 +165,17 @@ class DayExposure:
             )
             .withColumn(DAY, _day_key())
         )
-        touched = fold_partials(partials, self.partials, ["symbol", "date", "client_id"], ["n", "q", "qn"], batch_id)
+        add_partials(partials, self.partials, batch_id)
         late = (
             rows.where(~F.col("_counted"))
             .groupBy("date")
             .agg(F.count(F.lit(1)).alias("late_rows"))
             .withColumn(DAY, _day_key())
         )
-        fold_partials(late, self.late, ["date"], ["late_rows"], batch_id)
+        add_partials(late, self.late, batch_id)
         rows.unpersist()
         now = self._advance_clock(spark, batch.agg(F.max("received_at")).first()[0])
-        self._emit_closed_days(spark, touched, now)
+        self._emit_closed_days(spark, batch_id, now)
 
     def _advance_clock(self, spark: SparkSession, seen):
         """The latest landing time seen so far, kept as a single row; taking
@@ -202,7 +187,7 @@ class DayExposure:
             spark.createDataFrame([(now,)], "clock timestamp").write.mode("overwrite").parquet(self.clock)
         return now
 
-    def _emit_closed_days(self, spark: SparkSession, touched: list[str], now) -> None:
+    def _emit_closed_days(self, spark: SparkSession, batch_id: int, now) -> None:
         known = _read_or_none(spark, self.partials)
         if now is None or known is None:
             return
@@ -210,25 +195,25 @@ class DayExposure:
             (F.unix_date(F.to_date(F.substring(F.col(DAY), 2, 10))).cast("bigint") + F.lit(self.close_after_days))
             * F.lit(SECONDS_PER_DAY)
         )
-        closed = known.select(DAY).distinct().where(closing <= F.lit(now))
+        closed = known.where(closing <= F.lit(now)).groupBy(DAY).agg(F.max(F.col(BATCH) == batch_id).alias("touched"))
         emitted = _read_or_none(spark, self.result)
-        # Emit a closed day if it has never been written or got rows in this batch.
-        pending = closed if emitted is None else closed.join(emitted.select(DAY).distinct(), DAY, "left_anti")
-        closed_days = {r[0] for r in closed.collect()}
-        days = sorted({r[0] for r in pending.collect()} | (set(touched) & closed_days))
-        if not days:
-            return
-        per_client = (
-            known.where(F.col(DAY).isin(days))
-            .groupBy(DAY, "symbol", "date", "client_id")
-            .agg(F.sum("n").alias("n"), F.sum("q").alias("q"), F.sum("qn").alias("qn"))
+        if emitted is not None:
+            written = emitted.select(DAY).distinct().withColumn("written", F.lit(True))
+            closed = closed.join(written, DAY, "left").where(F.col("touched") | F.col("written").isNull())
+        # The days come from the table that is about to be written: settle them first.
+        days = closed.select(DAY).checkpoint(eager=True)
+        _overwrite_partitions(self._totals(known.join(days, DAY, "left_semi")), self.result, DAY)
+
+    @staticmethod
+    def _totals(partials: DataFrame) -> DataFrame:
+        per_client = partials.groupBy(DAY, "symbol", "date", "client_id").agg(
+            F.sum("n").alias("n"), F.sum("q").alias("q"), F.sum("qn").alias("qn")
         )
-        totals = per_client.groupBy(DAY, "symbol", "date").agg(
+        return per_client.groupBy(DAY, "symbol", "date").agg(
             F.sum("n").cast("bigint").alias("positions"),
             F.when(F.sum("qn") > 0, F.sum("q")).cast("bigint").alias("total_quantity"),
             F.count("client_id").alias("clients"),
         )
-        _overwrite_partitions(totals, self.result, DAY)
 
     def start(self, pledges: DataFrame, checkpoint: str) -> StreamingQuery:
         return (
@@ -239,13 +224,14 @@ class DayExposure:
         )
 
     def read(self, spark: SparkSession) -> DataFrame:
+        """The totals of every day with a counted row, closed or still open."""
         cols = ["symbol", "date", "positions", "total_quantity", "clients"]
-        out = _read_or_none(spark, self.result)
-        if out is None:
+        partials = _read_or_none(spark, self.partials)
+        if partials is None:
             return spark.createDataFrame(
                 [], "symbol string, date string, positions bigint, total_quantity bigint, clients bigint"
             )
-        return out.select(*cols)
+        return self._totals(partials).select(*cols)
 
     def late_rows(self, spark: SparkSession) -> DataFrame:
         """Late rows dropped so far, per day."""
@@ -268,10 +254,8 @@ class ClientDailyTotals:
         self.client_ids = bounded_broadcast(borrowers.select("client_id"))
         self.quotes = bounded_broadcast(quotes.select(*QUOTE_FEED_COLUMNS))
         self.partials = os.path.join(output_dir, "partials")
-        self.result = os.path.join(output_dir, "client_daily_totals")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
         known = batch.select(*PLEDGE_FEED_COLUMNS).join(self.client_ids, "client_id", "left_semi")
         valued = (
             known.join(self.quotes, lending.QUOTE_KEY, "left")
@@ -285,27 +269,7 @@ class ClientDailyTotals:
             F.count("quantity").alias("qn"),
             F.sum(money_decimal("collateral_value")).alias("v"),
         )
-        touched = fold_partials(
-            partials.withColumn(DAY, _day_key()),
-            self.partials,
-            ["client_id", "date"],
-            ["positions", "priced_positions", "q", "qn", "v"],
-            batch_id,
-        )
-        if not touched:
-            return
-        current = (
-            spark.read.parquet(self.partials)
-            .where(F.col(DAY).isin(touched))
-            .groupBy(DAY, "client_id", "date")
-            .agg(
-                F.sum("positions").cast("bigint").alias("positions"),
-                F.sum("priced_positions").cast("bigint").alias("priced_positions"),
-                F.when(F.sum("qn") > 0, F.sum("q")).cast("bigint").alias("total_quantity"),
-                F.sum("v").cast("double").alias("total_value"),
-            )
-        )
-        _overwrite_partitions(current, self.result, DAY)
+        add_partials(partials, self.partials, batch_id)
 
     def start(self, pledges: DataFrame, checkpoint: str) -> StreamingQuery:
         return (
@@ -316,15 +280,20 @@ class ClientDailyTotals:
         )
 
     def read(self, spark: SparkSession) -> DataFrame:
-        cols = ["client_id", "date", "positions", "priced_positions", "total_quantity", "total_value"]
-        out = _read_or_none(spark, self.result)
-        if out is None:
+        """Every client's totals by day, from all batches so far."""
+        partials = _read_or_none(spark, self.partials)
+        if partials is None:
             return spark.createDataFrame(
                 [],
                 "client_id bigint, date string, positions bigint, priced_positions bigint, "
                 "total_quantity bigint, total_value double",
             )
-        return out.select(*cols)
+        return partials.groupBy("client_id", "date").agg(
+            F.sum("positions").cast("bigint").alias("positions"),
+            F.sum("priced_positions").cast("bigint").alias("priced_positions"),
+            F.when(F.sum("qn") > 0, F.sum("q")).cast("bigint").alias("total_quantity"),
+            F.sum("v").cast("double").alias("total_value"),
+        )
 
 
 # ------------------------------------------------------------ quote moves ---
@@ -333,26 +302,16 @@ class ClientDailyTotals:
 class QuoteMoves:
     """Current quotes (one per symbol and day, latest landed) and their moves.
 
-    Each batch is upserted into the current-quote table; the moves of every
-    symbol the batch touches are recomputed over that symbol's whole history,
-    so a restated low also corrects the next day's ``prev_close``.  Moves are
-    stored partitioned by symbol.
+    Each batch stores its own latest quotes.  The moves are computed over the
+    latest of all batches, so a restated low also corrects the next day's
+    ``prev_close``.
     """
 
-    SYMBOL = "sym"
-
     def __init__(self, output_dir: str):
-        self.store = os.path.join(output_dir, "current_quotes")
-        self.result = os.path.join(output_dir, "quote_moves")
+        self.quotes = os.path.join(output_dir, "quotes")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        current = upsert_quotes(spark, batch, self.store)
-        symbols = [r[0] for r in batch.select("symbol").where(F.col("symbol").isNotNull()).distinct().collect()]
-        if not symbols:
-            return
-        moves = lending.quote_price_change(current.where(F.col("symbol").isin(symbols)))
-        _overwrite_partitions(moves.withColumn(self.SYMBOL, F.concat(F.lit("s"), F.col("symbol"))), self.result, self.SYMBOL)
+        add_partials(lending.latest_quotes(batch.select(*QUOTE_COLUMNS)), self.quotes, batch_id)
 
     def start(self, quotes: DataFrame, checkpoint: str) -> StreamingQuery:
         return (
@@ -363,7 +322,6 @@ class QuoteMoves:
         )
 
     def read(self, spark: SparkSession) -> DataFrame:
-        out = _read_or_none(spark, self.result)
-        if out is None:
-            return spark.createDataFrame([], lending.quote_price_change(read_quote_table(spark, self.store)).schema)
-        return out.select(*lending.QUOTE_MOVE_COLUMNS)
+        stored = _read_or_none(spark, self.quotes)
+        quotes = spark.createDataFrame([], QUOTES_SCHEMA) if stored is None else stored.select(*QUOTE_COLUMNS)
+        return lending.quote_price_change(lending.latest_quotes(quotes)).select(*lending.QUOTE_MOVE_COLUMNS)

@@ -45,7 +45,7 @@ def test_status_by_day_replaces_only_processed_days(spark, sf_small, scratch_dir
 
     p2 = p.withColumn("quantity", F.col("quantity") * 2)
     target = os.path.join(scratch_dir, "collateral_status_by_day")
-    lending_job.write_status_by_day(lending_job.status_for_days(b, p2, q, days), target)
+    lending_job.write_status_by_day(lending_job.status_for_days(b, p2, q, days), target, days)
     after = lending_job.read_status_by_day(spark, target)
     untouched = [r for r in before if r[1] not in days]
     assert_same_rows(spark_rows(after.where(~F.coalesce(F.col("date").isin(days), F.lit(False)))), untouched)

@@ -4,11 +4,13 @@ batching, and a restart from the checkpoint neither loses nor repeats rows."""
 from __future__ import annotations
 
 import os
+from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
 
 from lendmark.plans import streaming as sp
+from lendmark.sources.schemas import PLEDGES_SCHEMA
 from lendmark.sources.tables import load_table, load_tables
 from lendmark.streaming import jobs
 from lendmark.streaming.landing import checkpoint_dir, pledge_stream, quote_stream, run
@@ -108,21 +110,35 @@ def test_table_runners_and_rerun(spark, sf_small, scratch_dir, runner, sql):
     assert_same_rows(spark_rows(runner(spark, sf_small, scratch_dir)), rows, "rerun")
 
 
-def test_fold_partials_retry_counts_once(spark, scratch_dir):
+def test_retried_batch_counts_once(spark, scratch_dir):
     table = os.path.join(scratch_dir, "partials")
-    schema = "day string, k string, n bigint"
-    batches = [
-        [("d1", "a", 1), ("d1", "b", 2)],
-        [("d1", "a", 3), ("d2", "a", 5)],
-        [("d1", "a", 7)],
-    ]
-    for bid, rows in enumerate(batches):
-        df = spark.createDataFrame(rows, schema)
-        jobs.fold_partials(df, table, ["k"], ["n"], bid)
-        if bid == 1:  # the same batch delivered again after a failure
-            jobs.fold_partials(df, table, ["k"], ["n"], bid)
-    stored = spark.read.parquet(table)
-    totals = {(r.day, r.k): r.n for r in stored.groupBy("day", "k").agg(F.sum("n").alias("n")).collect()}
-    assert totals == {("d1", "a"): 11, ("d1", "b"): 2, ("d2", "a"): 5}
-    per_key = stored.groupBy("day", "k").count().agg(F.max("count")).first()[0]
-    assert per_key <= 2
+    for batch_id, n in [(0, 1), (1, 3), (1, 3), (2, 7)]:  # batch 1 is delivered again after a failure
+        jobs.add_partials(spark.createDataFrame([("a", n)], "k string, n bigint"), table, batch_id)
+    assert spark.read.parquet(table).agg(F.sum("n")).first()[0] == 11
+
+
+def _pledges(spark, rows):
+    """Made-up pledges from (client_id, quantity, date, received_at)."""
+    made = [(c, "stock", "AAA", q, 1.0, d, datetime.fromisoformat(r)) for c, q, d, r in rows]
+    return spark.createDataFrame(made, PLEDGES_SCHEMA)
+
+
+def test_exposure_has_open_days_and_starts_afresh_with_replaced_input(spark, scratch_dir):
+    tables, out = os.path.join(scratch_dir, "tables"), os.path.join(scratch_dir, "out")
+    folder = os.path.join(tables, "pledges.parquet")
+    read = lambda: {(r.date, r.positions) for r in sp.streaming_symbol_day_exposure(spark, tables, out).collect()}
+    _pledges(spark, [(1, 5, "2024-03-01", "2024-03-01 09:00"), (1, 5, "2024-03-08", "2024-03-08 09:00")]).write.parquet(folder)
+    assert read() == {("2024-03-01", 1), ("2024-03-08", 1)}
+    _pledges(spark, [(2, 5, "2024-03-08", "2024-03-08 10:00")]).write.mode("append").parquet(folder)
+    assert read() == {("2024-03-01", 1), ("2024-03-08", 2)}
+    _pledges(spark, [(3, 5, "2024-03-09", "2024-03-09 10:00")]).write.mode("overwrite").parquet(folder)
+    assert read() == {("2024-03-09", 1)}
+
+
+def test_small_files_share_a_batch(spark, scratch_dir):
+    folder = os.path.join(scratch_dir, "landing")
+    _land(_pledges(spark, [(i, 5, "2024-03-01", "2024-03-01 09:00") for i in range(40)]), folder, 4)
+    batches = []
+    stream = pledge_stream(spark, folder).writeStream.foreachBatch(lambda df, i: batches.append(df.count()))
+    run(stream.option("checkpointLocation", os.path.join(scratch_dir, "ck")).trigger(availableNow=True).start())
+    assert batches == [40]
