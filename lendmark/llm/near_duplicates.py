@@ -77,9 +77,21 @@ def near_duplicates(docs: DataFrame, *, percent: int = 80, words: int = 5) -> Da
 
 
 def drop_near_duplicates(docs: DataFrame, **limits: int) -> DataFrame:
-    """The rows of ``docs`` without near copies: of each group, the smallest ``doc_id`` stays."""
-    copies = near_duplicates(docs, **limits).where("component_id <> doc_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])
+    """The rows of ``docs`` without near copies: of each group, the smallest ``doc_id`` stays.
+
+    Most documents are recognised as kept where they are read, by the hash of their id,
+    so few texts are shuffled.
+    """
+    copies = near_duplicates(docs, **limits).where("component_id <> doc_id").select("doc_id").distinct().checkpoint()
+    buckets = F.broadcast(copies.select(_bucket("doc_id").alias("_bucket")).distinct())
+    other = docs.join(buckets, _bucket("doc_id") == F.col("_bucket"), "left_anti")
+    near = docs.join(buckets, _bucket("doc_id") == F.col("_bucket"), "left_semi")
+    return other.union(near.join(copies.withColumnRenamed("doc_id", "_copy"), F.col("doc_id") == F.col("_copy"), "left_anti"))
+
+
+def _bucket(column: str) -> Column:
+    """A hash of an id with few enough values that a table of all of them can be broadcast."""
+    return F.pmod(F.xxhash64(column), F.lit(1 << FILTER_BITS)).cast("int")
 
 
 def _prefix(n: int, percent: int) -> int:
@@ -192,9 +204,8 @@ def _full_sets(docs: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
     A table of id hashes, of fixed size, first drops most other documents where
     they are read, so that few texts are shuffled.
     """
-    bucket = F.pmod(F.xxhash64("doc_id"), F.lit(1 << FILTER_BITS)).cast("int")
-    buckets = wanted.select(F.col("class").alias("doc_id")).select(bucket.alias("bucket")).distinct()
-    near = docs.withColumn("bucket", bucket).join(F.broadcast(buckets), "bucket", "left_semi").select("doc_id", "text")
+    buckets = wanted.select(_bucket("class").alias("bucket")).distinct()
+    near = docs.withColumn("bucket", _bucket("doc_id")).join(F.broadcast(buckets), "bucket", "left_semi").select("doc_id", "text")
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
