@@ -20,7 +20,7 @@ from tokenizers import Tokenizer
 
 from lendmark.llm.textscan import blocks
 
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 300_000
 TOGETHER = 200
 _POINTS = ".,;:!?"
 
@@ -37,9 +37,10 @@ class WordTokenizer:
         vocabulary = self.tokenizer.get_vocab()
         self.ends_word = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
         self.ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
-        self._forget()
+        self.forget()
 
-    def _forget(self) -> None:
+    def forget(self) -> None:
+        """Free the memory that remembered words take."""
         self.places: dict[str, int] = {}
         self.ids = np.zeros(0, np.uint32)
         self.starts = np.zeros(1, np.int64)
@@ -74,7 +75,7 @@ class WordTokenizer:
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The ids of each text."""
         if len(self.places) > CACHED_WORDS:
-            self._forget()
+            self.forget()
         split = [text.replace("\n", " ").split(" ") for text in texts]
         if unknown := set().union(*split) - self.places.keys():
             self._learn(unknown)
@@ -126,6 +127,7 @@ def pack_documents(docs: DataFrame, *, tokenizer: str | None = None, longest: in
                 row, start, length, total = np.array(rows, np.int64).reshape(-1, 4).T
                 columns = [batch["doc_id"].take(pa.array(row)), pa.array(start), pa.array(length), pa.array(pieces, pa.binary()), pa.array(total)]
                 yield pa.RecordBatch.from_arrays(columns, ["doc_id", "start", "length", "ids", "doc_tokens"])
+        encoder.forget()  # the worker goes on to other tasks
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     packed = docs.select("doc_id", "text").mapInArrow(pack, f"doc_id {kind}, start bigint, length bigint, ids binary, doc_tokens bigint")
