@@ -57,6 +57,10 @@ def text_statistics(texts: pa.Array) -> pa.Array:
     return pa.StructArray.from_arrays([pa.array(c) for c in columns], list(COUNTS))
 
 
+# Otherwise Spark may measure a text again for each filter on the counts.
+text_statistics = text_statistics.asNondeterministic()
+
+
 def _per_text(flags: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return np.diff(np.concatenate([[0], np.cumsum(flags, dtype=np.int64)])[bounds])
 
