@@ -8,21 +8,30 @@ its own: nothing is padded, and a trainer batches sequences of equal length.
 from __future__ import annotations
 
 import os
+import re
+from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, compress, count, cycle, islice
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel, Sequence, WhitespaceSplit
 
 from lendmark.llm.textscan import blocks
 
 CACHED_WORDS = 300_000
 TOGETHER = 200
-_POINTS = ".,;:!?"
+
+# Latin letters that stay one letter in lower case, and marks that start no special
+# token and no short form such as 's.
+_LETTERS = "A-Za-zÀ-ÖØ-öø-įıĲ-ɏ"
+_MARKS = '.,;:!?$*#%&)]}"-_/+=~'
+_PLAIN_WORD = re.compile(f"[{_LETTERS}]+[{re.escape(_MARKS)}]*")
+_MARKS_BEHIND = re.compile(f"[{re.escape(_MARKS)}]+")
 
 
 class WordTokenizer:
@@ -37,51 +46,67 @@ class WordTokenizer:
         vocabulary = self.tokenizer.get_vocab()
         self.ends_word = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
         self.ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
+        # The same tokens for text that is already in lower case and split into words.
+        self.simple = Tokenizer.from_file(path)
+        self.simple.normalizer = None
+        self.simple.pre_tokenizer = Sequence([WhitespaceSplit(), ByteLevel(add_prefix_space=False, use_regex=False)])
+        letters = [chr(i) for i in range(0x250) if _PLAIN_WORD.fullmatch(chr(i))]
+        probe = [f"{x}a{x}{mark}" for x, mark in zip(letters, cycle(_MARKS))]
+        self.has_simple_form = np.array_equal(self._encode_plain(probe)[0], self._encode_all(self.tokenizer, probe)[0])
         self.forget()
 
     def forget(self) -> None:
         """Free the memory that remembered words take."""
-        self.places: dict[str, int] = {}
+        self.places: defaultdict[str, int] = defaultdict(count().__next__)
         self.ids = np.zeros(0, np.uint32)
-        self.starts = np.zeros(1, np.int64)
+        self.starts = np.zeros(0, np.int64)
+        self.lengths = np.zeros(0, np.int64)
 
-    def _encode_all(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    @staticmethod
+    def _encode_all(tokenizer: Tokenizer, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """All ids in a row, and how many each text has."""
-        found = [x.ids for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        found = [x.ids for x in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
         lengths = np.fromiter(map(len, found), np.int64, len(found))
         return np.fromiter(chain.from_iterable(found), np.uint32, int(lengths.sum())), lengths
 
-    def _learn(self, pieces: set[str]) -> None:
-        """Remember the ids of new pieces.
+    def _encode_plain(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The same for letters with marks behind them, many at a time.
 
-        Letters with points behind them are encoded many at a time, since tokens that
-        end a word tell where each piece ends: once after the letters, once after the points.
+        Tokens that end a word tell where each piece ends: once after the letters,
+        once after the marks.
         """
-        plain = [x for x in pieces if x.rstrip(_POINTS).isalpha()]
-        ids, _ = self._encode_all([" ".join(plain[i : i + TOGETHER]) for i in range(0, len(plain), TOGETHER)])
+        together = (" ".join(words[i : i + TOGETHER]).lower() for i in range(0, len(words), TOGETHER))
+        ids, _ = self._encode_all(self.simple, [_MARKS_BEHIND.sub(r" \g<0>", text) for text in together])
         ends = np.flatnonzero(self.ends_word[ids]) + 1
-        parts = np.cumsum([1 + (x[-1] in _POINTS) for x in plain], dtype=np.int64)
-        if len(plain) and len(ends) != parts[-1]:  # lower case made more of a letter
-            plain, parts = [], parts[:0]
-        if not plain:
-            ids = ids[:0]
-        lengths = np.diff(ends[parts - 1], prepend=0) if plain else parts
-        other = list(pieces.difference(plain))
-        more, more_lengths = self._encode_all(other)
-        self.places.update(zip(plain + other, range(len(self.places), len(self.places) + len(pieces))))
-        self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(np.concatenate([lengths, more_lengths]))])
-        self.ids = np.concatenate([self.ids, ids, more])
+        parts = np.cumsum([1 + (not x[-1].isalpha()) for x in words], dtype=np.int64)
+        if len(words) and len(ends) != parts[-1]:  # another kind of tokenizer
+            return np.zeros(0, np.uint32), np.zeros(len(words), np.int64)
+        return ids, np.diff(ends[parts - 1], prepend=0) if words else parts
+
+    def _learn(self, pieces: list[str]) -> None:
+        """Remember the ids of new pieces, given in the order of their places."""
+        plain = np.fromiter((self.has_simple_form and _PLAIN_WORD.fullmatch(x) is not None for x in pieces), bool, len(pieces))
+        ids, lengths = self._encode_plain(list(compress(pieces, plain)))
+        more_ids, more_lengths = self._encode_all(self.tokenizer, list(compress(pieces, ~plain)))
+        length = np.concatenate([lengths, more_lengths])
+        order = np.concatenate([np.flatnonzero(plain), np.flatnonzero(~plain)])
+        start = np.empty_like(length)
+        start[order] = len(self.ids) + np.cumsum(length) - length
+        self.starts = np.concatenate([self.starts, start])
+        self.lengths = np.concatenate([self.lengths, length[np.argsort(order)]])
+        self.ids = np.concatenate([self.ids, ids, more_ids])
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The ids of each text."""
         if len(self.places) > CACHED_WORDS:
             self.forget()
         split = [text.replace("\n", " ").split(" ") for text in texts]
-        if unknown := set().union(*split) - self.places.keys():
-            self._learn(unknown)
         counts = np.fromiter(map(len, split), np.int64, len(split))
+        # Looking up a new piece gives it the next place.
         at = np.fromiter(map(self.places.__getitem__, chain.from_iterable(split)), np.int64, int(counts.sum()))
-        start, length = self.starts[at], self.starts[at + 1] - self.starts[at]
+        if new := len(self.places) - len(self.starts):
+            self._learn(list(islice(reversed(self.places), new))[::-1])
+        start, length = self.starts[at], self.lengths[at]
         ends = np.cumsum(length)
         ids = self.ids[np.repeat(start - ends + length, length) + np.arange(ends[-1] if len(ends) else 0)]
         return np.split(ids, ends[np.cumsum(counts)[:-1] - 1])
