@@ -17,10 +17,10 @@ import sys
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lendmark.plans import analytics, councils, exports, lending, quality, sketches, streaming, synthetic
+from lendmark.plans import analytics, councils, exports, lending, quality, risk, sketches, streaming, synthetic
 from lendmark.session import CLUSTER_CONF
 
-PLAN_MODULES = (lending, councils, analytics, quality, exports, sketches, synthetic, streaming)
+PLAN_MODULES = (lending, councils, analytics, quality, risk, exports, sketches, synthetic, streaming)
 
 
 def jobs() -> dict:

@@ -70,13 +70,18 @@ def symbol_daily_exposure(valued: DataFrame) -> DataFrame:
 def client_position_summary(borrowers: DataFrame, pledges: DataFrame) -> DataFrame:
     """Every client with its pledge count, distinct stocks and days, and first
     and last day (date text).  Pledges are aggregated per client before the
-    join, so the join sees one row per client."""
-    per_client = pledges.groupBy("client_id").agg(
-        F.count(F.lit(1)).alias("pledge_rows"),
-        F.countDistinct("symbol").alias("symbols"),
-        F.countDistinct("date").alias("days"),
-        F.min("date").alias("first_date"),
-        F.max("date").alias("last_date"),
+    join, so the join sees one row per client.  A client's stocks and days are
+    gathered as sets, which repeats no pledge row and stays small."""
+    found = pledges.groupBy("client_id").agg(
+        F.count(F.lit(1)).alias("pledge_rows"), F.collect_set("symbol").alias("symbols"), F.collect_set("date").alias("dates")
+    )
+    per_client = found.select(
+        "client_id",
+        "pledge_rows",
+        F.size("symbols").alias("symbols"),
+        F.size("dates").alias("days"),
+        F.array_min("dates").alias("first_date"),
+        F.array_max("dates").alias("last_date"),
     )
     return borrowers.select("client_id").join(per_client, "client_id", "left").select(
         "client_id",

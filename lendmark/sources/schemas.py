@@ -42,6 +42,9 @@ PLEDGES_SCHEMA = StructType(
     PLEDGE_FEED_SCHEMA.fields + [StructField("received_at", TimestampType(), True)]
 )
 
+# Daily reports of pledged lots, which carry the lot's own id.
+PLEDGED_LOTS_SCHEMA = StructType([StructField("position_id", LongType(), True)] + PLEDGES_SCHEMA.fields)
+
 # Daily quote feed as the valuation job declares it (no landing time).
 QUOTE_FEED_SCHEMA = StructType(
     [
