@@ -46,9 +46,8 @@ class WordTokenizer:
         vocabulary = self.tokenizer.get_vocab()
         self.ends_word = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
         self.ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
-        # The same tokens for text that is already in lower case and split into words.
-        self.simple = Tokenizer.from_file(path)
-        self.simple.normalizer = None
+        # The same tokens, from the same model in memory, for text that is already in lower case and split into words.
+        self.simple = Tokenizer(self.tokenizer.model)
         self.simple.pre_tokenizer = Sequence([WhitespaceSplit(), ByteLevel(add_prefix_space=False, use_regex=False)])
         letters = [chr(i) for i in range(0x250) if _PLAIN_WORD.fullmatch(chr(i))]
         probe = [f"{x}a{x}{mark}" for x, mark in zip(letters, cycle(_MARKS))]
@@ -114,6 +113,8 @@ class WordTokenizer:
 
 @lru_cache(maxsize=1)
 def _tokenizer(path: str) -> WordTokenizer:
+    # Spark's tasks already use all cores; threads of their own would only take memory.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     return WordTokenizer(path)
 
 
