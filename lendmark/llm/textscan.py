@@ -66,6 +66,8 @@ def blocks(texts: pa.Array) -> Iterator[tuple[int, pa.Array]]:
         to = min(max(to, at + 1), len(texts))
         yield at, texts.slice(at, to - at)
         at = to
+    # Arrow keeps freed buffers; a worker that stays alive gives them back after each batch.
+    pa.default_memory_pool().release_unused()
 
 
 def split_words(texts: pa.Array, lower: bool = False) -> Words:
