@@ -1,9 +1,14 @@
-"""Passages repeated across documents, found by windows of three lines and cut out.
+"""Passages repeated across documents, found by windows of lines and of words and cut out.
 
-Every three lines in a row that carry words form a window (blank lines between
-them are skipped).  Of the windows found more than once in the collection, the
-first occurrence stays: lowest ``doc_id``, then position.  The lines under all
-later occurrences are merged and removed.
+Every three lines in a row that carry words form a window (blank lines between them
+are skipped), and so does a line of ``PASSAGE`` words alone.  Windows of ``WINDOW`` words
+find passages that share no whole lines.  They begin where the least of ``SPAN`` words
+(by hash) stands first or last, which is so for at least one of any ``SPAN - 1`` words in
+a row, and depends on nothing around them.  So any ``PASSAGE`` words in a row hold a
+window, and what is left at either end of a passage is shorter than ``SPAN - 1`` words.
+
+Of the windows found more than once in the collection, the first occurrence stays:
+lowest ``doc_id``, then position.  What lies under all later occurrences is removed.
 """
 
 from __future__ import annotations
@@ -11,46 +16,104 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+PASSAGE = 50
+SPAN = 8
+WINDOW = PASSAGE - SPAN + 2
+
+SPACE = r"[\x20\x09-\x0D]"
+WORD = r"[^\x20\x09-\x0D]+"
+LINE = 1 << 32  # a word's place is its line times this, and its number in the line
+
 
 def _without_margins(line: Column) -> Column:
-    return F.regexp_replace(line, r"^[\x20\x09-\x0D]+|[\x20\x09-\x0D]+$", "")
+    return F.regexp_replace(line, f"^{SPACE}+|{SPACE}+$", "")
 
 
-def _windows(docs: DataFrame, lines: int) -> DataFrame:
-    """(doc_id, text_key, window, covers): each window's hash and the lines it covers."""
+def _line_windows(docs: DataFrame, lines: int) -> DataFrame:
+    """(doc_id, text_key, window, at, covers): each window's hash, its first line and the lines it covers."""
     empty = F.xxhash64(F.lit(""))
-    hashed = F.transform(F.split("text", "\n"), lambda x, i: F.struct(i.alias("at"), F.xxhash64(_without_margins(x)).alias("hash")))
+    hashed = F.transform(F.split("text", "\n"), lambda x, i: F.struct(
+        i.alias("at"), F.xxhash64(_without_margins(x)).alias("hash"), (F.regexp_count(x, F.lit(WORD)) >= PASSAGE).alias("long")
+    ))
     listed = docs.select("doc_id", F.xxhash64("text").alias("text_key"), F.filter(hashed, lambda x: x["hash"] != empty).alias("own"))
-    starts = F.sequence(F.lit(0), F.size("own") - lines)
-    window = F.transform(starts, lambda i: F.struct(
+    starts = F.when(F.size("own") >= lines, F.sequence(F.lit(0), F.size("own") - lines)).otherwise(F.array().cast("array<int>"))
+    several = F.transform(starts, lambda i: F.struct(
         F.xxhash64(*[F.get("own", i + j)["hash"] for j in range(lines)]).alias("window"),
         F.array(*[F.get("own", i + j)["at"] for j in range(lines)]).alias("covers"),
     ))
-    return listed.where(F.size("own") >= lines).select("doc_id", "text_key", F.inline(window))
+    alone = F.transform(F.filter("own", lambda x: x["long"]), lambda x: F.struct(x["hash"].alias("window"), F.array(x["at"]).alias("covers")))
+    windows = listed.select("doc_id", "text_key", F.inline(F.concat(several, alone)))
+    return windows.withColumn("at", F.col("covers")[0])
+
+
+def _word_windows(docs: DataFrame) -> DataFrame:
+    """(doc_id, text_key, window, at): hashes of ``WINDOW`` words and the number of the first one."""
+    words = F.filter(F.split("text", f"{SPACE}+"), lambda w: w != "")
+    hashed = docs.select("doc_id", F.xxhash64("text").alias("text_key"), F.transform(words, lambda w: F.xxhash64(w)).alias("words"))
+    last = F.size("words") - WINDOW
+
+    def begins(i: Column) -> Column:
+        # Also at both ends of a text, so that nothing is left of a copy.
+        return F.array_min(F.slice("words", i + 1, SPAN)).isin(F.get("words", i), F.get("words", i + SPAN - 1)) | (i == 0) | (i == last)
+
+    starts = F.filter(F.sequence(F.lit(0), last), begins)
+    window = F.transform(starts, lambda i: F.struct(F.xxhash64(F.slice("words", i + 1, WINDOW)).alias("window"), i.alias("at")))
+    return hashed.where(last >= 0).select("doc_id", "text_key", F.inline(window))
+
+
+def _later(windows: DataFrame, apart: int) -> DataFrame:
+    """The windows that occur earlier, at least ``apart`` before if in the same text."""
+    place = F.struct("doc_id", "text_key", "at")
+    repeated = windows.groupBy("window").agg(F.min(place).alias("first"), F.count("*").alias("times")).where("times > 1")
+    same = F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("text_key") == F.col("first.text_key"))
+    return windows.join(repeated, "window").where(~(same & (F.col("at") - F.col("first.at") < apart)))
+
+
+def _runs(starts: str, places: str) -> Column:
+    """First and last place of every run of words under the windows that begin at ``starts``."""
+    covered = F.flatten(F.transform(starts, lambda i: F.sequence(i, i + WINDOW - 1)))
+    first = F.sort_array(F.array_except(covered, F.transform(covered, lambda i: i + 1)))
+    last = F.sort_array(F.array_except(covered, F.transform(covered, lambda i: i - 1)))
+    return F.zip_with(first, last, lambda a, b: F.struct(F.get(places, a).alias("first"), F.get(places, b).alias("last")))
+
+
+def _without_runs(line: Column, i: Column) -> Column:
+    """Line ``i`` without the words in ``runs``; null if none is left."""
+    start = i.cast("bigint") * LINE
+    own = F.filter("runs", lambda r: (r["last"] >= start) & (r["first"] < start + LINE))
+    words = F.regexp_extract_all(line, F.lit(f"({SPACE}*{WORD})"), F.lit(1))
+    left = F.filter(words, lambda w, j: ~F.exists(own, lambda r: (start + j).between(r["first"], r["last"])))
+    cut = _without_margins(F.array_join(left, ""))
+    return F.when((F.size(own) == 0) | (F.size(words) == 0), line).otherwise(F.when(cut != "", cut))
 
 
 def drop_repeated_passages(docs: DataFrame, *, lines: int = 3) -> DataFrame:
     """``row`` (the input row, with the passages cut from its ``text``), ``n_lines`` and ``n_removed``.
 
     ``docs`` needs ``doc_id`` and ``text``; all columns come back inside ``row``, so
-    no name can clash.  Lines compare without white space around them.  A text with
-    fewer than ``lines`` lines that carry words, an empty or a null text stays as it
-    is.  Rows equal in ``doc_id`` and ``text`` are one document and end up alike.
+    no name can clash.  ``n_removed`` counts the lines cut, whole or in part.  Lines
+    compare without white space around them, words without any.  A text with fewer than
+    ``lines`` lines that carry words and fewer than ``WINDOW`` words, an empty or a null
+    text stays as it is.  Rows equal in ``doc_id`` and ``text`` are one document and end
+    up alike.
     """
-    windows = _windows(docs, lines)
-    place = F.struct("doc_id", "text_key", F.col("covers")[0].alias("at"))
-    repeated = windows.groupBy("window").agg(F.min(place).alias("first"), F.count("*").alias("times")).where("times > 1")
-    later = windows.join(repeated, "window").where(~place.eqNullSafe(F.col("first")))
-    gone = later.select("doc_id", "text_key", F.explode("covers").alias("at")).groupBy("doc_id", "text_key").agg(F.collect_set("at").alias("gone"))
+    none = F.lit(None).cast("int")
+    by_line = _later(_line_windows(docs, lines), 1).select("doc_id", "text_key", F.explode("covers").alias("line"), none.alias("word"))
+    by_word = _later(_word_windows(docs), WINDOW).select("doc_id", "text_key", none.alias("line"), F.col("at").alias("word"))
+    gone = by_line.union(by_word).groupBy("doc_id", "text_key").agg(F.collect_set("line").alias("gone"), F.collect_set("word").alias("starts"))
 
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.xxhash64("text").alias("key"))
     same = F.col("row.doc_id").eqNullSafe(gone.doc_id) & (F.col("key") == gone.text_key)
-    # A column of its own, so that the lines are split once and not for every line.
-    joined = rows.join(gone, same, "left").select("row", "gone", F.split("row.text", "\n").alias("lines"))
+    # Columns of their own, so that the lines are split once and not for every line.
+    joined = rows.join(gone, same, "left").select("row", "gone", "starts", F.split("row.text", "\n").alias("lines"))
+    in_line = lambda x, i: F.transform(F.regexp_extract_all(x, F.lit(f"({WORD})"), F.lit(1)), lambda w, j: i.cast("bigint") * LINE + j)
+    placed = joined.withColumn("places", F.when(F.size("starts") > 0, F.flatten(F.transform("lines", in_line))))
+    placed = placed.withColumn("runs", F.when(F.size("starts") > 0, _runs("starts", "places")).otherwise(F.array().cast("array<struct<first:bigint,last:bigint>>")))
     kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), F.col("gone"))
-    text = F.array_join(F.transform(kept, lambda i: F.get("lines", i)), "\n")
-    return joined.select(
+    text = F.array_join(F.transform(kept, lambda i: _without_runs(F.get("lines", i), i)), "\n")
+    touched = F.flatten(F.transform("runs", lambda r: F.sequence(F.floor(r["first"] / LINE).cast("int"), F.floor(r["last"] / LINE).cast("int"))))
+    return placed.select(
         F.when(F.col("gone").isNull(), F.col("row")).otherwise(F.col("row").withField("text", text)).alias("row"),
         F.coalesce(F.size("lines"), F.lit(0)).alias("n_lines"),
-        F.coalesce(F.size("gone"), F.lit(0)).alias("n_removed"),
+        F.coalesce(F.size(F.array_union("gone", touched)), F.lit(0)).alias("n_removed"),
     )

@@ -83,6 +83,19 @@ def test_line_dedup_keeps_first_passages(spark):
     assert found == {0: texts[0], 1: "other\n\ntail", 2: texts[2], 3: None, 4: "", 5: ""}
 
 
+def test_line_dedup_finds_passages_without_whole_lines(spark):
+    passage, own = _words(50, 11), [_words(30, i) for i in range(12, 18)]
+    first = " ".join(own[0] + passage + own[1])
+    inside = " ".join(own[2] + passage[:20]) + "\n" + " ".join(passage[20:] + own[3])
+    short = " ".join(own[4] + passage[:40] + own[5])
+    texts = [first, inside, short, first, "w " * 200]
+    found = {r.row.doc_id: r for r in drop_repeated_passages(_docs(spark, texts)).collect()}
+    left = found[1].row.text.split()
+    assert left[:30] == own[2] and left[-30:] == own[3] and len(left) <= 60 + 2 * 6 and found[1].n_removed == 2
+    assert [found[i].row.text for i in (0, 2, 3)] == [first, short, ""]
+    assert 44 <= len(found[4].row.text.split()) <= 50
+
+
 def test_mix_comes_near_its_targets(spark):
     docs = _docs(spark, [" ".join(["w"] * (1 + i * 37 % 90)) for i in range(400)] + [None, ""])
     mix = mix_sources(docs).collect()
