@@ -1,6 +1,10 @@
-"""License notices in text, found by MinHash over small windows and checked by containment.
+"""License notices in text: licenses named with their version, and the usual notice texts.
 
-Words are letters and digits in lower case.  Every ``WINDOW`` words, from every second
+A name counts after words such as "under the terms of the".  The words that name license
+and version must match exactly, and the longest name at a place is the one reported.
+
+Notice texts name no license.  They are found by MinHash over small windows and checked
+by containment, so that small changes do not hide them.  Words are letters and digits in lower case.  Every ``WINDOW`` words, from every second
 word on, form a window, described by its ``WINDOW - 1`` word pairs.  Each of three bands
 holds the least pair under an order of its own.  A window that also stands in a template
 agrees with it in every band, and one that shares half of its pairs agrees in some band
@@ -17,19 +21,81 @@ WINDOW = 4
 # Orders of the pairs' hashes: exclusive-or with these turns the order around.
 BANDS = (0, 0x5555555555555555, 0x2AAAAAAAAAAAAAAA)
 
-# Usual notices of common licenses.
+# Notice texts of common licenses; those that name their license are found by the name.
 TEMPLATES = {
-    "Apache-2.0": "Licensed under the Apache License, Version 2.0",
     "Apache-2.0 notice": "you may not use this file except in compliance with the License. You may obtain a copy of the License at",
-    "MIT": "Released under the MIT License",
     "MIT notice": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files",
     "BSD notice": "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met",
-    "GPL-3.0": "This work is licensed under the GNU General Public License, version 3",
-    "GPL notice": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License",
-    "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
-    "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0",
-    "CC-BY-4.0": "This work is licensed under a Creative Commons Attribution 4.0 International License",
+    "ISC notice": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted",
+    "Unlicense notice": "This is free and unencumbered software released into the public domain",
+    "Zlib notice": "In no event will the authors be held liable for any damages arising from the use of this software",
+}
+
+# What may stand before a name: it makes the name a notice.
+LEAD = r"\b(?:(?:under|terms of|terms and conditions of|subject to|license identifier)(?: (?:an?|the|terms|and|conditions|of|either))*) (?:version \d+(?:\.\d+)* of the )?"
+LICENSE = " (?:public )?licen[sc]e"
+VERSION = r"(?: (?:[al]?gpl|mpl|epl|cddl|eupl))?(?: as published by the free software foundation)?(?: either)?(?: version| v)? ?v?(\d+(?:\.\d+)*)\b"
+# Names in lower case, with one space for everything between words; the first that fits counts.
+VERSIONED = {
+    "AGPL": f"(?:gnu )?(?:affero general{LICENSE}|agpl)",
+    "LGPL": f"(?:gnu )?(?:(?:lesser|library) general{LICENSE}|lgpl)",
+    "GPL": f"(?:gnu )?(?:general{LICENSE}|gpl)",
+    "MPL": f"(?:mozilla{LICENSE}|mpl)",
+    "EPL": f"(?:eclipse{LICENSE}|epl)",
+    "CDDL": f"(?:common development and distribution{LICENSE}|cddl)",
+    "EUPL": f"(?:european union{LICENSE}|eupl)",
+    "BSL": f"(?:boost software{LICENSE}|bsl)",
+    "Artistic": f"artistic(?:{LICENSE})?",
+    "Apache": f"apache(?: software)?(?:{LICENSE})?",
+}
+CREATIVE_COMMONS = {
+    "NC": "(?: non ?commercial| nc)",
+    "SA": "(?: share ?alike| sa)",
+    "ND": "(?: no ?deriv(?:ative)?s?(?: works)?| nd)",
+}
+PLAIN = {
+    "CC0-1.0": r"(?:cc0|creative commons zero)(?: (?:v ?)?1\.0)?(?: universal)?",
+    "BSD-3-Clause": f"(?:(?:3 clause|three clause|new|modified|revised) bsd{LICENSE}|bsd 3 clause)",
+    "BSD-2-Clause": f"(?:(?:2 clause|two clause|simplified|freebsd) bsd{LICENSE}|bsd 2 clause)",
+    "BSD": f"bsd(?: style)?{LICENSE}",
+    "MIT": f"(?:(?:mit|expat)(?: x11)?{LICENSE}|(?<=license identifier )mit)",
+    "ISC": f"(?:isc{LICENSE}|(?<=license identifier )isc)",
+    "Zlib": f"(?:zlib{LICENSE}|(?<=license identifier )zlib)",
+    "Unlicense": "unlicense",
 }
+_CC = f"(?:creative commons|cc) (?:attribution|by)(?:{'|'.join(CREATIVE_COMMONS.values())})*"
+# A name without version needs the word license or its initials; "apache" and "artistic" alone say nothing.
+_NAMES = [
+    *[f"{name}{VERSION}" for name in [_CC, *VERSIONED.values()]], _CC, *PLAIN.values(),
+    *[f"(?!(?:apache|artistic)(?! (?:software )?licen)){name}" for name in VERSIONED.values()],
+]
+NAMED = LEAD + "(?:" + "|".join(_NAMES) + r")\b"
+
+
+def _license_of(name: Column) -> Column:
+    """The license that a match of ``NAMED`` stands for, such as ``GPL-3.0``, or ``GPL`` without a version."""
+    behind, before = F.regexp_extract(name, r"(\d+(?:\.\d+)*)$", 1), F.regexp_extract(name, r" version (\d+(?:\.\d+)*) of the ", 1)
+    number = F.when(behind != "", behind).otherwise(before)
+    version = F.when(number == "", "").when(number.contains("."), F.concat(F.lit("-"), number)).otherwise(F.concat(F.lit("-"), number, F.lit(".0")))
+    fits = lambda pattern: name.rlike(f"{LEAD}{pattern}(?:{VERSION})?$")
+    parts = [F.when(name.rlike(f"{pattern}\\b"), f"-{part}").otherwise("") for part, pattern in CREATIVE_COMMONS.items()]
+    found = F.when(fits(_CC), F.concat(F.lit("CC-BY"), *parts, version))
+    for license_, pattern in PLAIN.items():
+        found = found.when(name.rlike(f"{LEAD}{pattern}$"), license_)
+    for license_, pattern in VERSIONED.items():
+        found = found.when(fits(pattern), F.concat(F.lit(license_), version))
+    return found
+
+
+def _named(docs: DataFrame) -> DataFrame:
+    """``doc_id, license, at, percent`` of the licenses named in ``docs``."""
+    # Dots inside numbers and at ends of sentences stay, so that versions end where they end in the text.
+    plain = F.regexp_replace(F.lower("text"), r"(?!(?<=\d)\.\d)(?!(?<!\bv)[.!?](?:\s|$))[^\p{L}\p{N}]+", " ")
+    likely = docs.where(F.col("text").rlike(r"(?i)licen[sc]e|apache|artistic|[gme]pl|eupl|cddl|bsl|cc|creative|bsd"))
+    names = likely.select("doc_id", plain.alias("plain")).withColumn("name", F.explode(F.array_distinct(F.regexp_extract_all("plain", F.lit(f"({NAMED})"), F.lit(1)))))
+    before = F.call_function("substring_index", F.col("plain"), F.col("name"), F.lit(1))
+    at = F.regexp_count(before, F.lit(r"[\p{L}\p{N}]+"))
+    return names.select("doc_id", _license_of(F.col("name")).alias("license"), at.alias("at"), F.lit(100.0).alias("percent"))
 
 
 def _pairs(texts: DataFrame, text: str) -> DataFrame:
@@ -57,9 +123,10 @@ def _bands(step: int) -> Column:
 def find_licenses(docs: DataFrame, templates: dict[str, str] | None = None, *, percent: int = 80) -> DataFrame:
     """``doc_id, license, at, percent``: one row per document and license notice in it.
 
-    ``docs`` needs ``doc_id`` and ``text``.  A notice counts where at least ``percent`` of
-    its word pairs stand within twice its length; ``at`` is the first word pair of the
-    first window that led to it.  Templates need ``WINDOW + 1`` words.  Empty and null
+    ``docs`` needs ``doc_id`` and ``text``.  A notice text counts where at least ``percent``
+    of its word pairs stand within twice its length; ``at`` is the first word pair of the
+    first window that led to it, or the first word of the phrase that names a license.
+    With ``templates`` of your own, only these are looked for.  Templates need ``WINDOW + 1`` words.  Empty and null
     texts have no notices, and rows repeating a ``doc_id`` count as one document.
     """
     spark = docs.sparkSession
@@ -74,4 +141,6 @@ def find_licenses(docs: DataFrame, templates: dict[str, str] | None = None, *, p
     near = F.slice("pairs", begin + 1, 2 * F.col("length"))
     share = 100 * F.size(F.array_intersect("wanted", near)) / F.size("wanted")
     found = found.select("doc_id", "license", "at", share.alias("percent")).where(F.col("percent") >= percent)
+    if templates is None:
+        found = found.union(_named(docs))
     return found.groupBy("doc_id", "license").agg(F.min("at").alias("at"), F.max("percent").alias("percent"))

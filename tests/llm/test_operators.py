@@ -153,6 +153,34 @@ def test_licenses(spark):
     assert all(i < len(TEMPLATES) for i, _ in found)
 
 
+def test_licenses_by_name_and_version(spark):
+    wanted = {
+        "Licensed under the Apache License, Version 2.0": "Apache-2.0",
+        "Licensed under the Apache License, Version 1.1": "Apache-1.1",
+        "Released under the MIT License": "MIT",
+        "Licensed under the MIT License": "MIT",
+        "SPDX-License-Identifier: MIT": "MIT",
+        "This work is licensed under the GNU General Public License, version 3": "GPL-3.0",
+        "This work is licensed under the GNU General Public License, version 2": "GPL-2.0",
+        "This work is licensed under the GNU Lesser General Public License, version 2.1": "LGPL-2.1",
+        "This work is licensed under the GNU Affero General Public License, version 3": "AGPL-3.0",
+        "you can redistribute it and/or modify it under the terms of the GNU General Public License": "GPL",
+        "distributed under GPLv3": "GPL-3.0",
+        "under the terms of version 2 of the GNU General Public License": "GPL-2.0",
+        "under the GNU General Public License (GPL) version 2": "GPL-2.0",
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0": "MPL-2.0",
+        "Licensed under CC BY-NC 4.0": "CC-BY-NC-4.0",
+        "Licensed under CC BY-SA 4.0": "CC-BY-SA-4.0",
+        "This work is licensed under a Creative Commons Attribution 4.0 International License": "CC-BY-4.0",
+        "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License": "CC-BY-NC-4.0",
+        "Released under the BSD 3-Clause License": "BSD-3-Clause",
+        "under the Apache helicopter, under the license, under the MIT dome": None,
+    }
+    found = {(r.doc_id, r.license, r["at"]) for r in find_licenses(_docs(spark, [f"Some. {t}. 7 more" for t in wanted])).collect()}
+    assert {(i, name) for i, name, _ in found} == {(i, name) for i, name in enumerate(wanted.values()) if name}
+    assert (0, "Apache-2.0", 2) in found
+
+
 def test_fingerprints(spark):
     base = _words(600, 5)
     rows = [(" ".join(base), " ".join(base)), (" ".join(base), " ".join(_words(50, 6) + base)), (" ".join(base), " ".join(_words(600, 7))), (None, ""), ("a", "a b")]
