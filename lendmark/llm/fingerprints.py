@@ -2,9 +2,9 @@
 
 Of every ``SPAN`` words in a row, those are anchors whose least word (by hash) stands
 first or last.  Whether words are an anchor depends on nothing around them, so two texts
-that share a passage share its anchors, wherever it stands.  The fingerprint keeps the
-``KEPT`` anchors with the least hashes and where they stand, which is enough to estimate
-how much two texts share and to line the shared parts up.
+that share a passage share its anchors, wherever it stands.  The fingerprint keeps all
+anchors and where they stand, so that a short passage shared by long texts shows too and
+the shared parts can be lined up.
 """
 
 from __future__ import annotations
@@ -13,11 +13,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SPAN = 4
-KEPT = 64
 
 
 def with_fingerprint(docs: DataFrame, text: str = "text", name: str = "fingerprint") -> DataFrame:
-    """``docs`` with a column ``name``: up to ``KEPT`` of ``hash`` and ``at`` (word number), by hash.
+    """``docs`` with a column ``name``: ``hash`` and ``at`` (word number) of every anchor, by hash.
 
     Words are runs without white space.  A text of fewer than ``SPAN`` words has one
     anchor, all its words; an empty or null text has none.  Repeated anchors count once,
@@ -37,14 +36,13 @@ def with_fingerprint(docs: DataFrame, text: str = "text", name: str = "fingerpri
     sorted_ = hashed.withColumn("_anchors", F.array_sort(anchors)).drop("_words")
     # Sorted, so the first of equal hashes is the one without the same hash before it.
     first = F.filter("_anchors", lambda a, i: (i == 0) | (F.get("_anchors", F.greatest(i - 1, F.lit(0)))["hash"] != a["hash"]))
-    return sorted_.withColumn(name, F.slice(first, 1, KEPT)).drop("_anchors")
+    return sorted_.withColumn(name, first).drop("_anchors")
 
 
 def likeness(a: str, b: str) -> Column:
-    """Estimated share of anchors that two texts have in common, from 0 to 1; 1 if both have none."""
+    """Share of anchors that two texts have in common, from 0 to 1; 1 if both have none."""
     left, right = F.col(a)["hash"], F.col(b)["hash"]
-    least = F.slice(F.array_sort(F.array_union(left, right)), 1, KEPT)
-    return F.coalesce(F.try_divide(F.size(F.array_intersect(F.array_intersect(least, left), right)).cast("double"), F.size(least)), F.lit(1.0))
+    return F.coalesce(F.try_divide(F.size(F.array_intersect(left, right)).cast("double"), F.size(F.array_union(left, right))), F.lit(1.0))
 
 
 def as_text(fingerprint: str) -> Column:

@@ -189,6 +189,17 @@ def test_fingerprints(spark):
     assert alike[0] == 1 and 0.75 < alike[1] < 1 and alike[2] < 0.05 and alike[3:] == [1, 0]
 
 
+def test_fingerprints_show_short_passages_in_long_texts(spark):
+    passage = _words(60, 8)
+    long = [" ".join([f"{side}{i}" for i in range(9000)] + passage + [f"{side}{i}" for i in range(9000, 12000)]) for side in "ab"]
+    df = with_fingerprint(with_fingerprint(spark.createDataFrame([tuple(long)], "text string, other string")), "other", "o")
+    row = df.select("fingerprint", "o").first()
+    left, right = ({a["hash"]: a["at"] for a in x} for x in row)
+    shared = sorted(left[h] for h in left.keys() & right.keys())
+    assert len(shared) > 15 and all(left[h] == right[h] for h in left.keys() & right.keys())
+    assert shared[0] < 9000 + 4 and shared[-1] > 9060 - 8
+
+
 def test_empty_tables(spark):
     docs = _docs(spark, [])
     labels = spark.createDataFrame([], "doc_id bigint, quality int")
