@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lendmark.llm.bin_filling import fill_sequences
 from lendmark.llm.license_scan import find_licenses
 from lendmark.llm.line_dedup import drop_repeated_passages
 from lendmark.llm.mixing import mix_sources
@@ -15,6 +16,8 @@ from lendmark.llm.packing import pack_documents
 from lendmark.llm.personal_data import KINDS, find_personal_data
 from lendmark.llm.quality_model import score_quality
 from lendmark.llm.quality_rules import judge_documents
+from lendmark.llm.staging import stored
+from lendmark.llm.vector_codes import compress_vectors, with_label_error, written
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -68,3 +71,16 @@ def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
     """License notices found in the documents."""
     return find_licenses(_table(spark, tables_dir, "documents"))
+
+
+def filled_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document in training sequences filled as full as possible, each piece with a checksum of its tokens."""
+    return fill_sequences(_table(spark, tables_dir, "documents"), content=F.crc32("ids").alias("ids_crc32"))
+
+
+def vector_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every vector as a short code, with its error and that of all vectors of its label."""
+    found = compress_vectors(_table(spark, tables_dir, "embeddings"))
+    codes = with_label_error(stored(found.codes, "codes"))
+    code = F.array_join(F.transform("code", lambda entry: F.lpad(F.lower(F.hex(entry)), 2, "0")), "")
+    return codes.select("vec_id", code.alias("code"), "error", "label_error", F.sha2(F.lit(written(found.codebooks)), 256).alias("codebooks_sha256"))
