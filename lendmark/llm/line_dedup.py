@@ -1,14 +1,12 @@
-"""Passages repeated across documents, found by windows of lines and of words and cut out.
+"""Passages repeated across documents, found by windows of three lines or sentences and cut out.
 
-Every three lines in a row that carry words form a window (blank lines between them
-are skipped), and so does a line of ``PASSAGE`` words alone.  Windows of ``WINDOW`` words
-find passages that share no whole lines.  They begin where the least of ``SPAN`` words
-(by hash) stands first or last, which is so for at least one of any ``SPAN - 1`` words in
-a row, and depends on nothing around them.  So any ``PASSAGE`` words in a row hold a
-window, and what is left at either end of a passage is shorter than ``SPAN - 1`` words.
+A text is cut into parts at line ends and behind sentences.  Every three parts in a row form
+a window (parts without words are skipped).  Of the windows found more than once in the
+collection, the first occurrence stays: lowest ``doc_id``, then position.  What lies under
+the later occurrences is merged into runs, and runs long enough to be a passage are removed.
 
-Of the windows found more than once in the collection, the first occurrence stays:
-lowest ``doc_id``, then position.  What lies under all later occurrences is removed.
+Long stretches without sentence ends are cut once more, behind words that end in certain
+letters.  Where they are cut depends on nothing around them, so their copies are cut alike.
 """
 
 from __future__ import annotations
@@ -16,104 +14,104 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-PASSAGE = 50
-SPAN = 8
-WINDOW = PASSAGE - SPAN + 2
+from lendmark.llm.staging import stored
 
-SPACE = r"[\x20\x09-\x0D]"
+SPACES = " \t\n\v\f\r"
 WORD = r"[^\x20\x09-\x0D]+"
-LINE = 1 << 32  # a word's place is its line times this, and its number in the line
-
-
-def _without_margins(line: Column) -> Column:
-    return F.regexp_replace(line, f"^{SPACE}+|{SPACE}+$", "")
-
-
-def _line_windows(docs: DataFrame, lines: int) -> DataFrame:
-    """(doc_id, text_key, window, at, covers): each window's hash, its first line and the lines it covers."""
-    empty = F.xxhash64(F.lit(""))
-    hashed = F.transform(F.split("text", "\n"), lambda x, i: F.struct(
-        i.alias("at"), F.xxhash64(_without_margins(x)).alias("hash"), (F.regexp_count(x, F.lit(WORD)) >= PASSAGE).alias("long")
-    ))
-    listed = docs.select("doc_id", F.xxhash64("text").alias("text_key"), F.filter(hashed, lambda x: x["hash"] != empty).alias("own"))
-    starts = F.when(F.size("own") >= lines, F.sequence(F.lit(0), F.size("own") - lines)).otherwise(F.array().cast("array<int>"))
-    several = F.transform(starts, lambda i: F.struct(
-        F.xxhash64(*[F.get("own", i + j)["hash"] for j in range(lines)]).alias("window"),
-        F.array(*[F.get("own", i + j)["at"] for j in range(lines)]).alias("covers"),
-    ))
-    alone = F.transform(F.filter("own", lambda x: x["long"]), lambda x: F.struct(x["hash"].alias("window"), F.array(x["at"]).alias("covers")))
-    windows = listed.select("doc_id", "text_key", F.inline(F.concat(several, alone)))
-    return windows.withColumn("at", F.col("covers")[0])
-
-
-def _word_windows(docs: DataFrame) -> DataFrame:
-    """(doc_id, text_key, window, at): hashes of ``WINDOW`` words and the number of the first one."""
-    words = F.filter(F.split("text", f"{SPACE}+"), lambda w: w != "")
-    hashed = docs.select("doc_id", F.xxhash64("text").alias("text_key"), F.transform(words, lambda w: F.xxhash64(w)).alias("words"))
-    last = F.size("words") - WINDOW
-
-    def begins(i: Column) -> Column:
-        # Also at both ends of a text, so that nothing is left of a copy.
-        return F.array_min(F.slice("words", i + 1, SPAN)).isin(F.get("words", i), F.get("words", i + SPAN - 1)) | (i == 0) | (i == last)
-
-    starts = F.filter(F.sequence(F.lit(0), last), begins)
-    window = F.transform(starts, lambda i: F.struct(F.xxhash64(F.slice("words", i + 1, WINDOW)).alias("window"), i.alias("at")))
-    return hashed.where(last >= 0).select("doc_id", "text_key", F.inline(window))
-
-
-def _later(windows: DataFrame, apart: int) -> DataFrame:
-    """The windows that occur earlier, at least ``apart`` before if in the same text."""
-    place = F.struct("doc_id", "text_key", "at")
-    repeated = windows.groupBy("window").agg(F.min(place).alias("first"), F.count("*").alias("times")).where("times > 1")
-    same = F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("text_key") == F.col("first.text_key"))
-    return windows.join(repeated, "window").where(~(same & (F.col("at") - F.col("first.at") < apart)))
-
-
-def _runs(starts: str, places: str) -> Column:
-    """First and last place of every run of words under the windows that begin at ``starts``."""
-    covered = F.flatten(F.transform(starts, lambda i: F.sequence(i, i + WINDOW - 1)))
-    first = F.sort_array(F.array_except(covered, F.transform(covered, lambda i: i + 1)))
-    last = F.sort_array(F.array_except(covered, F.transform(covered, lambda i: i - 1)))
-    return F.zip_with(first, last, lambda a, b: F.struct(F.get(places, a).alias("first"), F.get(places, b).alias("last")))
-
-
-def _without_runs(line: Column, i: Column) -> Column:
-    """Line ``i`` without the words in ``runs``; null if none is left."""
-    start = i.cast("bigint") * LINE
-    own = F.filter("runs", lambda r: (r["last"] >= start) & (r["first"] < start + LINE))
-    words = F.regexp_extract_all(line, F.lit(f"({SPACE}*{WORD})"), F.lit(1))
-    left = F.filter(words, lambda w, j: ~F.exists(own, lambda r: (start + j).between(r["first"], r["last"])))
-    cut = _without_margins(F.array_join(left, ""))
-    return F.when((F.size(own) == 0) | (F.size(words) == 0), line).otherwise(F.when(cut != "", cut))
-
-
-def drop_repeated_passages(docs: DataFrame, *, lines: int = 3) -> DataFrame:
-    """``row`` (the input row, with the passages cut from its ``text``), ``n_lines`` and ``n_removed``.
-
-    ``docs`` needs ``doc_id`` and ``text``; all columns come back inside ``row``, so
-    no name can clash.  ``n_removed`` counts the lines cut, whole or in part.  Lines
-    compare without white space around them, words without any.  A text with fewer than
-    ``lines`` lines that carry words and fewer than ``WINDOW`` words, an empty or a null
-    text stays as it is.  Rows equal in ``doc_id`` and ``text`` are one document and end
-    up alike.
+PART_END = r"(?<=\n|[.!?][\x20\t])"
+LONG_PART = 200  # bytes
+INNER_END = r"(?<=[dlry357][\x20\t])"
+WINDOW = 3
+
+
+def _once(df: DataFrame, **columns: Column) -> DataFrame:
+    """``df`` with ``columns``, each worked out once per row.
+
+    Spark may copy the expression of an ordinary column into the functions and filters that
+    use it, and then evaluates it again for every element of an array.  It copies nothing
+    out of a generator.
+    """
+    return df.select("*", F.inline(F.array(F.struct(*[c.alias(name) for name, c in columns.items()]))))
+
+
+def _parts(text: Column) -> Column:
+    """The parts of a text; put together they are the text again."""
+    short = lambda part: F.when(F.octet_length(part) > LONG_PART, F.split(part, INNER_END)).otherwise(F.array(part))
+    return F.flatten(F.transform(F.split(text, PART_END), short))
+
+
+def _hash(part: Column) -> Column:
+    return F.xxhash64(F.btrim(part, F.lit(SPACES)))
+
+
+def _window(hashes: str, at: Column) -> Column:
+    return F.xxhash64(*[F.get(hashes, at + i) for i in range(WINDOW)])
+
+
+def _windows(docs: DataFrame) -> DataFrame:
+    """``(doc_id, window, at, again)``: each window's hash, its first part, and whether the text has it before."""
+    hashes = F.filter(F.transform(_parts(F.col("text")), _hash), lambda x: x != F.xxhash64(F.lit("")))
+    hashed = _once(docs.select("doc_id", "text"), hashes=hashes).where(F.size("hashes") >= WINDOW)
+    windows = F.transform(F.sequence(F.lit(0), F.size("hashes") - WINDOW), lambda i: F.struct(_window("hashes", i).alias("window"), i.alias("at")))
+    # In order of the hash, a window that the text repeats stands right behind itself.
+    ordered = _once(hashed.select("doc_id", "hashes"), ordered=F.array_sort(windows))
+    again = lambda x, i: (i > 0) & (F.get("ordered", F.greatest(i - 1, F.lit(0)))["window"] == x["window"])
+    return ordered.select("doc_id", F.inline(F.transform("ordered", lambda x, i: F.struct(x["window"], x["at"], again(x, i).alias("again")))))
+
+
+def _runs(places: str) -> Column:
+    """First and last of every run of whole numbers in an array."""
+    first = F.sort_array(F.array_except(places, F.transform(places, lambda i: i + 1)))
+    last = F.sort_array(F.array_except(places, F.transform(places, lambda i: i - 1)))
+    return F.zip_with(first, last, lambda a, b: F.struct(a.alias("first"), b.alias("last")))
+
+
+def drop_repeated_passages(docs: DataFrame, *, words: int = 30, lines: int = 3, keep_emptied: bool = True) -> DataFrame:
+    """``row`` (the input row, with the passages cut from its ``text``) and ``n_removed``, the parts cut.
+
+    ``docs`` needs ``doc_id`` and ``text``; all columns come back inside ``row``, so no name
+    can clash.  A run of repeated parts is cut if it has at least ``words`` words or ``lines``
+    whole lines.  Parts compare without white space around
+    them.  If only white space would be left, the text becomes empty; without
+    ``keep_emptied``, such rows are dropped.  Texts of fewer than three parts, empty and null
+    texts, and rows without a ``doc_id`` stay as they are.  Rows that share a ``doc_id`` are
+    one document: none loses what another one of them has.
     """
-    none = F.lit(None).cast("int")
-    by_line = _later(_line_windows(docs, lines), 1).select("doc_id", "text_key", F.explode("covers").alias("line"), none.alias("word"))
-    by_word = _later(_word_windows(docs), WINDOW).select("doc_id", "text_key", none.alias("line"), F.col("at").alias("word"))
-    gone = by_line.union(by_word).groupBy("doc_id", "text_key").agg(F.collect_set("line").alias("gone"), F.collect_set("word").alias("starts"))
-
-    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.xxhash64("text").alias("key"))
-    same = F.col("row.doc_id").eqNullSafe(gone.doc_id) & (F.col("key") == gone.text_key)
-    # Columns of their own, so that the lines are split once and not for every line.
-    joined = rows.join(gone, same, "left").select("row", "gone", "starts", F.split("row.text", "\n").alias("lines"))
-    in_line = lambda x, i: F.transform(F.regexp_extract_all(x, F.lit(f"({WORD})"), F.lit(1)), lambda w, j: i.cast("bigint") * LINE + j)
-    placed = joined.withColumn("places", F.when(F.size("starts") > 0, F.flatten(F.transform("lines", in_line))))
-    placed = placed.withColumn("runs", F.when(F.size("starts") > 0, _runs("starts", "places")).otherwise(F.array().cast("array<struct<first:bigint,last:bigint>>")))
-    kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), F.col("gone"))
-    text = F.array_join(F.transform(kept, lambda i: _without_runs(F.get("lines", i), i)), "\n")
-    touched = F.flatten(F.transform("runs", lambda r: F.sequence(F.floor(r["first"] / LINE).cast("int"), F.floor(r["last"] / LINE).cast("int"))))
-    return placed.select(
-        F.when(F.col("gone").isNull(), F.col("row")).otherwise(F.col("row").withField("text", text)).alias("row"),
-        F.coalesce(F.size("lines"), F.lit(0)).alias("n_lines"),
-        F.coalesce(F.size(F.array_union("gone", touched)), F.lit(0)).alias("n_removed"),
+    windows = stored(_windows(docs), "windows")
+    # One row per document and window; copies of a hot window are counted before they are shuffled.
+    first = windows.where("not again").groupBy("window").agg(F.min("doc_id").alias("first"), F.count("*").alias("times")).where("times > 1")
+    later = windows.join(first, "window").where(F.col("doc_id") > F.col("first")).select("doc_id", "window", "at")
+    later = later.union(windows.where("again").select("doc_id", "window", "at"))
+    gone = later.groupBy(F.col("doc_id").alias("id")).agg(F.collect_set(F.struct("window", "at")).alias("gone"))
+
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
+    joined = rows.join(gone, F.col("row.doc_id") == F.col("id"), "left").select("row", "gone")
+    found = F.col("gone").isNotNull()
+    split = _once(joined, parts=F.when(found, _parts(F.col("row.text"))))
+    spots = F.filter(F.transform("parts", lambda x, i: F.when(F.btrim(x, F.lit(SPACES)) != "", i)), lambda i: i.isNotNull())
+    split = _once(split, spots=spots)
+    split = _once(split, hashes=F.transform("spots", lambda i: _hash(F.get("parts", i))))
+    # Another text of the same doc_id may have other windows at these places.
+    own = F.filter("gone", lambda x: x["window"] == _window("hashes", x["at"]))
+    covered = F.array_distinct(F.flatten(F.transform(own, lambda x: F.sequence(x["at"], x["at"] + WINDOW - 1))))
+    split = _once(split, covered=covered)
+
+    def is_passage(run: Column) -> Column:
+        ends_line = lambda i: F.get("parts", F.get("spots", i)).endswith("\n") | (F.get("spots", i) == F.size("parts") - 1)
+        inside = F.transform(F.sequence(run["first"], run["last"]), lambda i: F.get("parts", F.get("spots", i)))
+        begins_inside = (run["first"] > 0) & ~ends_line(F.greatest(run["first"] - 1, F.lit(0)))
+        whole_lines = F.size(F.filter(F.sequence(run["first"], run["last"]), ends_line)) - begins_inside.cast("int")
+        return (F.regexp_count(F.array_join(inside, " "), F.lit(WORD)) >= words) | (whole_lines >= lines)
+
+    cut = F.flatten(F.transform(F.filter(_runs("covered"), is_passage), lambda run: F.slice("spots", run["first"] + 1, run["last"] - run["first"] + 1)))
+    split = _once(split, cut=cut)
+    left = F.array_join(F.transform(F.array_except(F.sequence(F.lit(0), F.size("parts") - 1), "cut"), lambda i: F.get("parts", i)), "")
+    some = F.size("cut") > 0
+    result = _once(
+        split, text=F.when(found & some, F.when(F.btrim(left, F.lit(SPACES)) == "", "").otherwise(left)),
+        n_removed=F.when(found, F.size("cut")).otherwise(0),
     )
+    if not keep_emptied:
+        result = result.where("text is null or text <> ''")
+    row = F.when(F.col("text").isNull(), F.col("row")).otherwise(F.col("row").withField("text", F.col("text")))
+    return result.select(row.alias("row"), "n_removed")

@@ -37,7 +37,7 @@ def judged_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def deduplicated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document without the passages that an earlier one already has."""
     found = drop_repeated_passages(_table(spark, tables_dir, "documents"))
-    return found.select("row.doc_id", "row.text", "n_lines", "n_removed")
+    return found.select("row.doc_id", "row.text", "n_removed")
 
 
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:

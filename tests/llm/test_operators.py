@@ -88,12 +88,46 @@ def test_line_dedup_finds_passages_without_whole_lines(spark):
     first = " ".join(own[0] + passage + own[1])
     inside = " ".join(own[2] + passage[:20]) + "\n" + " ".join(passage[20:] + own[3])
     short = " ".join(own[4] + passage[:40] + own[5])
-    texts = [first, inside, short, first, "w " * 200]
-    found = {r.row.doc_id: r for r in drop_repeated_passages(_docs(spark, texts)).collect()}
+    texts = [first, inside, short, first, "Same words again. " * 60]
+    found = {r.row.doc_id: r for r in drop_repeated_passages(_docs(spark, texts), words=40).collect()}
     left = found[1].row.text.split()
-    assert left[:30] == own[2] and left[-30:] == own[3] and len(left) <= 60 + 2 * 6 and found[1].n_removed == 2
+    assert left[:30] == own[2] and left[-30:] == own[3] and len(left) <= 60 + 2 * 6 and found[1].n_removed > 2
     assert [found[i].row.text for i in (0, 2, 3)] == [first, short, ""]
-    assert 44 <= len(found[4].row.text.split()) <= 50
+    assert found[4].row.text == "Same words again. "
+
+
+def test_line_dedup_equals_brute_force(spark):
+    """Sentences on lines of their own or not, some of them repeated, against the rule applied text by text."""
+    draw = random.Random(5)
+    known = [" ".join(_words(draw.randrange(4, 15), i)) + "." for i in range(300)]
+    texts = []
+    for i in range(60):
+        at = draw.randrange(280)
+        parts = [draw.choice(known) for _ in range(5)] + known[at : at + draw.randrange(2, 9)] + [draw.choice(known) for _ in range(5)]
+        texts.append("".join(part + draw.choice([" ", "\n", "\n \n"]) for part in parts))
+    texts += [texts[7], None, "", " \n"]
+    first: dict = {}
+    split = [re.split(r"(?<=\n)|(?<=[.!?][ \t])", text or "") for text in texts]
+    spots = [[i for i, part in enumerate(parts) if part.strip()] for parts in split]
+    expected = {}
+    for doc, (parts, own) in enumerate(zip(split, spots)):
+        for k in range(len(own) - 2):
+            first.setdefault(tuple(parts[i].strip() for i in own[k : k + 3]), (doc, k))
+        later = {k + j for k in range(len(own) - 2) for j in range(3) if first[tuple(parts[i].strip() for i in own[k : k + 3])] != (doc, k)}
+        gone = set()
+        for k in sorted(later - {k + 1 for k in later}):
+            run = list(itertools.takewhile(later.__contains__, itertools.count(k)))
+            ends = [parts[own[i]].endswith("\n") or own[i] == len(parts) - 1 for i in run]
+            whole = sum(ends) - (k > 0 and not parts[own[k - 1]].endswith("\n"))
+            if sum(len(parts[own[i]].split()) for i in run) >= 30 or whole >= 3:
+                gone |= {own[i] for i in run}
+        left = "".join(part for i, part in enumerate(parts) if i not in gone)
+        expected[doc] = texts[doc] if not gone else left if left.strip() else ""
+    docs = _docs(spark, texts)
+    found = {r.row.doc_id: r.row.text for r in drop_repeated_passages(docs.union(docs.where("doc_id = 3"))).collect()}
+    assert found == expected and sum(found[i] != t for i, t in enumerate(texts)) > 10
+    kept = drop_repeated_passages(docs, keep_emptied=False).select("row.*")
+    assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == {i for i, t in expected.items() if t != "" or texts[i] == ""}
 
 
 def test_mix_comes_near_its_targets(spark):
