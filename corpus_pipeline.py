@@ -27,9 +27,8 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut passages that an earlier document has, and drop documents left without a word."""
-    cut = drop_repeated_passages(docs).where((F.col("n_removed") == 0) | F.col("row.text").rlike(r"[^\x20\x09-\x0D]"))
-    cut = cut.select("row.*")
+    """Cut passages that an earlier document has, and drop documents left empty; null texts stay."""
+    cut = drop_repeated_passages(docs, keep_emptied=False).select("row.*")
     return cut.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else cut
 
 
