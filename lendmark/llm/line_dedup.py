@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lendmark.llm.staging import stored
+from lendmark.llm.staging import stored, with_values
 
 SPACES = " \t\n\v\f\r"
 WORD = r"[^\x20\x09-\x0D]+"
@@ -24,16 +24,6 @@ INNER_END = r"(?<=[dlry357][\x20\t])"
 WINDOW = 3
 
 
-def _once(df: DataFrame, **columns: Column) -> DataFrame:
-    """``df`` with ``columns``, each worked out once per row.
-
-    Spark may copy the expression of an ordinary column into the functions and filters that
-    use it, and then evaluates it again for every element of an array.  It copies nothing
-    out of a generator.
-    """
-    return df.select("*", F.inline(F.array(F.struct(*[c.alias(name) for name, c in columns.items()]))))
-
-
 def _parts(text: Column) -> Column:
     """The parts of a text; put together they are the text again."""
     short = lambda part: F.when(F.octet_length(part) > LONG_PART, F.split(part, INNER_END)).otherwise(F.array(part))
@@ -51,10 +41,10 @@ def _window(hashes: str, at: Column) -> Column:
 def _windows(docs: DataFrame) -> DataFrame:
     """``(doc_id, window, at, again)``: each window's hash, its first part, and whether the text has it before."""
     hashes = F.filter(F.transform(_parts(F.col("text")), _hash), lambda x: x != F.xxhash64(F.lit("")))
-    hashed = _once(docs.select("doc_id", "text"), hashes=hashes).where(F.size("hashes") >= WINDOW)
+    hashed = with_values(docs.select("doc_id", "text"), hashes=hashes).where(F.size("hashes") >= WINDOW)
     windows = F.transform(F.sequence(F.lit(0), F.size("hashes") - WINDOW), lambda i: F.struct(_window("hashes", i).alias("window"), i.alias("at")))
     # In order of the hash, a window that the text repeats stands right behind itself.
-    ordered = _once(hashed.select("doc_id", "hashes"), ordered=F.array_sort(windows))
+    ordered = with_values(hashed.select("doc_id", "hashes"), ordered=F.array_sort(windows))
     again = lambda x, i: (i > 0) & (F.get("ordered", F.greatest(i - 1, F.lit(0)))["window"] == x["window"])
     return ordered.select("doc_id", F.inline(F.transform("ordered", lambda x, i: F.struct(x["window"], x["at"], again(x, i).alias("again")))))
 
@@ -87,14 +77,14 @@ def drop_repeated_passages(docs: DataFrame, *, words: int = 30, lines: int = 3,
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
     joined = rows.join(gone, F.col("row.doc_id") == F.col("id"), "left").select("row", "gone")
     found = F.col("gone").isNotNull()
-    split = _once(joined, parts=F.when(found, _parts(F.col("row.text"))))
+    split = with_values(joined, parts=F.when(found, _parts(F.col("row.text"))))
     spots = F.filter(F.transform("parts", lambda x, i: F.when(F.btrim(x, F.lit(SPACES)) != "", i)), lambda i: i.isNotNull())
-    split = _once(split, spots=spots)
-    split = _once(split, hashes=F.transform("spots", lambda i: _hash(F.get("parts", i))))
+    split = with_values(split, spots=spots)
+    split = with_values(split, hashes=F.transform("spots", lambda i: _hash(F.get("parts", i))))
     # Another text of the same doc_id may have other windows at these places.
     own = F.filter("gone", lambda x: x["window"] == _window("hashes", x["at"]))
     covered = F.array_distinct(F.flatten(F.transform(own, lambda x: F.sequence(x["at"], x["at"] + WINDOW - 1))))
-    split = _once(split, covered=covered)
+    split = with_values(split, covered=covered)
 
     def is_passage(run: Column) -> Column:
         ends_line = lambda i: F.get("parts", F.get("spots", i)).endswith("\n") | (F.get("spots", i) == F.size("parts") - 1)
@@ -104,10 +94,10 @@ def drop_repeated_passages(docs: DataFrame, *, words: int = 30, lines: int = 3,
         return (F.regexp_count(F.array_join(inside, " "), F.lit(WORD)) >= words) | (whole_lines >= lines)
 
     cut = F.flatten(F.transform(F.filter(_runs("covered"), is_passage), lambda run: F.slice("spots", run["first"] + 1, run["last"] - run["first"] + 1)))
-    split = _once(split, cut=cut)
+    split = with_values(split, cut=cut)
     left = F.array_join(F.transform(F.array_except(F.sequence(F.lit(0), F.size("parts") - 1), "cut"), lambda i: F.get("parts", i)), "")
     some = F.size("cut") > 0
-    result = _once(
+    result = with_values(
         split, text=F.when(found & some, F.when(F.btrim(left, F.lit(SPACES)) == "", "").otherwise(left)),
         n_removed=F.when(found, F.size("cut")).otherwise(0),
     )

@@ -1,10 +1,11 @@
-"""Intermediate rows, written once to the shared folder and read from there."""
+"""Intermediate results that are worked out once and then used several times."""
 
 from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from lendmark.sources.workspace import shared_path
 
@@ -21,3 +22,13 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     place = spark._jvm.org.apache.hadoop.fs.Path(path)
     place.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(place)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def with_values(df: DataFrame, **columns: Column) -> DataFrame:
+    """``df`` with ``columns``, each worked out once per row.
+
+    Spark may copy the expression of an ordinary column into the functions and filters that
+    use it, and then evaluates it again for every element of an array.  It copies nothing
+    out of a generator.
+    """
+    return df.select("*", F.inline(F.array(F.struct(*[c.alias(name) for name, c in columns.items()]))))

@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 
 from lendmark.llm import packing
 from lendmark.llm.chat_examples import conversation_digests, escape, reply_examples, unescape
-from lendmark.llm.fingerprints import likeness, with_fingerprint
+from lendmark.llm.fingerprints import SPAN, likeness, with_fingerprint
 from lendmark.llm.license_scan import TEMPLATES, find_licenses
 from lendmark.llm.line_dedup import drop_repeated_passages
 from lendmark.llm.mixing import mix_sources, take_mix
@@ -228,10 +228,10 @@ def test_fingerprints_show_short_passages_in_long_texts(spark):
     long = [" ".join([f"{side}{i}" for i in range(9000)] + passage + [f"{side}{i}" for i in range(9000, 12000)]) for side in "ab"]
     df = with_fingerprint(with_fingerprint(spark.createDataFrame([tuple(long)], "text string, other string")), "other", "o")
     row = df.select("fingerprint", "o").first()
-    left, right = ({a["hash"]: a["at"] for a in x} for x in row)
+    left, right = (dict(zip(x.hashes, x.places)) for x in row)
     shared = sorted(left[h] for h in left.keys() & right.keys())
     assert len(shared) > 15 and all(left[h] == right[h] for h in left.keys() & right.keys())
-    assert shared[0] < 9000 + 4 and shared[-1] > 9060 - 8
+    assert shared[0] < 9000 + SPAN and shared[-1] > 9060 - 2 * SPAN
 
 
 def test_empty_tables(spark):
