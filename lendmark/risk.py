@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from lendmark.analytics import known_client_pledges, valued_pledges
 from lendmark.functions.expressions import is_iso_date, market_value, money_decimal, money_sum, relative_change
 from lendmark.operators.joins import bounded_broadcast, broadcast_bound
+from lendmark.replay import Replay
 
 QUOTE_KEY = ["symbol", "date"]
 LOT_VALUES = ["quantity", "symbol", "client_id", "collateral_type"]
@@ -35,40 +36,47 @@ def last_received(df: DataFrame, keys: list[str], values: list[str]) -> DataFram
     return best.select(*keys, *[F.col(f"best.{name}").alias(name) for name in values])
 
 
-def book_value_at_risk(borrowers: DataFrame, pledges: DataFrame, quotes: DataFrame) -> DataFrame:
-    """Per valuation day the book's value and the losses that replaying every quote
-    day up to it would bring: the largest, and the one that 1% of the days reach.
-
-    Quantities are added up per ticker and day first, so positions are shuffled once
-    as sums; the replay then handles tickers x days x earlier days, whatever the
-    number of positions.  A replayed day without any move of a held ticker loses 0.
-    """
+def _replay(borrowers: DataFrame, pledges: DataFrame, quotes: DataFrame) -> tuple[DataFrame, Replay]:
+    """The book's value by stock and day, and past moves replayed on it."""
     counted = last_received(quotes, QUOTE_KEY, ["low", "price"])
     by_day = Window.partitionBy("symbol").orderBy("date")
     move = relative_change(F.col("low"), F.coalesce(F.lag("low").over(by_day), F.lit(0.0)))
-    moves = counted.select("symbol", F.col("date").alias("replayed"), move.alias("move")).where("move <> 0")
+    moves = counted.select("symbol", "date", move.alias("move")).where("move <> 0")
 
     held = known_client_pledges(borrowers, pledges.select("client_id", "symbol", "date", "quantity").where("quantity IS NOT NULL"))
     held = held.groupBy(*QUOTE_KEY).agg(F.sum("quantity").alias("quantity"))
-    value = held.join(counted.where("price IS NOT NULL"), QUOTE_KEY).select("symbol", "date", market_value().alias("value"))
+    # One row per ticker and day; used several times, so pledges are read once.
+    value = held.join(counted.where("price IS NOT NULL"), QUOTE_KEY).select("symbol", "date", market_value().alias("value")).checkpoint()
+    return value, Replay(value, moves, quotes)
 
-    losses = (
-        value.join(moves, "symbol").where("replayed <= date")
-        .groupBy("date", "replayed").agg((-F.sum(F.col("value") * F.col("move"))).alias("loss"))
-        .groupBy("date").agg(F.collect_list("loss").alias("losses"))
-    )
-    days = quotes.select("date").distinct().withColumn("scenarios", F.row_number().over(Window.orderBy("date")).cast("bigint"))
-    book = value.groupBy("date").agg(money_sum("value").alias("book_value")).join(days, "date").join(losses, "date", "left")
-    some = F.coalesce("losses", F.array().cast("array<double>"))
-    unmoved = F.array_repeat(F.lit(0.0), (F.col("scenarios") - F.size(some)).cast("int"))
-    ranked = book.withColumn("ranked", F.sort_array(F.concat(some, unmoved), asc=False))
-    return ranked.select(
+
+def book_value_at_risk(borrowers: DataFrame, pledges: DataFrame, quotes: DataFrame) -> DataFrame:
+    """Per valuation day the book's value and the losses that replaying every quote
+    day up to it would bring: the largest, and the one that 1% of the days reach.
+
+    Quantities are added up per ticker and day first, so the replay doesn't depend on
+    the number of positions.  A replayed day without any move of a held ticker loses 0.
+    """
+    value, replay = _replay(borrowers, pledges, quotes)
+    losses = F.sort_array(F.transform("replays", lambda x: -x), asc=False)
+    ranked = replay.book_moves().join(replay.calendar, "at").select("date", (F.col("at") + 1).cast("bigint").alias("scenarios"), losses.alias("ranked"))
+    book = value.groupBy("date").agg(money_sum("value").alias("book_value")).join(ranked, "date")
+    return book.select(
         "date", "book_value", "scenarios",
         F.element_at("ranked", F.ceil(F.col("scenarios") / 100).cast("int")).alias("var_99"),
         F.element_at("ranked", 1).alias("worst_loss"),
     )
 
 
+def stock_risk_contribution(borrowers: DataFrame, pledges: DataFrame, quotes: DataFrame) -> DataFrame:
+    """Per valuation day and stock held: its value, how its moves go with the whole book's,
+    and its share of the book's variance; a negative share offsets the others.
+
+    Both are null where the book never moves, the correlation also where the stock doesn't.
+    """
+    return _replay(borrowers, pledges, quotes)[1].contributions()
+
+
 def collateral_concentration(borrowers: DataFrame, pledges: DataFrame, quotes: DataFrame, limit: float = 0.5) -> DataFrame:
     """Per client and day, the shares of value in the client's largest stock and in the
     whole book's largest stock, and whether each exceeds ``limit``.
@@ -102,7 +110,7 @@ def collateral_concentration(borrowers: DataFrame, pledges: DataFrame, quotes: D
     )
 
 
-def _reported_in_time(days: int) -> Column:
+def reported_in_time(days: int) -> Column:
     """Received before midnight UTC ``days`` days after the row's date."""
     end = (F.unix_date(F.try_to_date("date", "yyyy-MM-dd")).cast("bigint") + days) * 86400
     return F.coalesce(F.unix_seconds("received_at") < end, F.lit(False))
@@ -117,11 +125,11 @@ def collateral_value_revisions(borrowers: DataFrame, pledges: DataFrame, quotes:
     order = _landing_order(["price"])
     dated = quotes.where(is_iso_date("date"))
     prices = dated.groupBy(*QUOTE_KEY).agg(
-        F.min(F.when(_reported_in_time(days), order)).alias("first"), F.min(order).alias("final")
+        F.min(F.when(reported_in_time(days), order)).alias("first"), F.min(order).alias("final")
     ).select(*QUOTE_KEY, F.col("first.price").alias("first_price"), F.col("final.price").alias("final_price"))
 
     known = known_client_pledges(borrowers, pledges.where(is_iso_date("date")))
-    seen = known.select("client_id", "symbol", "date", "quantity", _reported_in_time(days).alias("in_time"))
+    seen = known.select("client_id", "symbol", "date", "quantity", reported_in_time(days).alias("in_time"))
     priced = seen.join(bounded_broadcast(prices), QUOTE_KEY, "left")
     repriced = F.col("in_time") & ~F.col("first_price").eqNullSafe(F.col("final_price"))
     totals = priced.groupBy("client_id", "date").agg(
@@ -173,3 +181,44 @@ def margin_calls_by_position(borrowers: DataFrame, lots: DataFrame, quotes: Data
     changes = valued.select("position_id", "date", "client_id", "symbol", "quantity", "value", *before)
     fell = (F.col("prev_value") > 0) & (F.col("value") <= (1 - max_drop) * F.col("prev_value"))
     return changes.where(fell).withColumn("fall", (F.col("prev_value") - F.col("value")) / F.col("prev_value"))
+
+
+def _weekday_number(day: Column, late: bool) -> Column:
+    """Weekdays counted on from a Monday; Saturday and Sunday count as the Monday behind or, if ``late``, the Friday before."""
+    since_monday = F.unix_date(day) + 3
+    week, place = F.floor(since_monday / 7), F.pmod(since_monday, F.lit(7))
+    return (5 * week + F.least(place, F.lit(4 if late else 5))).cast("int")
+
+
+def _weekday(number: Column) -> Column:
+    days = 7 * F.floor(number / 5) + F.pmod(number, F.lit(5)) - 3
+    return F.date_format(F.date_from_unix_date(days.cast("int")), "yyyy-MM-dd")
+
+
+def lots_held_without_quotes(lots: DataFrame, quotes: DataFrame) -> DataFrame:
+    """Stretches of weekdays on which a lot was held while its stock had no quote.
+
+    Each stock's stretches are gathered in one array: there are at most half as many as
+    weekdays in the quoted span, however many lots hold the stock.  Every period of a lot then
+    meets them with one join on the stock, and keeps those that it overlaps.
+    """
+    day = F.to_date("date")
+    dated = quotes.where(is_iso_date("date")).select("symbol", _weekday_number(day, False).alias("number"), _weekday_number(day, True).alias("until"))
+    # Of a weekend, both numbers lie on the other side, so it is no day of its own.
+    span = dated.agg(F.min("number"), F.max("until")).first()
+    begin, end = F.lit(span[0]).cast("int"), F.lit(span[1]).cast("int")
+    quoted = dated.where("number = until").groupBy("symbol").agg(F.sort_array(F.collect_set("number")).alias("days"))
+    gap = lambda first, last: F.struct(first.alias("first"), last.alias("last"))
+    edges = F.concat(F.array(begin - 1), "days", F.array(end + 1))
+    gaps = F.zip_with(F.slice(edges, 1, F.size("days") + 1), F.slice(edges, 2, F.size("days") + 1), lambda a, b: gap(a + 1, b - 1))
+    unquoted = quoted.select("symbol", F.filter(gaps, lambda x: x["first"] <= x["last"]).alias("gaps"))
+
+    held = lot_history(lots).where("symbol IS NOT NULL")
+    held = held.withColumn("first", _weekday_number(F.to_date("first_date"), False)).withColumn("last", _weekday_number(F.to_date("last_date"), True))
+    met = held.join(unquoted, "symbol", "left").withColumn("gaps", F.coalesce("gaps", F.array(gap(begin, end))))
+    shared = F.transform("gaps", lambda x: gap(F.greatest(x["first"], F.col("first")), F.least(x["last"], F.col("last"))))
+    found = met.withColumn("gap", F.explode(F.filter(shared, lambda x: x["first"] <= x["last"])))
+    return found.select(
+        "position_id", "period", "client_id", "symbol", "quantity", _weekday(F.col("gap.first")).alias("from_date"),
+        _weekday(F.col("gap.last")).alias("to_date"), (F.col("gap.last") - F.col("gap.first") + 1).cast("bigint").alias("weekdays"),
+    )

@@ -45,6 +45,17 @@ PLEDGES_SCHEMA = StructType(
 # Daily reports of pledged lots, which carry the lot's own id.
 PLEDGED_LOTS_SCHEMA = StructType([StructField("position_id", LongType(), True)] + PLEDGES_SCHEMA.fields)
 
+# Money lent to clients; repaid_date is null while a loan is owed.
+LOANS_SCHEMA = StructType(
+    [
+        StructField("loan_id", LongType(), True),
+        StructField("client_id", LongType(), True),
+        StructField("amount", DoubleType(), True),
+        StructField("date", StringType(), True),
+        StructField("repaid_date", StringType(), True),
+    ]
+)
+
 # Daily quote feed as the valuation job declares it (no landing time).
 QUOTE_FEED_SCHEMA = StructType(
     [

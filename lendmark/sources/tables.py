@@ -18,6 +18,7 @@ from lendmark.sources.schemas import (
     AREA_VOLUMES_SCHEMA,
     BORROWERS_SCHEMA,
     COUNCIL_LIST_SCHEMA,
+    LOANS_SCHEMA,
     PLEDGED_LOTS_SCHEMA,
     PLEDGES_SCHEMA,
     QUOTES_SCHEMA,
@@ -35,6 +36,7 @@ TABLE_SCHEMAS: dict[str, StructType] = {
     "borrowers": BORROWERS_SCHEMA,
     "pledges": PLEDGES_SCHEMA,
     "pledged_lots": PLEDGED_LOTS_SCHEMA,
+    "loans": LOANS_SCHEMA,
     "quotes": QUOTES_SCHEMA,
     **{name: COUNCIL_LIST_SCHEMA for name in COUNCIL_LISTS},
     "area_prices": AREA_PRICES_SCHEMA,

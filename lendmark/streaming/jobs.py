@@ -7,10 +7,12 @@
   it closes (three days after it ends); late rows are counted and ignored.
 * ``ClientDailyTotals``        each client's daily totals, kept current as
   pledges (late ones included) land.
+* ``LoanMarginCalls``          margin calls on clients whose loans outgrow their
+  pledged value, opened, escalated and closed as pledges land.
 * ``QuoteMoves``               current quotes and their day-over-day moves, as
   quotes and restatements land.
 
-The last three run per micro-batch (``foreachBatch``).  Each batch adds its
+The last four run per micro-batch (``foreachBatch``).  Each batch adds its
 partial aggregates to a table as a partition of its own (``add_partials``): a
 retried batch replaces exactly its own contribution, and nothing written
 earlier is ever touched.  The current totals are the sums of all partials, so
@@ -29,7 +31,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lendmark import lending
 from lendmark.functions.expressions import is_iso_date, iso_date, money_decimal
+from lendmark.loans import daily_pledges, loan_to_value, margin_calls
 from lendmark.operators.joins import bounded_broadcast, lookup_left
+from lendmark.risk import reported_in_time
+from lendmark.sources.files import overwrite_parquet
 from lendmark.sources.schemas import (
     BORROWER_COLUMNS,
     PLEDGE_COLUMNS,
@@ -296,6 +301,55 @@ class ClientDailyTotals:
         )
 
 
+# ------------------------------------------------------ loan margin calls ---
+
+
+class LoanMarginCalls:
+    """Margin calls on clients whose loans outgrow their pledged value, as pledges land.
+
+    A pledge counts if it is received before midnight UTC three days after its date, and
+    resent rows count once: the rows seen are part of the checkpoint.  Each batch adds its
+    sums per client and day; the calls then follow from the sums of all batches, so a late
+    pledge also corrects calls that it should have opened, closed or changed.  The ``calls``
+    table holds each call once and is written anew with every batch.  A call escalates once
+    any client's pledges reach the day it is due.
+    """
+
+    def __init__(
+        self, output_dir: str, borrowers: DataFrame, quotes: DataFrame, loans: DataFrame,
+        *, limit: float = 0.8, escalate_after: int = 7, count_days: int = 3,
+    ):
+        self.borrowers, self.quotes, self.loans = borrowers, quotes, loans
+        self.limit, self.escalate_after, self.count_days = limit, escalate_after, count_days
+        self.partials = os.path.join(output_dir, "partials")
+        self.calls = os.path.join(output_dir, "calls")
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        add_partials(daily_pledges(batch, self.quotes), self.partials, batch_id)
+        overwrite_parquet(self._current(batch.sparkSession.read.parquet(self.partials)), self.calls)
+
+    def _current(self, partials: DataFrame) -> DataFrame:
+        latest = partials.agg(F.max("date")).first()[0]
+        daily = partials.groupBy("client_id", "date").agg(F.sum("value").alias("value"), F.sum("unpriced").alias("unpriced"))
+        return margin_calls(loan_to_value(self.borrowers, daily, self.loans), latest, self.limit, self.escalate_after)
+
+    def start(self, pledges: DataFrame, checkpoint: str) -> StreamingQuery:
+        counted = pledges.select(*PLEDGE_COLUMNS).where(is_iso_date("date") & reported_in_time(self.count_days))
+        return (
+            counted.dropDuplicates(PLEDGE_COLUMNS)
+            .writeStream.foreachBatch(self.process)
+            .option("checkpointLocation", checkpoint)
+            .trigger(availableNow=True)
+            .start()
+        )
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """All calls so far."""
+        stored = _read_or_none(spark, self.calls)
+        kinds = "client_id bigint, call int, opened_date string, escalated_date string, closed_date string, peak double"
+        return spark.createDataFrame([], kinds) if stored is None else stored
+
+
 # ------------------------------------------------------------ quote moves ---
 
 

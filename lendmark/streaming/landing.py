@@ -14,6 +14,7 @@ import os
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
@@ -84,3 +85,10 @@ def progress_dir(spark: SparkSession, base: str, source: str) -> str:
             here.join(known, here.columns, "left_anti").write.mode("append").parquet(seen)
             return folder
         run_number += 1
+
+
+def fixed_inputs_key(spark: SparkSession, *sources: str) -> str:
+    """A short text that changes when any file of the tables at ``sources`` is added, replaced or gone."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(sources))
+    mark = F.xxhash64("path", "modificationTime", "length").cast("decimal(38,0)")
+    return f"{int(files.agg(F.sum(mark)).first()[0] or 0) & (1 << 64) - 1:016x}"

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
-from lendmark import risk
+from lendmark import loans, replay, risk
 from lendmark.plans import risk as plans
 from tests.sql_check import assert_matches_sql, spark_rows
 
@@ -14,6 +15,9 @@ CHECKED = [
     (plans.collateral_value_revisions, plans.COLLATERAL_VALUE_REVISIONS_SQL),
     (plans.lot_history, plans.LOT_HISTORY_SQL),
     (plans.pledge_margin_calls_by_position, plans.PLEDGE_MARGIN_CALLS_BY_POSITION_SQL),
+    (plans.stock_risk_contribution, plans.STOCK_RISK_CONTRIBUTION_SQL),
+    (plans.lots_held_without_quotes, plans.LOTS_HELD_WITHOUT_QUOTES_SQL),
+    (plans.loan_to_value_by_client, plans.LOAN_TO_VALUE_BY_CLIENT_SQL),
 ]
 
 
@@ -58,3 +62,28 @@ def test_lot_periods_and_margin_calls(spark):
     quotes = _quotes(spark, [("AAA", "2024-01-01", 5.0, 5.0), ("AAA", "2024-01-04", 5.0, 5.0), ("AAA", "2024-01-05", 5.0, 5.0)])
     (call,) = risk.margin_calls_by_position(spark.createDataFrame([(7,)], "client_id long"), lots, quotes).collect()
     assert (call.date, call.prev_date, call.value, call.prev_value, call.fall) == ("2024-01-04", "2024-01-01", 20.0, 50.0, 0.6)
+
+
+def test_risk_shares_over_several_blocks(spark, sf_small, monkeypatch):
+    """Blocks of a few stocks and days give the same shares as one block, and they add up to 1."""
+    monkeypatch.setattr(replay, "BLOCK", 7)
+    found = plans.stock_risk_contribution(spark, sf_small)
+    assert_matches_sql(found, plans.STOCK_RISK_CONTRIBUTION_SQL, sf_small)
+    by_day = found.groupBy("date").agg(F.sum("risk_share").alias("total")).where("total IS NOT NULL")
+    assert all(r.total == pytest.approx(1, abs=1e-9) for r in by_day.collect())
+
+
+def test_weekends_neither_begin_nor_split_stretches(spark):
+    quotes = _quotes(spark, [("AAA", "2024-01-04", 1.0, 1.0), ("AAA", "2024-01-10", 1.0, 1.0), ("BBB", "2024-01-12", 1.0, 1.0)])
+    lots = _lots(spark, [("2024-01-06", 5, 20), ("2024-01-20", 5, 20)])
+    found = [(r.from_date, r.to_date, r.weekdays) for r in risk.lots_held_without_quotes(lots, quotes).orderBy("from_date").collect()]
+    assert found == [("2024-01-08", "2024-01-09", 2), ("2024-01-11", "2024-01-12", 2)]
+
+
+def test_calls_open_escalate_and_close(spark):
+    days = [("2024-01-01", 0.9), ("2024-01-02", None), ("2024-01-03", 1.2), ("2024-01-05", 0.8), ("2024-01-06", 0.81), ("2024-01-13", 2.0)]
+    df = spark.createDataFrame([(1, *day) for day in days] + [(2, "2024-01-10", 3.0), (3, "2024-01-10", 0.1)], "client_id long, date string, loan_to_value double")
+    found = sorted(map(tuple, loans.margin_calls(df, "2024-01-13").collect()))
+    assert found == [
+        (1, 1, "2024-01-01", None, "2024-01-05", 1.2), (1, 2, "2024-01-06", "2024-01-13", None, 2.0), (2, 1, "2024-01-10", None, None, 3.0)
+    ]

@@ -13,6 +13,7 @@ from lendmark.plans import streaming as sp
 from lendmark.sources.schemas import PLEDGES_SCHEMA
 from lendmark.sources.tables import load_table, load_tables
 from lendmark.streaming import jobs
+from lendmark.streaming.live_valuation import LiveValuation
 from lendmark.streaming.landing import checkpoint_dir, pledge_stream, quote_stream, run
 from tests.sql_check import assert_matches_sql, assert_same_rows, spark_rows
 
@@ -142,3 +143,52 @@ def test_small_files_share_a_batch(spark, scratch_dir):
     stream = pledge_stream(spark, folder).writeStream.foreachBatch(lambda df, i: batches.append(df.count()))
     run(stream.option("checkpointLocation", os.path.join(scratch_dir, "ck")).trigger(availableNow=True).start())
     assert batches == [40]
+
+
+def test_margin_calls_survive_a_restart(spark, landing, odd_dir, scratch_dir):
+    fixed = load_tables(spark, odd_dir, "borrowers", "quotes", "loans")
+    job = jobs.LoanMarginCalls(os.path.join(scratch_dir, "calls"), *fixed)
+    ck = checkpoint_dir(scratch_dir, "calls")
+    _two_waves(spark, landing, "pledges", lambda src: run(job.start(pledge_stream(spark, src), ck)), scratch_dir)
+    assert_matches_sql(job.read(spark), sp.STREAMING_LOAN_MARGIN_CALLS_SQL, odd_dir, "margin calls")
+
+
+def test_live_valuation_survives_a_restart(spark, landing, odd_dir, scratch_dir):
+    """Half of the pledges and all but the last quotes come first; the rest finds its partners later."""
+    job = LiveValuation(os.path.join(scratch_dir, "valued"), *load_tables(spark, odd_dir, "borrowers"))
+    waves = {name: os.path.join(scratch_dir, name) for name in ("pledges", "quotes")}
+    for half in (0, 1):
+        for name, folder in waves.items():
+            os.makedirs(folder, exist_ok=True)
+            src = os.path.join(landing, f"{name}_all")
+            for f in sorted(f for f in os.listdir(src) if f.endswith(".parquet"))[half::2]:
+                os.link(os.path.join(src, f), os.path.join(folder, f))
+        streams = pledge_stream(spark, waves["pledges"]), quote_stream(spark, waves["quotes"])
+        run(job.start(*streams, checkpoint_dir(scratch_dir, "valued")))
+    assert_matches_sql(job.read(spark), sp.STREAMING_VALUE_AS_QUOTES_LAND_SQL, odd_dir, "live valuation")
+
+
+def test_live_valuation_settles_pledges_whose_wait_is_over(spark, scratch_dir):
+    job = LiveValuation(scratch_dir, spark.createDataFrame([(1,)], "client_id long"), disorder_days=1)
+    columns = "is_pledge boolean, client_id long, symbol string, date string, quantity int, received_at string, price double"
+    batches = [
+        [(True, 1, "A", "d", 2, "2024-01-01", None), (True, 1, "B", "d", 3, "2024-01-01", None), (True, 9, "A", "d", 3, "2024-01-01", None)],
+        [(False, None, "A", "d", None, "2024-01-03", 5.0), (False, None, "B", "d", None, "2024-01-04", 7.0)],
+        [(True, 1, "A", "d", 4, "2024-02-01", None)],
+    ]
+    for i, rows in enumerate(batches):
+        df = spark.createDataFrame(rows, columns).withColumn("received_at", F.col("received_at").cast("timestamp"))
+        for _ in range(2):  # a repeated batch changes nothing
+            job.process(df, i)
+    assert sorted((r.symbol, r.quantity, r.collateral_value) for r in job.read(spark).collect()) == [("A", 2, 10.0), ("A", 4, 20.0), ("B", 3, None)]
+    assert job._stored_pledges(spark).count() == 3 and spark.read.parquet(job.results).count() == 3
+
+
+def test_totals_follow_replaced_quotes(spark, odd_dir, scratch_dir):
+    tables = os.path.join(scratch_dir, "tables")
+    for name in ("borrowers", "pledges", "quotes"):
+        load_table(spark, odd_dir, name).write.parquet(os.path.join(tables, f"{name}.parquet"))
+    total = lambda: sp.streaming_client_daily_totals(spark, tables, os.path.join(scratch_dir, "out")).agg(F.sum("total_value")).first()[0]
+    before = total()
+    load_table(spark, odd_dir, "quotes").withColumn("price", 2 * F.col("price")).write.mode("overwrite").parquet(os.path.join(tables, "quotes.parquet"))
+    assert total() == pytest.approx(2 * before)
