@@ -64,7 +64,8 @@ he said hello to @friends and left
 _WHOLE = re.compile(r"\{(\w+) ([^}]*)\}")
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
-_IP = re.compile(r"[0-9]+(?:\.[0-9]+)(?:\.[0-9]+)(?:\.[0-9]+)")
+# Looking back keeps a long run of digits from being tried again from each of them.
+_IP = re.compile(r"(?<![0-9])[0-9]+(?:\.[0-9]+)(?:\.[0-9]+)(?:\.[0-9]+)")
 _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _MARGINS = "\"'<>,.;:!?[]{}"
@@ -75,7 +76,7 @@ def _digits(text: str) -> str:
 
 
 def _is_ip(text: str) -> bool:
-    return all(len(part.lstrip("0")) <= 3 and int(part) <= 255 for part in text.split("."))
+    return all(len(part) <= 3 and int(part or "0") <= 255 for part in (x.lstrip("0") for x in text.split(".")))
 
 
 def _is_card(text: str) -> bool:

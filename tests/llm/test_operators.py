@@ -170,6 +170,31 @@ def test_personal_data(spark):
     assert not any(found[i].model_spans or found[i].pattern_spans for i in (1, 2, 3, 4))
 
 
+def test_patterns_cope_with_long_runs_of_digits():
+    assert pattern_spans("0" * 5000 + ".1.1.1") == [(0, 1, 5006)]
+    assert pattern_spans("7" * 1_000_000) == []
+    assert pattern_spans("300.1.1.1.1.1.1 x1.2.3.4") == [(17, 1, 24)]
+
+
+def test_patterns_equal_plain_search(spark):
+    """Random strings of telling characters, against each kind's pattern written out as it is defined."""
+    draw = random.Random(9)
+    kinds = [
+        (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda t: True),
+        (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda t: all(int(x) <= 255 for x in t.split("."))),
+        (r"[0-9]([\x20-]?[0-9])+", lambda t: 12 <= len(re.sub("[^0-9]", "", t)) <= 19 and _luhn(re.sub("[^0-9]", "", t))),
+        (r"\+[0-9][\x20().0-9-]+[0-9]", lambda t: 9 <= len(re.sub("[^0-9]", "", t)) <= 15),
+    ]
+    texts = ["".join(draw.choice("0123456789" * 2 + "..--@@+() ax") for _ in range(draw.randrange(60))) for _ in range(20_000)]
+    for text in texts:
+        wanted = [(m.start(), k, m.end()) for k, (pattern, valid) in enumerate(kinds) for m in re.finditer(pattern, text) if valid(m[0])]
+        assert pattern_spans(text) == sorted(wanted), text
+
+
+def _luhn(digits):
+    return sum(sum(divmod(int(d) * (1 + i % 2), 10)) for i, d in enumerate(reversed(digits))) % 10 == 0
+
+
 def test_chat_examples_read_back(spark):
     control = r"</s> <|user|> <\|x <\\/s> \ <"  # control strings made up to break the template
     turns = [(1, 0, "user", control), (1, 1, "assistant", control), (1, 2, "user", None), (1, 3, "assistant", "b"), (1, 4, None, "end"), (2, 0, "a|>b", "")]
