@@ -70,6 +70,8 @@ def drop_repeated_passages(docs: DataFrame, *, words: int = 30, lines: int = 3,
     windows = stored(_windows(docs), "windows")
     # One row per document and window; copies of a hot window are counted before they are shuffled.
     first = windows.where("not again").groupBy("window").agg(F.min("doc_id").alias("first"), F.count("*").alias("times")).where("times > 1")
+    # Stored, so that Spark can split a hot window's rows among tasks in the join.
+    first = stored(first.select("window", "first"), "repeated_windows")
     later = windows.join(first, "window").where(F.col("doc_id") > F.col("first")).select("doc_id", "window", "at")
     later = later.union(windows.where("again").select("doc_id", "window", "at"))
     gone = later.groupBy(F.col("doc_id").alias("id")).agg(F.collect_set(F.struct("window", "at")).alias("gone"))
