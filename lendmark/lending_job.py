@@ -45,13 +45,14 @@ def load_feeds(
     pledges_path: str,
     quotes_path: str,
     formats: tuple[str | None, str | None, str | None] = (None, None, None),
+    line_breaks: bool = True,
 ) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Read the three feeds with their declared types; formats default to the
-    path's extension."""
+    path's extension.  ``line_breaks`` tells whether CSV cells may hold any."""
     return (
-        read_feed(spark, borrowers_path, BORROWERS_SCHEMA, formats[0]),
-        read_feed(spark, pledges_path, PLEDGE_FEED_SCHEMA, formats[1]),
-        read_feed(spark, quotes_path, QUOTE_FEED_SCHEMA, formats[2]),
+        read_feed(spark, borrowers_path, BORROWERS_SCHEMA, formats[0], line_breaks=line_breaks),
+        read_feed(spark, pledges_path, PLEDGE_FEED_SCHEMA, formats[1], line_breaks=line_breaks),
+        read_feed(spark, quotes_path, QUOTE_FEED_SCHEMA, formats[2], line_breaks=line_breaks),
     )
 
 
@@ -75,9 +76,14 @@ def run(
     *,
     formats: tuple[str | None, str | None, str | None] = (None, None, None),
     audit_inputs: bool = True,
+    line_breaks: bool = True,
 ) -> DataFrame:
-    """Run the job and return the written collateral status table."""
-    b, p, q = load_feeds(spark, borrowers_path, pledges_path, quotes_path, formats)
+    """Run the job and return the written collateral status table.
+
+    For large CSV feeds without line breaks inside cells, pass ``line_breaks=False``, so
+    that several tasks read each file.
+    """
+    b, p, q = load_feeds(spark, borrowers_path, pledges_path, quotes_path, formats, line_breaks)
     if audit_inputs:
         audit(b, p, q)
     target = os.path.join(output_dir, STATUS_TABLE)

@@ -19,7 +19,7 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendmark.functions.expressions import is_iso_date
@@ -78,13 +78,8 @@ def heavy_symbols(pledges: DataFrame, min_share: float = 0.01) -> DataFrame:
     with their row counts.
 
     The per-symbol counts are a partial aggregate (one row per symbol per
-    task); the total is taken over those counts, whose number is bounded by the
-    number of distinct tickers.
+    task), and so is their total, so no task handles all symbols.
     """
     counts = pledges.where(F.col("symbol").isNotNull()).groupBy("symbol").agg(F.count(F.lit(1)).alias("rows"))
-    total = F.sum("rows").over(Window.partitionBy(F.lit(0)))
-    return (
-        counts.withColumn("_n", total)
-        .where(F.col("rows").cast("decimal(38,0)") >= F.lit(Decimal(str(min_share))) * F.col("_n"))
-        .select("symbol", "rows")
-    )
+    total = counts.agg(F.sum("rows").cast("decimal(20,0)")).scalar()
+    return counts.where(F.col("rows").cast("decimal(20,0)") >= F.lit(Decimal(str(min_share))) * total)

@@ -67,11 +67,14 @@ def read_feed(
     *,
     header: bool = True,
     mode: str = "PERMISSIVE",
+    line_breaks: bool = True,
 ) -> DataFrame:
     """Read a feed with a declared schema.
 
     CSV: the header line is skipped, not checked, and columns bind by position;
-    a cell that does not fit its type becomes NULL and its row stays.  JSON: each
+    a cell that does not fit its type becomes NULL and its row stays.  A file whose cells
+    may hold line breaks is read by one task; pass ``line_breaks=False`` for feeds without
+    any, and several tasks share each large file.  JSON: each
     file is one array of row objects (multi-line mode); fields bind by name and
     files in sub-folders are included.  JSON lines (``jsonl``): one row object
     per line, bound by name; files split across tasks.  Parquet: columns bind by name and are
@@ -94,7 +97,7 @@ def read_feed(
                 reader.options(**_CSV_READ)
                 .option("header", header)
                 .option("enforceSchema", True)
-                .option("multiLine", True)
+                .option("multiLine", line_breaks)
                 .csv(path)
             )
         elif fmt == "jsonl":

@@ -57,5 +57,7 @@ def output_dir_for(spark: SparkSession, job: str, source: str) -> str:
     reuse (and prove idempotent on) the same tables, while other inputs never
     mix into them.
     """
-    digest = hashlib.sha1(os.path.abspath(source).encode("utf-8")).hexdigest()[:12]
+    # A path in a store of its own, such as s3a://, is absolute already.
+    place = source if "://" in source else os.path.abspath(source)
+    digest = hashlib.sha1(place.encode("utf-8")).hexdigest()[:12]
     return shared_path(spark, job, digest)

@@ -183,3 +183,18 @@ def test_councils_job_on_arriving_files(spark, sf_small, scratch_dir):
     )
     assert report.columns == ["council", "county", "council_type", "avg_price_nov_2019", "sales_volume_sep_2019"]
     assert_same_rows(spark_rows(report), spark_rows(council_plans.councils_report(spark, sf_small)), "councils files")
+
+
+def test_large_csv_without_line_breaks_is_split(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "rows.csv")
+    with open(path, "w", encoding="utf-8") as fh:
+        fh.write("client_id,name,email\n" + "".join(f"{i},Ann,a@x\n" for i in range(50_000)))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "100k")
+    try:
+        parts = {flag: files.read_feed(spark, path, BORROWERS_SCHEMA, line_breaks=flag).rdd.getNumPartitions() for flag in (True, False)}
+        rows = files.read_feed(spark, path, BORROWERS_SCHEMA, line_breaks=False)
+        assert rows.count() == 50_000 and rows.where("client_id IS NULL").isEmpty()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert parts[True] == 1 and parts[False] > 3
