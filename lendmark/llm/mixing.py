@@ -106,7 +106,7 @@ def mix_sources(docs: DataFrame, *, weights: Sequence[float] = (5, 2, 1), most:
     for more in settled:
         extra = extra.union(more)
     extra = extra.select(F.col("doc.key").alias("key"), F.round("doc.part").cast("bigint").alias("extra")).checkpoint()
-    changed = _even_out(fractional.where("group = 0").select("source", "doc.key", "doc.size"), extra, last)
+    changed = _even_out(fractional.select("source", "group", "doc.key", "doc.size"), extra, last)
     return placed.join(extra, "key", "left").join(changed, "key", "left").select(
         "doc_id", "source", "text_key", "n_rows", "size", "source_size", "target",
         (F.col("whole") + F.coalesce("changed", "extra", F.lit(0))).alias("copies"),
@@ -116,13 +116,16 @@ def mix_sources(docs: DataFrame, *, weights: Sequence[float] = (5, 2, 1), most:
 def _even_out(some: DataFrame, extra: DataFrame, last: DataFrame) -> DataFrame:
     """``(key, changed)``: small documents that make up for rounding each source's last, perhaps long, document.
 
-    ``some`` is one group of documents of each source; the largest that still fit are
-    taken once more, or once less, until the difference is smaller than any of them.
+    As many groups of a source's documents are looked at as hold about twice the
+    difference.  The largest documents that still fit are taken once more, or once less,
+    until the difference is smaller than any of them.
     """
     part = F.col("doc.part")
     off = last.select(F.col("source").alias("s"), F.col("doc.key").alias("last"), ((part - F.round(part)) * F.col("doc.size")).alias("off"))
     fit = some.join(extra, "key").join(off, F.col("source").eqNullSafe(F.col("s")))
     fit = fit.where((F.col("key") != F.col("last")) & (F.col("size") <= F.abs("off")) & (F.col("extra") == F.when(F.col("off") > 0, 0).otherwise(1)))
+    by_source = fit.groupBy(F.col("s").alias("of")).agg((F.sum("size") / (F.max("group") + 1)).alias("per_group"))
+    fit = fit.join(by_source, F.col("s").eqNullSafe(F.col("of"))).where(F.col("group") <= 2 * F.abs("off") / F.col("per_group"))
     by_size = fit.groupBy("s").agg(F.abs(F.first("off")).alias("off"), F.sort_array(F.collect_list(F.struct("size", "key", "extra")), asc=False).alias("docs"))
     start = F.struct(F.col("off").alias("off"), F.slice("docs", 1, 0).alias("took"))
     took = F.aggregate("docs", start, lambda state, doc: F.when(

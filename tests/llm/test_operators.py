@@ -143,6 +143,16 @@ def test_mix_comes_near_its_targets(spark):
     assert taken.columns == docs.columns and taken.count() == sum(r.copies for r in mix)
 
 
+def test_mix_makes_up_for_very_long_documents(spark):
+    """Three sources of ordinary documents and one giant each, whose rounding alone would miss the target by far."""
+    rows = [(i, " ".join(["w"] * (20 + i % 60)), f"s{i % 3}") for i in range(6000)] + [(10_000 + i, "w " * 60_000, f"s{i}") for i in range(3)]
+    mix = mix_sources(spark.createDataFrame(rows, "doc_id bigint, text string, source string")).collect()
+    for source in ("s0", "s1", "s2"):
+        own = [r for r in mix if r.source == source]
+        assert all(0 <= r.copies <= 3 for r in own)
+        assert abs(sum(r.size * r.copies for r in own) - own[0].target) <= 0.01 * own[0].target
+
+
 def test_quality_rules_and_model(spark):
     good = [" ".join(_words(80, i)) for i in range(400)]
     bad = [" ".join(w + "###" for w in _words(80, i)) for i in range(100)]
