@@ -1,25 +1,34 @@
 """License notices in text: licenses named with their version, and the usual notice texts.
 
-A name counts after words such as "under the terms of the".  The words that name license
-and version must match exactly, and the longest name at a place is the one reported.
-
-Notice texts name no license.  They are found by MinHash over small windows and checked
-by containment, so that small changes do not hide them.  Words are letters and digits in lower case.  Every ``WINDOW`` words, from every second
-word on, form a window, described by its ``WINDOW - 1`` word pairs.  Each of three bands
-holds the least pair under an order of its own.  A window that also stands in a template
-agrees with it in every band, and one that shares half of its pairs agrees in some band
-with a probability of 7 in 8.  Any ``WINDOW + 1`` unchanged words hold a whole window.
-What the bands find is then checked on the template's whole set of word pairs.
+Both are found in the same way.  Every ``WINDOW`` words in a row, from every word on, form
+a window, described by its ``WINDOW - 1`` word pairs.  Each of ``BANDS`` bands holds the
+least pair under an order of its own; a template is looked at where a band agrees.
+
+* Notice texts are templates of many words.  ``WINDOW`` unchanged words agree with theirs in
+  every band.  A notice counts if the text there holds enough of the template's word pairs.
+* Names are told by two words, such as "mit license" or "under gplv3".  Three windows hold
+  such a pair, and in each band it is the least of one of them with a probability of a half,
+  so that one of 4096 is missed.  The words around it must then name license and version
+  exactly, after words such as "under the terms of the"; the longest name is reported.
+
+Words are letters and digits in lower case; dots inside numbers belong to them.
 """
 
 from __future__ import annotations
 
+from itertools import product
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lendmark.llm.staging import with_values
+
 WINDOW = 4
-# Orders of the pairs' hashes: exclusive-or with these turns the order around.
-BANDS = (0, 0x5555555555555555, 0x2AAAAAAAAAAAAAAA)
+BANDS = 12
+# Bands that notice texts use; they have many windows, so that few bands find them.
+NOTICE_BANDS = 3
+# Words before and behind a pair that may belong to the same name.
+AROUND = 24
 
 # Notice texts of common licenses; those that name their license are found by the name.
 TEMPLATES = {
@@ -87,60 +96,84 @@ def _license_of(name: Column) -> Column:
     return found
 
 
-def _named(docs: DataFrame) -> DataFrame:
-    """``doc_id, license, at, percent`` of the licenses named in ``docs``."""
-    # Dots inside numbers and at ends of sentences stay, so that versions end where they end in the text.
-    plain = F.regexp_replace(F.lower("text"), r"(?!(?<=\d)\.\d)(?!(?<!\bv)[.!?](?:\s|$))[^\p{L}\p{N}]+", " ")
-    likely = docs.where(F.col("text").rlike(r"(?i)licen[sc]e|apache|artistic|[gme]pl|eupl|cddl|bsl|cc|creative|bsd"))
-    names = likely.select("doc_id", plain.alias("plain")).withColumn("name", F.explode(F.array_distinct(F.regexp_extract_all("plain", F.lit(f"({NAMED})"), F.lit(1)))))
-    before = F.call_function("substring_index", F.col("plain"), F.col("name"), F.lit(1))
-    at = F.regexp_count(before, F.lit(r"[\p{L}\p{N}]+"))
-    return names.select("doc_id", _license_of(F.col("name")).alias("license"), at.alias("at"), F.lit(100.0).alias("percent"))
+# Pairs of words of which every name behind ``LEAD`` has one.
+_SHORT_NAMES = ("gpl", "lgpl", "agpl", "mpl", "epl", "cddl", "eupl", "bsl")
+_NUMBERS = ("", *[f"{v}{n}" for v in ("", "v") for n in ("1", "1.0", "1.1", "1.2", "2", "2.0", "2.1", "3", "3.0")])
+_SINGLE = ("apache", "artistic", "cc", "cc0", "creative", "unlicense", "mit", "isc", "zlib", *map("".join, product(_SHORT_NAMES, _NUMBERS)))
+NAME_PAIRS = [
+    *product(("under", "of", "to", "identifier", "a", "an", "the", "terms", "conditions", "and", "either", "gnu"), _SINGLE),
+    *product(("public", "software", "distribution", "apache", "artistic", "mit", "expat", "x11", "isc", "zlib", "bsd", "style", "general", "union"), ("license", "licence")),
+    ("clause", "bsd"), ("bsd", "3"), ("bsd", "2"),
+]
+
+# Splits words, but not numbers such as 2.0; a mark that ends a sentence stays at its word.
+_BETWEEN = r"(?!(?<=\d)\.\d)(?!(?<!\bv)[.!?](?:\s|$))[^\p{L}\p{N}]+"
+
+
+def _words(text: str) -> Column:
+    return F.array_remove(F.split(F.lower(text), _BETWEEN), "")
+
+
+def _pair(one: Column, two: Column) -> Column:
+    """A hash of two words, without the marks that end sentences."""
+    return F.xxhash64(F.rtrim(one, F.lit(".!?")), F.rtrim(two, F.lit(".!?")))
 
 
-def _pairs(texts: DataFrame, text: str) -> DataFrame:
-    """``texts`` with ``pairs``: a hash of every two words in a row."""
-    words = F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda w: w != "")
-    hashed = texts.withColumn("_words", F.transform(words, lambda w: F.xxhash64(w)))
-    # Both slices stand in one expression, so the words are hashed once.
-    following = F.slice("_words", 2, F.greatest(F.size("_words") - 1, F.lit(0)))
-    pairs = F.zip_with(F.slice("_words", 1, F.greatest(F.size("_words") - 1, F.lit(0))), following, lambda a, b: F.xxhash64(a, b))
-    return hashed.withColumn("pairs", pairs).drop("_words")
+def _pairs(words: Column) -> Column:
+    return F.transform(F.sequence(F.lit(1), F.greatest(F.size(words) - 1, F.lit(1))), lambda i: _pair(F.get(words, i - 1), F.get(words, i)))
 
 
-def _bands(step: int) -> Column:
-    """``(at, band, least)`` of every window, from each ``step``-th pair on."""
-    n = WINDOW - 1
-    starts = F.sequence(F.lit(0), F.size("pairs") - n, F.lit(step))
+def _least(pairs: list[Column]) -> Column:
+    """For every band the least pair, each time after turning the bits of all pairs a little further."""
+    turned = [[F.shiftleft(p, n).bitwiseOR(F.shiftrightunsigned(p, 64 - n)) for p in pairs] for n in range(1, 5 * BANDS, 5)]
+    return F.array(*[F.least(*band) if len(band) > 1 else band[0] for band in turned])
 
-    def keys(i: Column) -> Column:
-        own = [F.get("pairs", i + j) for j in range(n)]
-        return F.array(*[F.struct(i.alias("at"), F.lit(b).alias("band"), F.least(*[x.bitwiseXOR(F.lit(turn)) for x in own]).alias("least")) for b, turn in enumerate(BANDS)])
 
-    return F.when(F.size("pairs") >= n, F.flatten(F.transform(starts, keys)))
+def _windows(texts: DataFrame) -> DataFrame:
+    """``texts`` (with ``words``) once for every window: its place ``at``, ``band`` and ``least``."""
+    starts = F.sequence(F.lit(0), F.greatest(F.size("words") - WINDOW, F.lit(0)))
+    placed = texts.withColumn("at", F.explode(starts))
+    each = [_pair(F.get("words", F.col("at") + j), F.get("words", F.col("at") + j + 1)).alias(f"pair{j}") for j in range(WINDOW - 1)]
+    return placed.select("*", *each).select(*placed.columns, F.posexplode(_least([F.col(f"pair{j}") for j in range(WINDOW - 1)])).alias("band", "least"))
 
 
 def find_licenses(docs: DataFrame, templates: dict[str, str] | None = None, *, percent: int = 80) -> DataFrame:
     """``doc_id, license, at, percent``: one row per document and license notice in it.
 
     ``docs`` needs ``doc_id`` and ``text``.  A notice text counts where at least ``percent``
-    of its word pairs stand within twice its length; ``at`` is the first word pair of the
-    first window that led to it, or the first word of the phrase that names a license.
-    With ``templates`` of your own, only these are looked for.  Templates need ``WINDOW + 1`` words.  Empty and null
-    texts have no notices, and rows repeating a ``doc_id`` count as one document.
+    of its word pairs stand within twice its length.  ``at`` counts the words before the
+    first window that led to it, or before the phrase that names a license.
+    With ``templates`` of your own, only these are looked for; they need ``WINDOW`` words.
+    Empty and null texts have no notices, and rows repeating a ``doc_id`` count as one document.
     """
     spark = docs.sparkSession
-    known = _pairs(spark.createDataFrame(list((templates or TEMPLATES).items()), "license string, notice string"), "notice")
-    known = known.select("license", F.array_distinct("pairs").alias("wanted"), F.size("pairs").alias("length"), F.inline(_bands(1)))
-    known = known.select("license", "wanted", "length", F.col("at").alias("inside"), "band", "least")
-    windows = _pairs(docs.select("doc_id", "text"), "text").select("doc_id", "pairs", F.explode(_bands(2)).alias("window"))
-    windows = windows.select("doc_id", "pairs", "window.*")
-    found = windows.join(F.broadcast(known), ["band", "least"])
-    # The template's length before and behind the place where it should begin.
-    begin = F.greatest(F.col("at") - F.col("inside") - F.floor(F.col("length") / 2), F.lit(0)).cast("int")
-    near = F.slice("pairs", begin + 1, 2 * F.col("length"))
-    share = 100 * F.size(F.array_intersect("wanted", near)) / F.size("wanted")
-    found = found.select("doc_id", "license", "at", share.alias("percent")).where(F.col("percent") >= percent)
+    notices = spark.createDataFrame(list((templates or TEMPLATES).items()), "license string, notice string").withColumn("words", _words("notice"))
+    notices = _windows(notices.withColumn("wanted", F.array_distinct(_pairs(F.col("words"))))).where(F.col("band") < NOTICE_BANDS)
+    known = notices.select("least", "license", "wanted", F.size("words").alias("length"), F.col("at").alias("inside"))
     if templates is None:
-        found = found.union(_named(docs))
-    return found.groupBy("doc_id", "license").agg(F.min("at").alias("at"), F.max("percent").alias("percent"))
+        names = spark.createDataFrame(NAME_PAIRS, "one string, two string").select(F.explode(_least([_pair(F.col("one"), F.col("two"))])).alias("least"))
+        known = known.unionByName(names.distinct(), allowMissingColumns=True)
+    # The templates are a constant of some ten thousand rows.
+    found = _windows(docs.select("doc_id", _words("text").alias("words"))).join(F.broadcast(known), "least")
+    # A notice's length before and behind the place where it should begin, or the words around a name.
+    behind = F.coalesce(F.col("inside") + F.floor(F.col("length") / 2), F.lit(AROUND)).cast("int")
+    begin = F.greatest(F.col("at") - behind, F.lit(0))
+    near = F.slice("words", begin + 1, F.coalesce(2 * F.col("length"), F.lit(2 * AROUND + WINDOW)))
+    found = with_values(found, begin=begin, near=near).drop("words")
+
+    share = 100 * F.size(F.array_intersect("wanted", _pairs(F.col("near")))) / F.size("wanted")
+    around = F.array_join("near", " ")
+    phrases = F.array_distinct(F.regexp_extract_all(around, F.lit(f"({NAMED})"), F.lit(1)))
+    is_notice = F.col("license").isNotNull()
+    found = found.withColumn("name", F.explode(F.when(is_notice, F.array(F.lit(""))).otherwise(phrases)))
+    before = F.size(F.split(F.call_function("substring_index", around, F.col("name"), F.lit(1)), " ")) - 1
+    held = found.select(
+        "doc_id",
+        F.coalesce("license", _license_of(F.col("name"))).alias("license"),
+        F.when(is_notice, F.col("at")).otherwise(F.col("begin") + before).alias("at"),
+        F.when(is_notice, share).otherwise(100.0).alias("percent"),
+        # A name that begins later may be cut off here; it has windows of its own.
+        (is_notice | (before <= AROUND + WINDOW)).alias("whole"),
+    )
+    held = held.where(F.col("whole") & (F.col("percent") >= percent))
+    return held.groupBy("doc_id", "license").agg(F.min("at").alias("at"), F.max("percent").alias("percent"))
