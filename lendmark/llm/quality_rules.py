@@ -1,11 +1,11 @@
 """Quality rules whose cutoffs come with a guarantee on wrongly rejected documents.
 
-``text_statistics`` measures each text.  ``learn_cutoffs`` turns a labelled
-holdout into one cutoff per stratum and measure: cutoffs are tried from lenient
-to strict, and one is admitted only while an exact binomial test shows, at the
-stated confidence, that it rejects at most ``risk`` of the good documents.
-Testing in a fixed order needs no correction between the cutoffs of one measure;
-strata and measures share the error probability (Bonferroni).
+``text_statistics`` measures each text.  ``learn_cutoffs`` turns a labelled holdout into one
+cutoff per stratum and measure.  A third of the holdout proposes the cutoffs, and the rest
+proves them: measures are added one by one, the least harmful first, for as long as an exact
+binomial test shows, at the stated confidence, that all of them together reject at most
+``risk`` of the good documents.  Testing in an order fixed beforehand needs no correction
+within a stratum; the strata share the error probability (Bonferroni).
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from lendmark.llm.staging import stored
 from lendmark.llm.textscan import blocks, split_words, window_hashes, word_hashes
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words", "n_capitals", "n_digits", "n_marks")
@@ -106,36 +107,64 @@ def learn_cutoffs(holdout: DataFrame, *, risk: float = 0.05, confidence: float =
     """``(stratum, <measure>...)``: a document is rejected where a measure exceeds its cutoff.
 
     ``holdout`` has a ``stratum`` (a small set of groups, such as languages), the
-    statistics and ``good`` (boolean; null rows are ignored).  Of the cutoffs proven
-    safe, the one that best separates the holdout is taken, the most lenient among
-    equals.  A stratum with too few good documents to prove anything gets no cutoff
-    (null) and rejects nothing.
+    statistics and ``good`` (boolean; null rows are ignored).  At most ``risk`` of a stratum's
+    good documents exceed any of its cutoffs.  A measure that is not proven safe gets no
+    cutoff (null) and rejects nothing, as do all measures of a stratum with too few good documents.
     """
     spark = holdout.sparkSession
+    # Equal documents fall into the same part, so that copies prove nothing about each other.
+    proposes = (F.pmod(F.xxhash64(*COUNTS), F.lit(3)) == 0).alias("proposes")
+    holdout = stored(holdout.where("good is not null").select("stratum", "good", proposes, *COUNTS), "holdout")
     level = F.explode(F.array(*[F.struct(F.lit(m).alias("measure"), F.ceil(measure(m) * STEPS).alias("level")) for m in MEASURES])).alias("x")
-    counted = holdout.where("good is not null").select("stratum", "good", level).groupBy("stratum", "good", "x.measure", "x.level").count()
-    found = defaultdict(lambda: np.zeros((2, STEPS + 2), np.int64))
+    counted = holdout.where("proposes").select("stratum", "good", level).groupBy("stratum", "good", "x.measure", "x.level").count()
+    levels = defaultdict(lambda: np.zeros((2, STEPS + 2), np.int64))
     for row in counted.collect():
-        found[row["stratum"], row["measure"]][int(row["good"]), min(row["level"], STEPS + 1)] += row["count"]
-    cutoffs: dict = {stratum: {} for stratum, _ in found}
-    for (stratum, name), levels in found.items():
-        cutoffs[stratum][name] = _cutoff(levels, risk, (1 - confidence) / len(found))
-    rows = [(stratum, *[c.get(m) for m in MEASURES]) for stratum, c in cutoffs.items()]
+        levels[row["stratum"], row["measure"]][int(row["good"]), min(row["level"], STEPS + 1)] += row["count"]
+    proposed = defaultdict(list)
+    for (stratum, name), found in sorted(levels.items(), key=lambda x: x[0][1]):
+        if best := _proposal(found, risk / 2):
+            proposed[stratum].append((*best, name))
+    ranked = {stratum: {name: (rank, cutoff) for rank, (_, _, cutoff, name) in enumerate(sorted(found))} for stratum, found in proposed.items()}
+
     kind = holdout.schema["stratum"].dataType.simpleString()
+    nothing = (None, None)
+    rows = [(stratum, *[x for m in MEASURES for x in found.get(m, nothing)]) for stratum, found in ranked.items()]
+    limits = spark.createDataFrame(rows, f"_stratum {kind}, " + ", ".join(f"_rank_{m} int, _{m} double" for m in MEASURES))
+    good = holdout.where("good and not proposes").join(F.broadcast(limits), F.col("stratum").eqNullSafe(F.col("_stratum")))
+    first = F.least(*[F.when(measure(m) > F.col(f"_{m}"), F.col(f"_rank_{m}")).otherwise(len(MEASURES)) for m in MEASURES])
+    rejected = defaultdict(lambda: np.zeros(len(MEASURES) + 1, np.int64))
+    for row in good.groupBy("stratum", first.alias("first")).count().collect():
+        rejected[row["stratum"]][row["first"]] = row["count"]
+    proven = {stratum: _proven(rejected[stratum], risk, (1 - confidence) / len(ranked)) for stratum in ranked}
+    rows = [(stratum, *[found[m][1] if m in found and found[m][0] < proven[stratum] else None for m in MEASURES]) for stratum, found in ranked.items()]
     return spark.createDataFrame(rows, f"stratum {kind}, " + ", ".join(f"{m} double" for m in MEASURES))
 
 
-def _cutoff(levels: np.ndarray, risk: float, error: float) -> float | None:
-    """``levels[good, i]`` documents measure more than (i - 1) / STEPS and at most i / STEPS."""
+def _proposal(levels: np.ndarray, share: float) -> tuple[float, int, float] | None:
+    """``(share of good documents lost, -(bad - good lost), cutoff)`` of the cutoff that separates best.
+
+    ``levels[good, i]`` documents measure more than (i - 1) / STEPS and at most i / STEPS.
+    The cutoff loses at most ``share`` of the good ones.  Of cutoffs that reject the same
+    documents it is a lenient one, a quarter of the way down, as other bad ones may measure less.
+    """
     above = levels[:, ::-1].cumsum(axis=1)[:, ::-1]
-    n_good, best, cutoff = int(above[1, 0]), 0, None
-    for i in range(STEPS, -1, -1):
-        bad, good = int(above[0, i + 1]), int(above[1, i + 1])
-        if good > risk * n_good or n_good == 0 or binomial_tail(good, n_good, risk) > error:
-            break
-        if bad - good > best:
-            best, cutoff = bad - good, i / STEPS
-    return cutoff
+    bad, good = above[0, 1:], above[1, 1:]
+    allowed = good <= share * above[1, 0]
+    gain = np.where(allowed, bad - good, 0)
+    if gain.max() <= 0 or above[1, 0] == 0:
+        return None
+    top = len(gain) - 1 - int(gain[::-1].argmax())
+    same = np.flatnonzero((bad == bad[top]) & (good == good[top]))
+    return float(good[top] / above[1, 0]), -int(gain[top]), int(top - (top - same[0]) // 4) / STEPS
+
+
+def _proven(rejected: np.ndarray, risk: float, error: float) -> int:
+    """How many measures, in their order, are safe together; ``rejected[i]`` good documents exceed the i-th and none before."""
+    n_good, lost = int(rejected.sum()), rejected.cumsum()
+    for i in range(len(MEASURES)):
+        if n_good == 0 or lost[i] > risk * n_good or binomial_tail(int(lost[i]), n_good, risk) > error:
+            return i
+    return len(MEASURES)
 
 
 def verdicts(measured: DataFrame, cutoffs: DataFrame) -> DataFrame:
@@ -161,7 +190,7 @@ def judge_documents(docs: DataFrame, labels: DataFrame, **limits: float) -> Data
     documents that pass the base rules.  One row per input row.
     """
     measured = docs.select("doc_id", F.col("lang").alias("stratum"), text_statistics("text").alias("s")).select("doc_id", "stratum", "s.*")
-    measured = measured.withColumn("base_failed", base_failed()).checkpoint()
+    measured = stored(measured.withColumn("base_failed", base_failed()), "measured")
     cutoffs = document_cutoffs(measured, labels, **limits)
     judged = verdicts(measured, cutoffs)
     return judged.withColumn("kept", F.col("kept") & ~F.col("base_failed")).drop("stratum")

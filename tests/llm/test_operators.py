@@ -21,7 +21,7 @@ from lendmark.llm.near_duplicates import drop_near_duplicates, near_duplicates
 from lendmark.llm.packing import pack_documents, piece_lengths
 from lendmark.llm.personal_data import find_personal_data, pattern_spans
 from lendmark.llm.quality_model import score_quality
-from lendmark.llm.quality_rules import binomial_tail, judge_documents, keep_good_documents
+from lendmark.llm.quality_rules import COUNTS, MEASURES, binomial_tail, judge_documents, keep_good_documents, learn_cutoffs, verdicts
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, class string, row string"
 
@@ -169,6 +169,23 @@ def test_quality_rules_and_model(spark):
     assert binomial_tail(0, 10, 0.5) == pytest.approx(0.5**10)
 
 
+def test_quality_rules_limit_what_all_measures_reject_together(spark):
+    """Made-up counts: each measure alone loses 2% of the good documents, all six together 12%."""
+    kinds = list(MEASURES.values())
+    rows = []
+    for i in range(12_000):
+        good = i % 4 > 0
+        high = i // 4 % 50 if good else i // 4 % 6
+        counts = {name: 100 + i for name in ("n_words", "word_chars", "n_lines")} | {part: 90 if k == high else 0 for k, (part, _) in enumerate(kinds)}
+        rows.append((["x", None][i // 4 % 2 if not good else i % 2], good, *[counts[c] for c in COUNTS]))
+    holdout = spark.createDataFrame(rows, "stratum string, good boolean, " + ", ".join(f"{c} long" for c in COUNTS))
+    judged = verdicts(holdout, learn_cutoffs(holdout)).groupBy("stratum", "good").agg(F.avg(F.when(F.col("kept"), 0).otherwise(1))).collect()
+    share = {(stratum, good): lost for stratum, good, lost in judged}
+    assert len(share) == 4
+    for stratum in ("x", None):
+        assert 0 < share[stratum, True] <= 0.05 and share[stratum, False] > 0.1
+
+
 def test_personal_data(spark):
     text = "ü mail a.b@c.example.org, 10.0.0.1 or 4111 1111 1111 1111; call +1 (415) 555-0137 not 999.1.1.1"
     assert [(k, text[a:b]) for a, k, b in pattern_spans(text)] == [
@@ -250,6 +267,19 @@ def test_licenses_by_name_and_version(spark):
     assert (0, "Apache-2.0", 2) in found
 
 
+def test_licenses_in_other_surroundings_and_slightly_changed(spark):
+    """One word of each notice changed, and names between words of all kinds."""
+    notices = []
+    for text in TEMPLATES.values():
+        words = text.split()
+        notices += [" ".join(words[:i] + ["changed"] + words[i + 1 :]) for i in range(len(words))]
+    names = [" ".join([*_words(5, i), "released under the MIT License", *_words(5, 1000 + i)]) for i in range(300)]
+    names += [" ".join([*_words(5, i), "distributed under GPLv3", *_words(5, 1000 + i)]) for i in range(300, 600)]
+    found = {r.doc_id: r.license for r in find_licenses(_docs(spark, names + notices)).collect()}
+    assert [found.get(i) for i in range(600)] == ["MIT"] * 300 + ["GPL-3.0"] * 300
+    assert len(found) == len(names) + len(notices)
+
+
 def test_fingerprints(spark):
     base = _words(600, 5)
     rows = [(" ".join(base), " ".join(base)), (" ".join(base), " ".join(_words(50, 6) + base)), (" ".join(base), " ".join(_words(600, 7))), (None, ""), ("a", "a b")]
