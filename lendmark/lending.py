@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from lendmark.functions.expressions import ISO_DATE_PATTERN, difference, market_value, relative_change
 from lendmark.operators.joins import DEFAULT_BROADCAST_ROWS, asof_keys, keep_all_left, lookup_left
 from lendmark.sources.schemas import BORROWER_COLUMNS, PLEDGE_FEED_COLUMNS, QUOTE_FEED_COLUMNS
+from lendmark.sources.workspace import stored
 
 QUOTE_KEY = ["symbol", "date"]
 QUOTE_MEASURES = ["high", "low", "open", "price", "volume"]
@@ -187,7 +188,8 @@ def collateral_value_asof(
     Plan: the as-of match is resolved on the distinct (symbol, date) keys of
     the pledges -- bounded by tickers x days however many pledges there are --
     then joined back to the positions with one equi-join, like the exact-day
-    valuation.  No range join and no per-pledge window.
+    valuation.  No range join and no per-pledge window.  The matched keys are
+    stored, so that checking their size does not read the pledges again.
     """
     pos = positions(borrowers, pledges, broadcast_rows=broadcast_rows)
     q = quotes.select(*QUOTE_FEED_COLUMNS)
@@ -195,8 +197,9 @@ def collateral_value_asof(
         F.col("symbol").isNotNull() & F.col("date").rlike(ISO_DATE_PATTERN)
     )
     quote_keys = q.select("symbol", "date").where(F.col("date").isNotNull())
-    matched = asof_keys(wanted, quote_keys, "symbol", "date", "quote_date").where(
-        F.col("quote_date").isNotNull()
+    matched = stored(
+        asof_keys(wanted, quote_keys, "symbol", "date", "quote_date").where(F.col("quote_date").isNotNull()),
+        "asof_keys",
     )
     asof_quotes = matched.join(
         q.withColumnRenamed("date", "quote_date"), ["symbol", "quote_date"], "inner"

@@ -4,7 +4,7 @@ The fact tables (pledged positions) grow with the data and are skewed: one
 ticker or one client may carry a large share of all rows.  The lookups they
 join against are either bounded lookup data (quotes) or another growing
 table (the client master).  These operators keep the large side streaming,
-broadcast only what a row count proves small, and leave hot keys to Spark's
+broadcast only what is measured to be small, and leave hot keys to Spark's
 adaptive skew-join splitting, which is only possible when the large side is
 the streamed (left) side of an inner or left-outer join.
 """
@@ -15,9 +15,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
-# Broadcast a lookup only when it has at most this many rows (checked, not assumed).
+# Broadcast a lookup only when it has at most this many rows and bytes (checked, not assumed).
 DEFAULT_BROADCAST_ROWS = 2_000_000
+MAX_BROADCAST_BYTES = 512 << 20
 
 
 def broadcast_bound(df: DataFrame) -> int:
@@ -27,13 +29,21 @@ def broadcast_bound(df: DataFrame) -> int:
     return int(value) if value else DEFAULT_BROADCAST_ROWS
 
 
+def measured_size(df: DataFrame) -> tuple[int, int]:
+    """Rows of ``df`` and roughly their bytes: the lengths of texts, and eight bytes a column."""
+    texts = [F.coalesce(F.octet_length(F.col(f"`{f.name}`")), F.lit(0)) for f in df.schema if isinstance(f.dataType, StringType)]
+    length = sum(texts, F.lit(8 * len(df.columns))).cast("bigint")
+    row = df.agg(F.count(F.lit(1)), F.coalesce(F.sum(length), F.lit(0))).first()
+    return row[0], row[1]
+
+
 def bounded_broadcast(df: DataFrame, max_rows: int | None = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Mark ``df`` for broadcast if it has at most ``max_rows`` rows (the
-    default takes the session's bound, see ``broadcast_bound``).
+    default takes the session's bound, see ``broadcast_bound``) and
+    ``MAX_BROADCAST_BYTES`` bytes.
 
-    The size is measured, not assumed: the rows are counted (on a stored table
-    the count reads no column data).  Nothing is cached, so a large lookup costs one pruned scan
-    and is never materialised.  Beyond the bound ``df`` is returned unchanged
+    The size is measured, not assumed.  Nothing is cached, so a large lookup costs one pruned scan
+    and is never materialised.  Beyond the bounds ``df`` is returned unchanged
     and the join falls back to a shuffled join that adaptive execution can
     split on skewed keys.  ``max_rows=None`` never broadcasts.
     """
@@ -41,7 +51,8 @@ def bounded_broadcast(df: DataFrame, max_rows: int | None = DEFAULT_BROADCAST_RO
         return df
     if max_rows == DEFAULT_BROADCAST_ROWS:
         max_rows = broadcast_bound(df)
-    return F.broadcast(df) if df.count() <= max_rows else df
+    rows, size = measured_size(df)
+    return F.broadcast(df) if rows <= max_rows and size <= MAX_BROADCAST_BYTES else df
 
 
 def keep_all_left(

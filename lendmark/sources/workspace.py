@@ -12,8 +12,9 @@ from __future__ import annotations
 
 import hashlib
 import os
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 _when_unset = None
@@ -61,3 +62,17 @@ def output_dir_for(spark: SparkSession, job: str, source: str) -> str:
     place = source if "://" in source else os.path.abspath(source)
     digest = hashlib.sha1(place.encode("utf-8")).hexdigest()[:12]
     return shared_path(spark, job, digest)
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df``, written under the shared folder and read back, so that it is worked out once.
+
+    Any executor can read the files, so losing one costs no earlier work.  They are
+    deleted when the session ends.
+    """
+    spark = df.sparkSession
+    path = shared_path(spark, "stored", name, uuid.uuid4().hex)
+    df.write.parquet(path)
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    place.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(place)
+    return spark.read.schema(df.schema).parquet(path)

@@ -9,6 +9,7 @@ from contextlib import contextmanager
 from pyspark.sql import functions as F
 
 from lendmark import analytics, lending
+from lendmark.operators import joins
 from tests.sql_check import assert_same_rows, spark_rows
 
 
@@ -81,3 +82,12 @@ def test_hot_client_is_split_not_funnelled(spark):
     assert_same_rows(got, expected, "skewed")
     assert "SortMergeJoin" in final_plan and "skew=true" in final_plan
     assert "skew=true" in semi_plan
+
+
+def test_lookups_of_few_but_long_rows_are_not_broadcast(spark, monkeypatch):
+    lookup = spark.createDataFrame([(i, "x" * 1000, None) for i in range(50)], "id int, name string, note string")
+    assert joins.measured_size(lookup) == (50, 50 * (1000 + 3 * 8))
+    assert joins.measured_size(lookup.limit(0)) == (0, 0)
+    assert joins.bounded_broadcast(lookup) is not lookup
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 50_000)
+    assert joins.bounded_broadcast(lookup) is lookup
