@@ -1,27 +1,13 @@
-"""Intermediate results that are worked out once and then used several times."""
+"""Values and intermediate results that are worked out once and then used several times."""
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lendmark.sources.workspace import shared_path
-
+from lendmark.sources.workspace import stored
 
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """``df``, written as Parquet and read back, so that nothing is worked out twice.
-
-    Any executor can read the files, so losing one costs no earlier work.  They are
-    deleted when the session ends.
-    """
-    spark = df.sparkSession
-    path = shared_path(spark, "stored", name, uuid.uuid4().hex)
-    df.write.parquet(path)
-    place = spark._jvm.org.apache.hadoop.fs.Path(path)
-    place.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(place)
-    return spark.read.schema(df.schema).parquet(path)
+__all__ = ["stored", "with_values"]
 
 
 def with_values(df: DataFrame, **columns: Column) -> DataFrame:
