@@ -2,7 +2,8 @@
 
 A document's token ids are cut into pieces of the longest sequence length, and the
 rest into pieces by its binary digits, longest first.  Each piece is a sequence of
-its own: nothing is padded, and a trainer batches sequences of equal length.
+its own: nothing is padded.  Each task writes its sequences in buckets of equal
+length, shortest first, so a trainer reads whole batches of one length in a row.
 """
 
 from __future__ import annotations
@@ -131,6 +132,7 @@ def pack_documents(docs: DataFrame, *, tokenizer: str | None = None, longest: in
     ``end_id``, which closes every document.  ``ids`` holds the tokens as little-endian
     unsigned 32-bit numbers, ``start`` the document's tokens before them.  ``offset`` is
     the place in the sequence, always 0.  Every input row is packed, also repeated ones.
+    Within a partition, sequences of equal length stand together and have adjoining ids.
     ``tokenizer`` is a tokenizer file all executors can read (default: the file
     ``word_bpe_49k.json`` in the folder that TOKENIZER_DIR names) whose tokens never span
     spaces.
@@ -157,4 +159,5 @@ def pack_documents(docs: DataFrame, *, tokenizer: str | None = None, longest: in
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     packed = docs.select("doc_id", "text").mapInArrow(pack, f"doc_id {kind}, start bigint, length bigint, ids binary, doc_tokens bigint")
+    packed = packed.sortWithinPartitions("length", "doc_id", "start")
     return packed.withColumn("sequence_id", F.monotonically_increasing_id()).withColumn("offset", F.lit(0).cast("bigint"))

@@ -19,7 +19,7 @@ from lendmark.llm.line_dedup import drop_repeated_passages
 from lendmark.llm.mixing import mix_sources, take_mix
 from lendmark.llm.near_duplicates import drop_near_duplicates, near_duplicates
 from lendmark.llm.packing import pack_documents, piece_lengths
-from lendmark.llm.personal_data import find_personal_data, pattern_spans
+from lendmark.llm.personal_data import LABELLED_LINES, ShapeModel, _shape, find_personal_data, pattern_spans
 from lendmark.llm.quality_model import score_quality
 from lendmark.llm.quality_rules import COUNTS, MEASURES, binomial_tail, judge_documents, keep_good_documents, learn_cutoffs, verdicts
 
@@ -76,6 +76,14 @@ def test_packing_round_trip(spark, odd_texts):
     assert piece_lengths(2048 + 5, 2048) == [2048, 4, 1]
 
 
+def test_packing_puts_equal_lengths_side_by_side(spark):
+    docs = _docs(spark, [" ".join(_words(n, n)) for n in range(1, 90)]).repartition(3)
+    rows = pack_documents(docs, longest=64).withColumn("part", F.spark_partition_id()).collect()
+    for _, part in itertools.groupby(sorted(rows, key=lambda r: r.sequence_id), key=lambda r: r.part):
+        lengths = [r.length for r in part]
+        assert lengths == sorted(lengths)
+
+
 def test_line_dedup_keeps_first_passages(spark):
     passage = "first line\nsecond line\n\nthird line"
     texts = [f"intro\n{passage}\nend", f"other\n{passage}\ntail", "first line\nsecond line", None, "", passage]
@@ -197,6 +205,38 @@ def test_personal_data(spark):
     assert not any(found[i].model_spans or found[i].pattern_spans for i in (1, 2, 3, 4))
 
 
+# Made up for the test, in the model's training format; none of these lines trains it.
+UNSEEN_LINES = """
+you can write to {email m.okafor@post.example.org} or call {phone (089) 555-0142} any time
+the old address {email admin@localhost} still works
+ring {phone 212-555-0164} or {phone +1 (212) 555-0165} after six
+their office line {phone (312) 555-0118} is busy
+leave a message at {phone 555-0147} tonight
+he lost card {card 4242 4242 4242 4242} on the train
+charge {card 5555-5555-5555-4444} instead of {card 378734493671000}
+requests from {ip 203.0.113.9} were blocked for 15 minutes
+hosts {ip 192.0.2.44} and {ip 198.51.100.77} share 1 disk
+release 4.12.0 fixed 31 faults and 2 leaks
+the match ended 4-2 after 120 minutes
+we sold 12,500 units at 3.99 each in 2021
+rooms (14) and (15) are closed until 2025-03-01
+trains leave at 08:15 and 09:45 from platform 7
+invoice 20394 covers 3 chairs and 12 lamps
+thanks to @everyone who came
+""".strip().split("\n")
+
+
+def test_shape_model_on_lines_it_was_not_trained_on():
+    model, right, marked, true = ShapeModel(LABELLED_LINES), 0, 0, 0
+    for words, gold in map(ShapeModel._read, UNSEEN_LINES):
+        scores = np.stack([model.weights[list(_shape(word))].sum(axis=0) for word in words])
+        edge = np.array([False])
+        tags = model.decode(scores, np.array([0]), np.array([len(words)]), edge, edge)
+        right += int(((tags == gold) & (tags > 0)).sum())
+        marked, true = marked + int((tags > 0).sum()), true + int((np.array(gold) > 0).sum())
+    assert right >= 0.9 * marked and right >= 0.9 * true
+
+
 def test_patterns_cope_with_long_runs_of_digits():
     assert pattern_spans("0" * 5000 + ".1.1.1") == [(0, 1, 5006)]
     assert pattern_spans("7" * 1_000_000) == []
