@@ -13,9 +13,9 @@
   quotes and restatements land.
 
 The last four run per micro-batch (``foreachBatch``).  Each batch adds its
-partial aggregates to a table as a partition of its own (``add_partials``): a
-retried batch replaces exactly its own contribution, and nothing written
-earlier is ever touched.  The current totals are the sums of all partials, so
+partial aggregates to a table as a partition of its own (``Partials``), so a
+retried batch replaces exactly its own contribution; now and then, earlier
+partitions are merged.  The current totals are the sums of all partials, so
 they are the same however the rows are batched, and a stop at any moment
 neither loses nor repeats rows.
 """
@@ -43,9 +43,9 @@ from lendmark.sources.schemas import (
     QUOTE_FEED_COLUMNS,
     QUOTES_SCHEMA,
 )
+from lendmark.streaming.partials import BATCH, Partials, sums_by
 
 DAY = "day"  # partition column: 'd' + the day text
-BATCH = "batch"  # partition column: the micro-batch id
 SECONDS_PER_DAY = 86_400
 
 
@@ -71,11 +71,6 @@ def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
         raise
 
 
-def add_partials(new: DataFrame, table: str, batch_id: int) -> None:
-    """Store one micro-batch's rows as the partition of ``table`` that is its own."""
-    _overwrite_partitions(new.withColumn(BATCH, F.lit(batch_id).cast("long")), table, BATCH)
-
-
 # ---------------------------------------------------------------- status ---
 
 
@@ -145,8 +140,8 @@ class DayExposure:
     def __init__(self, output_dir: str, close_after_days: int = 3):
         self.output_dir = output_dir
         self.close_after_days = close_after_days
-        self.partials = os.path.join(output_dir, "partials")
-        self.late = os.path.join(output_dir, "late_rows")
+        self.partials = Partials(os.path.join(output_dir, "partials"), sums_by(DAY, "symbol", "date", "client_id"))
+        self.late = Partials(os.path.join(output_dir, "late_rows"), sums_by(DAY, "date"))
         self.clock = os.path.join(output_dir, "clock")
         self.result = os.path.join(output_dir, "exposure")
 
@@ -170,14 +165,14 @@ class DayExposure:
             )
             .withColumn(DAY, _day_key())
         )
-        add_partials(partials, self.partials, batch_id)
+        self.partials.add(partials, batch_id)
         late = (
             rows.where(~F.col("_counted"))
             .groupBy("date")
             .agg(F.count(F.lit(1)).alias("late_rows"))
             .withColumn(DAY, _day_key())
         )
-        add_partials(late, self.late, batch_id)
+        self.late.add(late, batch_id)
         rows.unpersist()
         now = self._advance_clock(spark, batch.agg(F.max("received_at")).first()[0])
         self._emit_closed_days(spark, batch_id, now)
@@ -193,7 +188,7 @@ class DayExposure:
         return now
 
     def _emit_closed_days(self, spark: SparkSession, batch_id: int, now) -> None:
-        known = _read_or_none(spark, self.partials)
+        known = self.partials.read(spark)
         if now is None or known is None:
             return
         closing = F.timestamp_seconds(
@@ -231,7 +226,7 @@ class DayExposure:
     def read(self, spark: SparkSession) -> DataFrame:
         """The totals of every day with a counted row, closed or still open."""
         cols = ["symbol", "date", "positions", "total_quantity", "clients"]
-        partials = _read_or_none(spark, self.partials)
+        partials = self.partials.read(spark)
         if partials is None:
             return spark.createDataFrame(
                 [], "symbol string, date string, positions bigint, total_quantity bigint, clients bigint"
@@ -240,7 +235,7 @@ class DayExposure:
 
     def late_rows(self, spark: SparkSession) -> DataFrame:
         """Late rows dropped so far, per day."""
-        late = _read_or_none(spark, self.late)
+        late = self.late.read(spark)
         if late is None:
             return spark.createDataFrame([], "date string, late_rows bigint")
         return late.groupBy("date").agg(F.sum("late_rows").cast("bigint").alias("late_rows"))
@@ -258,7 +253,7 @@ class ClientDailyTotals:
         # The lookups are size-checked once, not in every micro-batch.
         self.client_ids = bounded_broadcast(borrowers.select("client_id"))
         self.quotes = bounded_broadcast(quotes.select(*QUOTE_FEED_COLUMNS))
-        self.partials = os.path.join(output_dir, "partials")
+        self.partials = Partials(os.path.join(output_dir, "partials"), sums_by("client_id", "date"))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         known = batch.select(*PLEDGE_FEED_COLUMNS).join(self.client_ids, "client_id", "left_semi")
@@ -274,7 +269,7 @@ class ClientDailyTotals:
             F.count("quantity").alias("qn"),
             F.sum(money_decimal("collateral_value")).alias("v"),
         )
-        add_partials(partials, self.partials, batch_id)
+        self.partials.add(partials, batch_id)
 
     def start(self, pledges: DataFrame, checkpoint: str) -> StreamingQuery:
         return (
@@ -286,7 +281,7 @@ class ClientDailyTotals:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """Every client's totals by day, from all batches so far."""
-        partials = _read_or_none(spark, self.partials)
+        partials = self.partials.read(spark)
         if partials is None:
             return spark.createDataFrame(
                 [],
@@ -321,12 +316,14 @@ class LoanMarginCalls:
     ):
         self.borrowers, self.quotes, self.loans = borrowers, quotes, loans
         self.limit, self.escalate_after, self.count_days = limit, escalate_after, count_days
-        self.partials = os.path.join(output_dir, "partials")
+        self.partials = Partials(os.path.join(output_dir, "partials"), sums_by("client_id", "date"))
         self.calls = os.path.join(output_dir, "calls")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        add_partials(daily_pledges(batch, self.quotes), self.partials, batch_id)
-        overwrite_parquet(self._current(batch.sparkSession.read.parquet(self.partials)), self.calls)
+        self.partials.add(daily_pledges(batch, self.quotes), batch_id)
+        partials = self.partials.read(batch.sparkSession)
+        if partials is not None:
+            overwrite_parquet(self._current(partials), self.calls)
 
     def _current(self, partials: DataFrame) -> DataFrame:
         latest = partials.agg(F.max("date")).first()[0]
@@ -362,10 +359,10 @@ class QuoteMoves:
     """
 
     def __init__(self, output_dir: str):
-        self.quotes = os.path.join(output_dir, "quotes")
+        self.quotes = Partials(os.path.join(output_dir, "quotes"), lending.latest_quotes)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        add_partials(lending.latest_quotes(batch.select(*QUOTE_COLUMNS)), self.quotes, batch_id)
+        self.quotes.add(lending.latest_quotes(batch.select(*QUOTE_COLUMNS)), batch_id)
 
     def start(self, quotes: DataFrame, checkpoint: str) -> StreamingQuery:
         return (
@@ -376,6 +373,6 @@ class QuoteMoves:
         )
 
     def read(self, spark: SparkSession) -> DataFrame:
-        stored = _read_or_none(spark, self.quotes)
+        stored = self.quotes.read(spark)
         quotes = spark.createDataFrame([], QUOTES_SCHEMA) if stored is None else stored.select(*QUOTE_COLUMNS)
         return lending.quote_price_change(lending.latest_quotes(quotes)).select(*lending.QUOTE_MOVE_COLUMNS)

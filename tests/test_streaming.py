@@ -15,6 +15,7 @@ from lendmark.sources.tables import load_table, load_tables
 from lendmark.streaming import jobs
 from lendmark.streaming.landing import checkpoint_dir, pledge_stream, quote_stream, run
 from lendmark.streaming.live_valuation import LiveValuation
+from lendmark.streaming.partials import Partials, sums_by
 from tests.sql_check import assert_matches_sql, assert_same_rows, spark_rows
 
 FILES = 6
@@ -112,10 +113,46 @@ def test_table_runners_and_rerun(spark, sf_small, scratch_dir, runner, sql):
 
 
 def test_retried_batch_counts_once(spark, scratch_dir):
-    table = os.path.join(scratch_dir, "partials")
+    table = Partials(os.path.join(scratch_dir, "partials"), sums_by("k"))
     for batch_id, n in [(0, 1), (1, 3), (1, 3), (2, 7)]:  # batch 1 is delivered again after a failure
-        jobs.add_partials(spark.createDataFrame([("a", n)], "k string, n bigint"), table, batch_id)
-    assert spark.read.parquet(table).agg(F.sum("n")).first()[0] == 11
+        table.add(spark.createDataFrame([("a", n)], "k string, n bigint"), batch_id)
+    assert table.read(spark).agg(F.sum("n")).first()[0] == 11
+
+
+def test_many_batches_leave_few_partitions(spark, scratch_dir):
+    path, kept = os.path.join(scratch_dir, "partials"), {}
+    table = Partials(path, sums_by("k"), merge_every=3)
+    assert table.read(spark) is None
+    for batch_id in [0, 1, 2, 3, 3, 4, 5, 5, 6, 7, 8, 9, 9, 10]:  # some are delivered twice
+        if batch_id == 7:
+            table = Partials(path, sums_by("k"), merge_every=3)  # a restart
+        rows = [] if batch_id in (0, 4) else [("a", batch_id, None), (None, 1, 2)]
+        table.add(spark.createDataFrame(rows, "k string, n int, m bigint"), batch_id)
+        kept[batch_id] = rows
+    every = [row for rows in kept.values() for row in rows]
+    stored = table.read(spark)
+    assert stored.select("batch").distinct().count() == 3  # the merged one, 9 and 10
+    assert stored.schema["n"].dataType.simpleString() == "int"
+    found = {r.k: (r.n, r.m) for r in stored.groupBy("k").agg(F.sum("n").alias("n"), F.sum("m").alias("m")).collect()}
+    assert found == {"a": (sum(n for k, n, _ in every if k), None), None: (len(every) // 2, len(every))}
+    with pytest.raises(ValueError):
+        table.add(spark.createDataFrame([("a", 1, 1)], "k string, n int, m bigint"), 0)
+
+
+@pytest.mark.parametrize("kind", ["exposure", "totals", "moves"])
+def test_totals_stay_right_when_batches_are_merged(spark, landing, odd_dir, scratch_dir, kind):
+    b, q = load_tables(spark, odd_dir, "borrowers", "quotes")
+    job, stream, sql = {
+        "exposure": lambda: (jobs.DayExposure(scratch_dir), pledge_stream, sp.STREAMING_SYMBOL_DAY_EXPOSURE_SQL),
+        "totals": lambda: (jobs.ClientDailyTotals(scratch_dir, b, q), pledge_stream, sp.STREAMING_CLIENT_DAILY_TOTALS_SQL),
+        "moves": lambda: (jobs.QuoteMoves(scratch_dir), quote_stream, sp.STREAMING_QUOTE_MOVES_SQL),
+    }[kind]()
+    table = job.quotes if kind == "moves" else job.partials
+    table.merge_every = 2
+    source = os.path.join(landing, "quotes_all" if kind == "moves" else "pledges_all")
+    run(job.start(stream(spark, source, 1), checkpoint_dir(scratch_dir, kind)))  # one file a batch
+    assert table.read(spark).where("batch = -1").count() > 0
+    assert_matches_sql(job.read(spark), sql, odd_dir, f"{kind} stream, merged")
 
 
 def _pledges(spark, rows):
