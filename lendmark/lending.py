@@ -119,6 +119,7 @@ def collateral_fluctuation(
     quotes: DataFrame,
     *,
     broadcast_rows=DEFAULT_BROADCAST_ROWS,
+    together: str | None = None,
 ) -> DataFrame:
     """Valued positions with their quote's move and the collateral fluctuation.
 
@@ -133,13 +134,18 @@ def collateral_fluctuation(
     equals the value.  It is a drift indicator, not profit and loss.
 
     Plan: the quote-with-move table is computed on the bounded quotes, then
-    joined once to the positions on (symbol, date).
+    joined once to the positions on (symbol, date).  With ``together``, rows of
+    equal values in that column are brought together, for a table partitioned by
+    it; what follows from other columns is worked out after that shuffle.
     """
     pos = positions(borrowers, pledges, broadcast_rows=broadcast_rows)
     qm = quotes_with_moves(quotes)
+    valued = lookup_left(pos, qm, QUOTE_KEY, broadcast_rows=broadcast_rows)
+    if together:
+        move = F.when(F.col("prev_close").isNotNull(), relative_change("low", "prev_close"))
+        valued = valued.drop("price_change").hint("rebalance", together).withColumn("price_change", move)
     return (
-        lookup_left(pos, qm, QUOTE_KEY, broadcast_rows=broadcast_rows)
-        .withColumn("collateral_value", market_value())
+        valued.withColumn("collateral_value", market_value())
         .withColumn("collateral_fluctuation", difference("collateral_value", "prev_close"))
         .select(*COLLATERAL_STATUS_COLUMNS)
     )

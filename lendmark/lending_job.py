@@ -98,17 +98,16 @@ def write_status_by_day(status: DataFrame, table_path: str, days: list[str] | No
     partitions are; a row that only marks the day takes the place of what a day
     without pledges had, and is never read back.
 
-    Rows are rebalanced by day first: adaptive execution splits a day that is
-    too large for one task (a hot day) and merges small ones, so each day gets
-    a few files near the advisory size instead of one file per task.
+    Rows should come day by day, as from ``status_for_days``, or each task
+    writes a file for every day.
     """
     rows = status.withColumn(DAY_PARTITION, F.concat(F.lit("d"), F.col("date"))).withColumn(DAY_MARK, F.lit(False))
     if days:
         marks = status.sparkSession.createDataFrame([(f"d{day}", True) for day in days], f"{DAY_PARTITION} string, {DAY_MARK} boolean")
         rows = rows.unionByName(marks, allowMissingColumns=True)
     (
-        rows.hint("rebalance", DAY_PARTITION)
-        .write.mode("overwrite")
+        rows.write.mode("overwrite")
+        .option("compression", "zstd")
         .option("partitionOverwriteMode", "static" if days is None else "dynamic")
         .partitionBy(DAY_PARTITION)
         .parquet(table_path)
@@ -129,8 +128,13 @@ def status_for_days(
     borrowers: DataFrame, pledges: DataFrame, quotes: DataFrame, days: list[str] | None = None
 ) -> DataFrame:
     """Collateral status rows, restricted to some valuation days if given (the
-    filter reaches the pledge scan)."""
+    filter reaches the pledge scan).
+
+    Rows are rebalanced by day: adaptive execution splits a day that is too
+    large for one task (a hot day) and merges small ones, so each day gets a
+    few files near the advisory size instead of one file per task.
+    """
     if days is None:
-        return lending.collateral_fluctuation(borrowers, pledges, quotes)
+        return lending.collateral_fluctuation(borrowers, pledges, quotes, together="date")
     p = pledges.where(F.col("date").isin(days))
-    return lending.collateral_fluctuation(borrowers, p, quotes).where(F.col("date").isin(days))
+    return lending.collateral_fluctuation(borrowers, p, quotes, together="date").where(F.col("date").isin(days))

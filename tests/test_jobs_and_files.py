@@ -198,3 +198,11 @@ def test_large_csv_without_line_breaks_is_split(spark, scratch_dir):
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
     assert parts[True] == 1 and parts[False] > 3
+
+
+def test_status_by_day_shuffles_no_derived_columns(spark, sf_small):
+    b, p, q = load_tables(spark, sf_small, "borrowers", "pledges", "quotes")
+    plan = lending_job.status_for_days(b, p, q)._jdf.queryExecution().optimizedPlan().toString()
+    above, below = plan.split("RebalancePartitions")
+    for column in ("collateral_value", "collateral_fluctuation", "price_change"):
+        assert column in above and column not in below
