@@ -43,7 +43,7 @@ from lendmark.sources.schemas import (
     QUOTE_FEED_COLUMNS,
     QUOTES_SCHEMA,
 )
-from lendmark.streaming.partials import BATCH, Partials, sums_by
+from lendmark.streaming.partials import BATCH, Partials, dealt, sums_by
 
 DAY = "day"  # partition column: 'd' + the day text
 SECONDS_PER_DAY = 86_400
@@ -154,9 +154,8 @@ class DayExposure:
         rows = batch.where(F.col("symbol").isNotNull() & is_iso_date("date")).withColumn(
             "_counted", F.col("received_at") < self._closing_time()
         )
-        rows.persist()
         partials = (
-            rows.where("_counted")
+            dealt(rows.where("_counted").select("symbol", "date", "client_id", "quantity"), "symbol", "date", "client_id")
             .groupBy("symbol", "date", "client_id")
             .agg(
                 F.count(F.lit(1)).alias("n"),
@@ -173,7 +172,6 @@ class DayExposure:
             .withColumn(DAY, _day_key())
         )
         self.late.add(late, batch_id)
-        rows.unpersist()
         now = self._advance_clock(spark, batch.agg(F.max("received_at")).first()[0])
         self._emit_closed_days(spark, batch_id, now)
 
@@ -202,11 +200,12 @@ class DayExposure:
             closed = closed.join(written, DAY, "left").where(F.col("touched") | F.col("written").isNull())
         # The days come from the table that is about to be written: settle them first.
         days = closed.select(DAY).checkpoint(eager=True)
-        _overwrite_partitions(self._totals(known.join(days, DAY, "left_semi")), self.result, DAY)
+        totals = self._totals(known.join(days, DAY, "left_semi"))
+        _overwrite_partitions(totals.hint("rebalance", DAY), self.result, DAY)
 
     @staticmethod
     def _totals(partials: DataFrame) -> DataFrame:
-        per_client = partials.groupBy(DAY, "symbol", "date", "client_id").agg(
+        per_client = dealt(partials, "symbol", "date", "client_id").groupBy(DAY, "symbol", "date", "client_id").agg(
             F.sum("n").alias("n"), F.sum("q").alias("q"), F.sum("qn").alias("qn")
         )
         return per_client.groupBy(DAY, "symbol", "date").agg(
@@ -288,7 +287,7 @@ class ClientDailyTotals:
                 "client_id bigint, date string, positions bigint, priced_positions bigint, "
                 "total_quantity bigint, total_value double",
             )
-        return partials.groupBy("client_id", "date").agg(
+        return dealt(partials, "client_id", "date").groupBy("client_id", "date").agg(
             F.sum("positions").cast("bigint").alias("positions"),
             F.sum("priced_positions").cast("bigint").alias("priced_positions"),
             F.when(F.sum("qn") > 0, F.sum("q")).cast("bigint").alias("total_quantity"),
@@ -327,7 +326,7 @@ class LoanMarginCalls:
 
     def _current(self, partials: DataFrame) -> DataFrame:
         latest = partials.agg(F.max("date")).first()[0]
-        daily = partials.groupBy("client_id", "date").agg(F.sum("value").alias("value"), F.sum("unpriced").alias("unpriced"))
+        daily = dealt(partials, "client_id", "date").groupBy("client_id", "date").agg(F.sum("value").alias("value"), F.sum("unpriced").alias("unpriced"))
         return margin_calls(loan_to_value(self.borrowers, daily, self.loans), latest, self.limit, self.escalate_after)
 
     def start(self, pledges: DataFrame, checkpoint: str) -> StreamingQuery:

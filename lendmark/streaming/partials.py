@@ -16,6 +16,16 @@ from pyspark.sql import functions as F
 BATCH = "batch"  # partition column: the micro-batch id, or MERGED
 MERGED = -1
 MERGE_EVERY = 16
+ROWS_PER_TASK = 500_000
+
+
+def dealt(rows: DataFrame, *keys: str) -> DataFrame:
+    """``rows`` dealt out by ``keys``, about ``ROWS_PER_TASK`` to a task, for grouping by these keys.
+
+    Stored partial results pack tightly: a file split of usual size can hold tens of millions of
+    groups, which grouping before the shuffle would all keep in one task's memory.
+    """
+    return rows.repartition(rows.count() // ROWS_PER_TASK + 1, *keys)
 
 
 def sums_by(*keys: str) -> Callable[[DataFrame], DataFrame]:
@@ -23,7 +33,7 @@ def sums_by(*keys: str) -> Callable[[DataFrame], DataFrame]:
 
     def merge(rows: DataFrame) -> DataFrame:
         sums = [F.sum(f.name).cast(f.dataType).alias(f.name) for f in rows.schema if f.name not in keys]
-        return rows.groupBy(*keys).agg(*sums)
+        return dealt(rows, *keys).groupBy(*keys).agg(*sums)
 
     return merge
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from lendmark.plans import streaming as sp
 from lendmark.sources.schemas import PLEDGES_SCHEMA
 from lendmark.sources.tables import load_table, load_tables
-from lendmark.streaming import jobs
+from lendmark.streaming import jobs, partials
 from lendmark.streaming.landing import checkpoint_dir, pledge_stream, quote_stream, run
 from lendmark.streaming.live_valuation import LiveValuation
 from lendmark.streaming.partials import Partials, sums_by
@@ -229,3 +229,13 @@ def test_totals_follow_replaced_quotes(spark, odd_dir, scratch_dir):
     before = total()
     load_table(spark, odd_dir, "quotes").withColumn("price", 2 * F.col("price")).write.mode("overwrite").parquet(os.path.join(tables, "quotes.parquet"))
     assert total() == pytest.approx(2 * before)
+
+
+def test_grouping_stored_rows_is_spread_by_their_number(spark, monkeypatch, scratch_dir):
+    monkeypatch.setattr(partials, "ROWS_PER_TASK", 10)
+    rows = spark.range(100).selectExpr("CAST(NULL AS STRING) AS day", "'A' AS symbol", "'2024-01-01' AS date", "id AS client_id", "1 AS n", "2 AS q", "1 AS qn")
+    assert partials.dealt(rows, "client_id").rdd.getNumPartitions() == 11
+    totals = jobs.DayExposure._totals(rows)
+    plan = totals._jdf.queryExecution().executedPlan().toString()
+    assert "REPARTITION_BY_NUM" in plan.split("HashAggregate")[-1]  # dealt out before any grouping
+    assert [tuple(r)[1:] for r in totals.collect()] == [("A", "2024-01-01", 100, 200, 100)]
