@@ -39,11 +39,12 @@ from lendmark.sources.schemas import (
     BORROWER_COLUMNS,
     PLEDGE_COLUMNS,
     PLEDGE_FEED_COLUMNS,
+    PLEDGES_SCHEMA,
     QUOTE_COLUMNS,
     QUOTE_FEED_COLUMNS,
     QUOTES_SCHEMA,
 )
-from lendmark.streaming.partials import BATCH, Partials, dealt, sums_by
+from lendmark.streaming.partials import BATCH, DistinctRows, Partials, dealt, sums_by
 
 DAY = "day"  # partition column: 'd' + the day text
 SECONDS_PER_DAY = 86_400
@@ -110,17 +111,23 @@ def start_pledge_dedup(pledges: DataFrame, output_path: str, checkpoint: str) ->
 
     A resent copy may arrive any time later, so seen rows are kept in the
     checkpointed state store without an expiry; the state is partitioned by
-    row across the shuffle partitions.
+    row across the shuffle partitions, and kept on disk, as it outgrows memory.
     """
-    return (
-        pledges.select(*PLEDGE_COLUMNS)
-        .dropDuplicates(PLEDGE_COLUMNS)
-        .writeStream.format("parquet")
-        .outputMode("append")
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start(output_path)
-    )
+    conf, setting = pledges.sparkSession.conf, "spark.sql.streaming.stateStore.providerClass"
+    before = conf.get(setting, None)
+    conf.set(setting, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        return (
+            pledges.select(*PLEDGE_COLUMNS)
+            .dropDuplicates(PLEDGE_COLUMNS)
+            .writeStream.format("parquet")
+            .outputMode("append")
+            .option("checkpointLocation", checkpoint)
+            .trigger(availableNow=True)
+            .start(output_path)
+        )
+    finally:
+        conf.unset(setting) if before is None else conf.set(setting, before)
 
 
 # ---------------------------------------------------------- day exposure ---
@@ -302,7 +309,7 @@ class LoanMarginCalls:
     """Margin calls on clients whose loans outgrow their pledged value, as pledges land.
 
     A pledge counts if it is received before midnight UTC three days after its date, and
-    resent rows count once: the rows seen are part of the checkpoint.  Each batch adds its
+    resent rows count once: each batch is compared with the rows stored before.  Each batch adds its
     sums per client and day; the calls then follow from the sums of all batches, so a late
     pledge also corrects calls that it should have opened, closed or changed.  The ``calls``
     table holds each call once and is written anew with every batch.  A call escalates once
@@ -316,10 +323,11 @@ class LoanMarginCalls:
         self.borrowers, self.quotes, self.loans = borrowers, quotes, loans
         self.limit, self.escalate_after, self.count_days = limit, escalate_after, count_days
         self.partials = Partials(os.path.join(output_dir, "partials"), sums_by("client_id", "date"))
+        self.seen = DistinctRows(os.path.join(output_dir, "pledges_seen"), PLEDGES_SCHEMA)
         self.calls = os.path.join(output_dir, "calls")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self.partials.add(daily_pledges(batch, self.quotes), batch_id)
+        self.partials.add(daily_pledges(self.seen.add(batch, batch_id), self.quotes), batch_id)
         partials = self.partials.read(batch.sparkSession)
         if partials is not None:
             overwrite_parquet(self._current(partials), self.calls)
@@ -332,8 +340,7 @@ class LoanMarginCalls:
     def start(self, pledges: DataFrame, checkpoint: str) -> StreamingQuery:
         counted = pledges.select(*PLEDGE_COLUMNS).where(is_iso_date("date") & reported_in_time(self.count_days))
         return (
-            counted.dropDuplicates(PLEDGE_COLUMNS)
-            .writeStream.foreachBatch(self.process)
+            counted.writeStream.foreachBatch(self.process)
             .option("checkpointLocation", checkpoint)
             .trigger(availableNow=True)
             .start()

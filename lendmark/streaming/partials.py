@@ -12,6 +12,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 BATCH = "batch"  # partition column: the micro-batch id, or MERGED
 MERGED = -1
@@ -89,3 +90,27 @@ class Partials:
         """All rows so far, with the ``batch`` they came with, or None if there are none."""
         latest = self._latest(spark)
         return None if latest is None else spark.read.parquet(self._folder(latest))
+
+
+class DistinctRows:
+    """The table at ``path``, holding each distinct row of a stream once (NULLs equal).
+
+    Each batch adds the rows that no earlier one brought, as a partition of its own, so a retried
+    batch replaces exactly its own contribution.  Rows may come again any time later, so all of
+    them are kept: in files, where their number is not bounded by the executors' memory.
+    """
+
+    def __init__(self, path: str, schema: StructType):
+        self.path, self.schema = path, schema
+
+    def add(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Store the new rows of one micro-batch and return them."""
+        spark, names, own = rows.sparkSession, self.schema.fieldNames(), f"{self.path}/{BATCH}={batch_id}"
+        new = dealt(rows.select(*names), *names).distinct()
+        if batch_id > 0:
+            stored = spark.read.schema(StructType([*self.schema.fields, StructField(BATCH, LongType())])).parquet(self.path)
+            earlier = stored.where(F.col(BATCH) < batch_id).alias("earlier")
+            same = [F.col(f"new.{c}").eqNullSafe(F.col(f"earlier.{c}")) for c in names]
+            new = new.alias("new").join(earlier, same, "left_anti")
+        new.write.mode("overwrite").parquet(own)
+        return spark.read.schema(self.schema).parquet(own)

@@ -239,3 +239,24 @@ def test_grouping_stored_rows_is_spread_by_their_number(spark, monkeypatch, scra
     plan = totals._jdf.queryExecution().executedPlan().toString()
     assert "REPARTITION_BY_NUM" in plan.split("HashAggregate")[-1]  # dealt out before any grouping
     assert [tuple(r)[1:] for r in totals.collect()] == [("A", "2024-01-01", 100, 200, 100)]
+
+
+def test_distinct_rows_of_batches(spark, scratch_dir):
+    frame = lambda *rows: spark.createDataFrame(rows, "a long, b string")
+    table = partials.DistinctRows(os.path.join(scratch_dir, "seen"), frame((1, "x")).schema)
+    new = lambda batch_id, *rows: sorted(map(str, table.add(frame(*rows), batch_id).collect()))
+    said = lambda *rows: sorted(map(str, frame(*rows).collect()))
+    assert new(0, (1, "x"), (1, "x"), (2, None)) == said((1, "x"), (2, None))
+    for _ in range(2):  # the second time as after a stop
+        assert new(1, (2, None), (None, None), (1, "y"), (1, "x")) == said((None, None), (1, "y"))
+    assert new(2, (None, None), (1, "y")) == []
+    assert new(3, (None, None), (3, "z")) == said((3, "z"))
+
+
+def test_margin_calls_keep_seen_pledges_in_files(spark, landing, odd_dir, scratch_dir):
+    job = jobs.LoanMarginCalls(os.path.join(scratch_dir, "calls"), *load_tables(spark, odd_dir, "borrowers", "quotes", "loans"))
+    ck = checkpoint_dir(scratch_dir, "calls")
+    _two_waves(spark, landing, "pledges", lambda src: run(job.start(pledge_stream(spark, src), ck)), scratch_dir)
+    assert os.path.exists(os.path.join(scratch_dir, "calls", "pledges_seen"))
+    assert not os.path.exists(os.path.join(ck, "state"))  # no state in the executors' memory
+    assert_matches_sql(job.read(spark), sp.STREAMING_LOAN_MARGIN_CALLS_SQL, odd_dir, "margin calls stream")
