streaming_symbol_day_exposure: read each batch twice, total closed days once

Symptom: Each batch was read four times, and reading the totals added up all partial results again, closed days included.
Evidence: On 5.9 million pledges (0.1 GB), 50.9 million rows were read and 629 MB shuffled; the rows of the days to write were shuffled by day just to pick them.
Fix: One pass per batch gives the late rows, the latest landing time and the number of counted rows. The few days to write are broadcast, with their row counts known. read() takes closed days from the exposure table and adds up only open ones.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1637 -> 1114 s, shuffle 7.09 -> 2.97 GB, spill 0.00 -> 0.00 GB, read 5.06 -> 2.55 GB, longest task 17 -> 15 s, peak JVM execution memory of a task 210 -> 210 MB; at 6 GB of input CPU 8544 -> 4659 s, shuffle 44.37 -> 18.47 GB, spill 9.16 -> 0.00 GB, read 30.69 -> 15.44 GB, longest task 20 -> 17 s, peak JVM execution memory of a task 1040 -> 906 MB; with hot keys, at 1 GB of input CPU 1624 -> 1045 s, shuffle 6.07 -> 2.63 GB, spill 0.00 -> 0.00 GB, read 4.88 -> 2.46 GB, longest task 28 -> 15 s, peak JVM execution memory of a task 210 -> 210 MB.

@@ -25,7 +25,7 @@ from __future__ import annotations
 import os
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -158,11 +158,20 @@ class DayExposure:
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        rows = batch.where(F.col("symbol").isNotNull() & is_iso_date("date")).withColumn(
-            "_counted", F.col("received_at") < self._closing_time()
+        # The closing time is NULL, and the row neither counted nor late, unless its day is a date.
+        rows = batch.withColumn("_closes", F.when(F.col("symbol").isNotNull(), self._closing_time()))
+        counted = F.col("received_at") < F.col("_closes")
+        # A row per day with late rows, and one for all other rows: what else is asked of the batch follows from them.
+        landed = (
+            rows.groupBy(F.when(~counted, F.col("date")).alias("date"))
+            .agg(F.count(F.lit(1)).alias("late_rows"), F.count_if(counted).alias("counted"), F.max("received_at").alias("latest"))
+            .persist()
         )
+        self.late.add(landed.where(F.col("date").isNotNull()).select("date", "late_rows", _day_key().alias(DAY)), batch_id)
+        count, seen = landed.agg(F.coalesce(F.sum("counted"), F.lit(0)), F.max("latest")).first()
+        landed.unpersist()
         partials = (
-            dealt(rows.where("_counted").select("symbol", "date", "client_id", "quantity"), "symbol", "date", "client_id")
+            dealt(rows.where(counted).select("symbol", "date", "client_id", "quantity"), "symbol", "date", "client_id", count=count)
             .groupBy("symbol", "date", "client_id")
             .agg(
                 F.count(F.lit(1)).alias("n"),
@@ -172,14 +181,7 @@ class DayExposure:
             .withColumn(DAY, _day_key())
         )
         self.partials.add(partials, batch_id)
-        late = (
-            rows.where(~F.col("_counted"))
-            .groupBy("date")
-            .agg(F.count(F.lit(1)).alias("late_rows"))
-            .withColumn(DAY, _day_key())
-        )
-        self.late.add(late, batch_id)
-        now = self._advance_clock(spark, batch.agg(F.max("received_at")).first()[0])
+        now = self._advance_clock(spark, seen)
         self._emit_closed_days(spark, batch_id, now)
 
     def _advance_clock(self, spark: SparkSession, seen):
@@ -200,26 +202,33 @@ class DayExposure:
             (F.unix_date(F.to_date(F.substring(F.col(DAY), 2, 10))).cast("bigint") + F.lit(self.close_after_days))
             * F.lit(SECONDS_PER_DAY)
         )
-        closed = known.where(closing <= F.lit(now)).groupBy(DAY).agg(F.max(F.col(BATCH) == batch_id).alias("touched"))
-        emitted = _read_or_none(spark, self.result)
+        totals = self._unwritten_totals(known, _read_or_none(spark, self.result), closing <= F.lit(now), F.col(BATCH) == batch_id)
+        if totals is not None:
+            _overwrite_partitions(totals.hint("rebalance", DAY), self.result, DAY)
+
+    def _unwritten_totals(self, known: DataFrame, emitted: DataFrame | None, wanted: Column, again: Column) -> DataFrame | None:
+        """The totals of the ``wanted`` days that aren't written yet, or have a row to be written ``again``."""
+        days = known.groupBy(DAY).agg(F.max(again).alias("again"), F.count(F.lit(1)).alias("rows")).where(wanted)
         if emitted is not None:
             written = emitted.select(DAY).distinct().withColumn("written", F.lit(True))
-            closed = closed.join(written, DAY, "left").where(F.col("touched") | F.col("written").isNull())
-        # The days come from the table that is about to be written: settle them first.
-        days = closed.select(DAY).checkpoint(eager=True)
-        totals = self._totals(known.join(days, DAY, "left_semi"))
-        _overwrite_partitions(totals.hint("rebalance", DAY), self.result, DAY)
+            days = days.join(written, DAY, "left").where(F.col("again") | F.col("written").isNull())
+        # The days may come from the table that is about to be written: settle them first.
+        days = days.select(DAY, "rows").checkpoint(eager=True)
+        count = days.agg(F.sum("rows")).first()[0]
+        # Days are few, however many rows they have.
+        return self._totals(known.join(F.broadcast(days.select(DAY)), DAY, "left_semi"), count) if count else None
 
     @staticmethod
-    def _totals(partials: DataFrame) -> DataFrame:
-        per_client = dealt(partials, "symbol", "date", "client_id").groupBy(DAY, "symbol", "date", "client_id").agg(
+    def _totals(partials: DataFrame, count: int | None = None) -> DataFrame:
+        per_client = dealt(partials, "symbol", "date", "client_id", count=count).groupBy("symbol", "date", "client_id").agg(
             F.sum("n").alias("n"), F.sum("q").alias("q"), F.sum("qn").alias("qn")
         )
-        return per_client.groupBy(DAY, "symbol", "date").agg(
+        totals = per_client.groupBy("symbol", "date").agg(
             F.sum("n").cast("bigint").alias("positions"),
             F.when(F.sum("qn") > 0, F.sum("q")).cast("bigint").alias("total_quantity"),
             F.count("client_id").alias("clients"),
         )
+        return totals.select(_day_key().alias(DAY), "*")
 
     def start(self, pledges: DataFrame, checkpoint: str) -> StreamingQuery:
         return (
@@ -230,14 +239,21 @@ class DayExposure:
         )
 
     def read(self, spark: SparkSession) -> DataFrame:
-        """The totals of every day with a counted row, closed or still open."""
+        """The totals of every day with a counted row, closed or still open.
+
+        Closed days come from the ``exposure`` table, only the others are added up here.
+        """
         cols = ["symbol", "date", "positions", "total_quantity", "clients"]
         partials = self.partials.read(spark)
         if partials is None:
             return spark.createDataFrame(
                 [], "symbol string, date string, positions bigint, total_quantity bigint, clients bigint"
             )
-        return self._totals(partials).select(*cols)
+        emitted = _read_or_none(spark, self.result)
+        if emitted is None:
+            return self._totals(partials).select(*cols)
+        still_open = self._unwritten_totals(partials, emitted, F.lit(True), F.lit(False))
+        return emitted.select(*cols) if still_open is None else emitted.select(*cols).unionByName(still_open.select(*cols))
 
     def late_rows(self, spark: SparkSession) -> DataFrame:
         """Late rows dropped so far, per day."""

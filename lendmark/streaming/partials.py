@@ -20,13 +20,14 @@ MERGE_EVERY = 16
 ROWS_PER_TASK = 500_000
 
 
-def dealt(rows: DataFrame, *keys: str) -> DataFrame:
+def dealt(rows: DataFrame, *keys: str, count: int | None = None) -> DataFrame:
     """``rows`` dealt out by ``keys``, about ``ROWS_PER_TASK`` to a task, for grouping by these keys.
 
     Stored partial results pack tightly: a file split of usual size can hold tens of millions of
-    groups, which grouping before the shuffle would all keep in one task's memory.
+    groups, which grouping before the shuffle would all keep in one task's memory.  Rows whose
+    ``count`` isn't given are counted first, which reads them once more.
     """
-    return rows.repartition(rows.count() // ROWS_PER_TASK + 1, *keys)
+    return rows.repartition((rows.count() if count is None else count) // ROWS_PER_TASK + 1, *keys)
 
 
 def sums_by(*keys: str) -> Callable[[DataFrame], DataFrame]:

@@ -260,3 +260,20 @@ def test_margin_calls_keep_seen_pledges_in_files(spark, landing, odd_dir, scratc
     assert os.path.exists(os.path.join(scratch_dir, "calls", "pledges_seen"))
     assert not os.path.exists(os.path.join(ck, "state"))  # no state in the executors' memory
     assert_matches_sql(job.read(spark), sp.STREAMING_LOAN_MARGIN_CALLS_SQL, odd_dir, "margin calls stream")
+
+
+def test_day_exposure_reads_landed_rows_twice(spark, scratch_dir):
+    rows = [(1, 5, "2024-03-01", "2024-03-01 09:00"), (1, None, "2024-03-01", "2024-03-02 09:00"), (None, 2, "2024-03-01", "2024-03-03 09:00"),
+            (2, 5, "2024-03-01", "2024-03-04 00:00"), (2, 5, "2024-02-30", "2024-03-01 09:00"), (2, 5, None, "2024-03-01 09:00"), (3, 7, "2024-03-04", "2024-03-04 09:00")]
+    made, reads = _pledges(spark, rows).collect(), spark.sparkContext.accumulator(0)
+    job = jobs.DayExposure(scratch_dir)
+    job.process(spark.createDataFrame(spark.sparkContext.parallelize(made, 2).map(lambda row: (reads.add(1), row)[1]), PLEDGES_SCHEMA), 0)
+    assert reads.value == 2 * len(rows)
+    exposure = lambda: sorted(tuple(r) for r in job.read(spark).collect())
+    assert exposure() == [("AAA", "2024-03-01", 3, 7, 1), ("AAA", "2024-03-04", 1, 7, 1)]
+    assert [tuple(r) for r in job.late_rows(spark).collect()] == [("2024-03-01", 1)]
+    assert [r.date for r in spark.read.parquet(job.result).collect()] == ["2024-03-01"]  # the other day is open
+    job.process(_pledges(spark, [(4, 1, "2024-03-01", "2024-03-03 10:00")]), 1)  # counted, though its day is closed
+    assert exposure() == [("AAA", "2024-03-01", 4, 8, 2), ("AAA", "2024-03-04", 1, 7, 1)]
+    job.process(_pledges(spark, []), 2)
+    assert len(exposure()) == 2
