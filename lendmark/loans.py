streaming_loan_margin_calls: count rows without parsing dates, read sums once less

Symptom: Each batch had its dates parsed twice, just to count its rows the first time; the stored daily sums were read three times, and the size of the price table was checked in every batch.
Evidence: On 5.9 million pledges (0.13 GB with the other tables), 31.8 million rows were read, at 758 CPU seconds a GB.
Fix: The whole batch is counted, before the date filter. One pass over the daily sums gives the latest day and their number. Prices are size-checked once per job, and a date known to be valid is cast, not parsed by a pattern again.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1329 -> 1448 s, shuffle 5.91 -> 5.91 GB, spill 0.00 -> 0.00 GB, read 3.16 -> 3.16 GB, longest task 15 -> 17 s, peak JVM execution memory of a task 654 -> 654 MB; at 6 GB of input CPU 7397 -> 5641 s, shuffle 31.53 -> 31.55 GB, spill 0.00 -> 0.00 GB, read 19.10 -> 19.10 GB, longest task 23 -> 16 s, peak JVM execution memory of a task 1110 -> 1110 MB; with hot keys, at 1 GB of input CPU 1458 -> 1143 s, shuffle 5.30 -> 5.30 GB, spill 0.00 -> 0.00 GB, read 3.04 -> 3.05 GB, longest task 17 -> 12 s, peak JVM execution memory of a task 587 -> 587 MB.

@@ -11,13 +11,17 @@ from lendmark.risk import QUOTE_KEY, last_received
 from lendmark.sources.schemas import PLEDGE_COLUMNS
 
 
-def daily_pledges(pledges: DataFrame, quotes: DataFrame) -> DataFrame:
+def latest_prices(quotes: DataFrame) -> DataFrame:
+    """The price of each stock and day, for ``daily_pledges``.  Quotes restated later count as restated last."""
+    return bounded_broadcast(last_received(quotes, QUOTE_KEY, ["price"]))
+
+
+def daily_pledges(pledges: DataFrame, prices: DataFrame) -> DataFrame:
     """``client_id, date, value, unpriced``: what a client's pledges of a day are worth, and how many have no value.
 
-    Quotes restated later count as restated last.  ``pledges`` must not hold resent rows.
+    ``pledges`` must not hold resent rows, nor any whose ``date`` is no date.
     """
-    prices = last_received(quotes, QUOTE_KEY, ["price"])
-    valued = pledges.where(is_iso_date("date")).join(bounded_broadcast(prices), QUOTE_KEY, "left").withColumn("value", money_decimal(market_value()))
+    valued = pledges.join(prices, QUOTE_KEY, "left").withColumn("value", money_decimal(market_value()))
     return valued.groupBy("client_id", "date").agg(F.sum("value").alias("value"), F.count_if(F.col("value").isNull()).alias("unpriced"))
 
 
@@ -49,7 +53,8 @@ def loan_to_value(borrowers: DataFrame, daily: DataFrame, loans: DataFrame) -> D
 
 def loan_to_value_by_client(borrowers: DataFrame, pledges: DataFrame, quotes: DataFrame, loans: DataFrame) -> DataFrame:
     """``loan_to_value`` over all pledges, resent rows counting once."""
-    return loan_to_value(borrowers, daily_pledges(pledges.select(*PLEDGE_COLUMNS).distinct(), quotes), loans)
+    dated = pledges.select(*PLEDGE_COLUMNS).where(is_iso_date("date"))
+    return loan_to_value(borrowers, daily_pledges(dated.distinct(), latest_prices(quotes)), loans)
 
 
 def margin_calls(days: DataFrame, latest: str | None, limit: float = 0.8, escalate_after: int = 7) -> DataFrame:

@@ -111,8 +111,8 @@ def collateral_concentration(borrowers: DataFrame, pledges: DataFrame, quotes: D
 
 
 def reported_in_time(days: int) -> Column:
-    """Received before midnight UTC ``days`` days after the row's date."""
-    end = (F.unix_date(F.try_to_date("date", "yyyy-MM-dd")).cast("bigint") + days) * 86400
+    """Received before midnight UTC ``days`` days after the row's date, for rows whose date ``is_iso_date``."""
+    end = (F.unix_date(F.col("date").try_cast("date")).cast("bigint") + days) * 86400
     return F.coalesce(F.unix_seconds("received_at") < end, F.lit(False))
 
 

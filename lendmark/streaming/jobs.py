@@ -31,7 +31,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lendmark import lending
 from lendmark.functions.expressions import is_iso_date, iso_date, money_decimal
-from lendmark.loans import daily_pledges, loan_to_value, margin_calls
+from lendmark.loans import daily_pledges, latest_prices, loan_to_value, margin_calls
 from lendmark.operators.joins import bounded_broadcast, lookup_left
 from lendmark.risk import reported_in_time
 from lendmark.sources.files import overwrite_parquet
@@ -336,27 +336,30 @@ class LoanMarginCalls:
         self, output_dir: str, borrowers: DataFrame, quotes: DataFrame, loans: DataFrame,
         *, limit: float = 0.8, escalate_after: int = 7, count_days: int = 3,
     ):
-        self.borrowers, self.quotes, self.loans = borrowers, quotes, loans
+        # The prices are size-checked once, not in every micro-batch.
+        self.borrowers, self.prices, self.loans = borrowers, latest_prices(quotes), loans
         self.limit, self.escalate_after, self.count_days = limit, escalate_after, count_days
         self.partials = Partials(os.path.join(output_dir, "partials"), sums_by("client_id", "date"))
         self.seen = DistinctRows(os.path.join(output_dir, "pledges_seen"), PLEDGES_SCHEMA)
         self.calls = os.path.join(output_dir, "calls")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self.partials.add(daily_pledges(self.seen.add(batch, batch_id), self.quotes), batch_id)
+        counted = batch.where(is_iso_date("date") & reported_in_time(self.count_days))
+        # Counting all rows of the batch is cheap, as no dates are parsed for it.
+        new = self.seen.add(counted, batch_id, count=batch.count())
+        self.partials.add(daily_pledges(new, self.prices), batch_id)
         partials = self.partials.read(batch.sparkSession)
         if partials is not None:
             overwrite_parquet(self._current(partials), self.calls)
 
     def _current(self, partials: DataFrame) -> DataFrame:
-        latest = partials.agg(F.max("date")).first()[0]
-        daily = dealt(partials, "client_id", "date").groupBy("client_id", "date").agg(F.sum("value").alias("value"), F.sum("unpriced").alias("unpriced"))
+        latest, count = partials.agg(F.max("date"), F.count(F.lit(1))).first()
+        daily = dealt(partials, "client_id", "date", count=count).groupBy("client_id", "date").agg(F.sum("value").alias("value"), F.sum("unpriced").alias("unpriced"))
         return margin_calls(loan_to_value(self.borrowers, daily, self.loans), latest, self.limit, self.escalate_after)
 
     def start(self, pledges: DataFrame, checkpoint: str) -> StreamingQuery:
-        counted = pledges.select(*PLEDGE_COLUMNS).where(is_iso_date("date") & reported_in_time(self.count_days))
         return (
-            counted.writeStream.foreachBatch(self.process)
+            pledges.select(*PLEDGE_COLUMNS).writeStream.foreachBatch(self.process)
             .option("checkpointLocation", checkpoint)
             .trigger(availableNow=True)
             .start()

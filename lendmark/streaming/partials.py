@@ -24,8 +24,8 @@ def dealt(rows: DataFrame, *keys: str, count: int | None = None) -> DataFrame:
     """``rows`` dealt out by ``keys``, about ``ROWS_PER_TASK`` to a task, for grouping by these keys.
 
     Stored partial results pack tightly: a file split of usual size can hold tens of millions of
-    groups, which grouping before the shuffle would all keep in one task's memory.  Rows whose
-    ``count`` isn't given are counted first, which reads them once more.
+    groups, which grouping before the shuffle would all keep in one task's memory.  Unless their
+    ``count``, or a number not much above it, is given, the rows are worked out once more to count them.
     """
     return rows.repartition((rows.count() if count is None else count) // ROWS_PER_TASK + 1, *keys)
 
@@ -104,10 +104,10 @@ class DistinctRows:
     def __init__(self, path: str, schema: StructType):
         self.path, self.schema = path, schema
 
-    def add(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """Store the new rows of one micro-batch and return them."""
+    def add(self, rows: DataFrame, batch_id: int, count: int | None = None) -> DataFrame:
+        """Store the new rows of one micro-batch and return them; ``count`` is as in ``dealt``."""
         spark, names, own = rows.sparkSession, self.schema.fieldNames(), f"{self.path}/{BATCH}={batch_id}"
-        new = dealt(rows.select(*names), *names).distinct()
+        new = dealt(rows.select(*names), *names, count=count).distinct()
         if batch_id > 0:
             stored = spark.read.schema(StructType([*self.schema.fields, StructField(BATCH, LongType())])).parquet(self.path)
             earlier = stored.where(F.col(BATCH) < batch_id).alias("earlier")

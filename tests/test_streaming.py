@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lendmark.plans import streaming as sp
-from lendmark.sources.schemas import PLEDGES_SCHEMA
+from lendmark.sources.schemas import BORROWERS_SCHEMA, LOANS_SCHEMA, PLEDGES_SCHEMA, QUOTES_SCHEMA
 from lendmark.sources.tables import load_table, load_tables
 from lendmark.streaming import jobs, partials
 from lendmark.streaming.landing import checkpoint_dir, pledge_stream, quote_stream, run
@@ -277,3 +277,17 @@ def test_day_exposure_reads_landed_rows_twice(spark, scratch_dir):
     assert exposure() == [("AAA", "2024-03-01", 4, 8, 2), ("AAA", "2024-03-04", 1, 7, 1)]
     job.process(_pledges(spark, []), 2)
     assert len(exposure()) == 2
+
+
+def test_margin_calls_read_quotes_once_a_batch(spark, scratch_dir):
+    made, reads = [("AAA", 1.0, "2024-03-01", 1.0, 1.0, 1.0, 1.0, datetime(2024, 3, 1)), ("AAA", 2.0, "2024-03-01", 1.0, 1.0, 1.0, 1.0, datetime(2024, 3, 2))], spark.sparkContext.accumulator(0)
+    quotes = spark.createDataFrame(spark.sparkContext.parallelize(made, 1).map(lambda row: (reads.add(1), row)[1]), QUOTES_SCHEMA)
+    borrowers = spark.createDataFrame([(1, "Ann", "a@x")], BORROWERS_SCHEMA)  # a made-up client
+    loans = spark.createDataFrame([(1, 1, 90.0, "2024-03-01", None)], LOANS_SCHEMA)
+    job = jobs.LoanMarginCalls(scratch_dir, borrowers, quotes, loans)
+    calls = lambda: [tuple(r) for r in job.read(spark).collect()]
+    job.process(_pledges(spark, [(1, 50, "2024-03-01", "2024-03-01 09:00"), (1, 50, "2024-02-30", "2024-03-01 09:00"), (1, 50, "2024-03-01", "2024-03-04 00:00")]), 0)
+    assert calls() == [(1, 1, "2024-03-01", None, None, 0.9)]
+    job.process(_pledges(spark, [(1, 50, "2024-03-01", "2024-03-01 09:00"), (1, 50, "2024-03-01", "2024-03-01 10:00")]), 1)  # the first is sent again
+    assert calls() == []
+    assert reads.value == 3 * len(made)  # once to check their size, and once a batch
