@@ -78,10 +78,18 @@ def quotes_with_moves(quotes: DataFrame) -> DataFrame:
     """Each quote paired with every move row of identical symbol, date and
     measures (plain equality: a NULL measure never matches, leaving the move
     NULL).  Identical quotes therefore pair with each other, as valuing
-    positions twice against the quotes would.  Bounded by the quote table."""
-    q = quotes.select(*QUOTE_FEED_COLUMNS)
-    moves = quote_price_change(q).select(*MOVE_KEY, "prev_close", "price_change")
-    return q.join(moves, MOVE_KEY, "left")
+    positions twice against the quotes would.  Bounded by the quote table.
+
+    A move row holds its own quote, so k identical quotes are k move rows, each
+    of them repeated k times: quotes are read and shuffled once, without a join."""
+    complete = F.expr(" AND ".join(f"{c} IS NOT NULL" for c in MOVE_KEY))
+    identical = F.count(F.lit(1)).over(Window.partitionBy(*MOVE_KEY)).cast("int")
+    return (
+        quote_price_change(quotes)
+        .withColumn("_copies", F.when(complete, identical).otherwise(1))
+        .withColumn("_copy", F.explode(F.array_repeat(F.lit(0), F.col("_copies"))))
+        .select(*MOVE_KEY, *[F.when(complete, F.col(c)).alias(c) for c in ("prev_close", "price_change")])
+    )
 
 
 def positions(borrowers: DataFrame, pledges: DataFrame, *, broadcast_rows=DEFAULT_BROADCAST_ROWS) -> DataFrame:

@@ -114,6 +114,24 @@ def test_identical_quotes_fan_out_squared(spark):
     assert lending.collateral_value(clients, pledges, quotes).count() == 2
 
 
+def test_quotes_meet_their_moves_in_one_pass(spark):
+    nan = float("nan")
+    rows = [
+        ("A", 5.0, "2024-02-01", 5.0, 6.0, 4.0, 10.0), ("A", 7.0, "2024-02-02", 5.0, 6.0, 3.0, 10.0),
+        *[("A", 5.0, "2024-02-02", 5.0, 6.0, 4.0, 10.0)] * 3, *[("A", 5.0, "2024-02-03", 5.0, 6.0, 4.0, None)] * 2,
+        *[("B", nan, "2024-02-01", 5.0, 6.0, 2.0, 10.0)] * 2, ("B", 1.0, None, 5.0, 6.0, 4.0, 10.0),
+        *[(None, 5.0, "2024-02-01", 5.0, 6.0, 4.0, 10.0)] * 2, ("", 0.0, "", 0.0, 0.0, 0.0, 0.0),
+    ]
+    reads = spark.sparkContext.accumulator(0)
+    quotes = spark.createDataFrame(spark.sparkContext.parallelize(rows, 2).map(lambda row: (reads.add(1), row)[1]), QUOTE_FEED_SCHEMA)
+    got = lending.quotes_with_moves(quotes).collect()
+    assert reads.value == len(rows)
+    plain = spark.createDataFrame(rows, QUOTE_FEED_SCHEMA)
+    joined = plain.join(lending.quote_price_change(plain), lending.MOVE_KEY, "left")
+    assert sorted(str(r.asDict()) for r in got) == sorted(str(r.asDict()) for r in joined.collect())
+    assert len(got) == 1 + 1 + 9 + 2 + 4 + 1 + 2 + 1
+
+
 def test_same_result_with_and_without_broadcast(spark, sf_small):
     from lendmark.sources.tables import load_tables
 
